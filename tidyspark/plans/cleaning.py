@@ -116,3 +116,94 @@ def rejected_rows(spark: SparkSession, data_dir: str, root: str | None = None) -
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+# ------------------------------------------------------------------------
+# The cleaned datasets in SQL (DuckDB dialect) over the raw tables, used to
+# test the jobs above.
+
+_YEARS = (2011, 2014, 2017)
+_MISSING = " OR ".join(f"YR{y} IS NULL OR isnan(YR{y})" for y in _YEARS)
+
+
+def _indicator_sql(where: str, value: str) -> str:
+    wide = f"""SELECT coalesce(Country_Name, 'N/A') AS country_name,
+       coalesce(Country_Code, 'N/A') AS country_code,
+       coalesce(Indicator_Name, 'N/A') AS indicator_name,
+       coalesce(Indicator_Code, 'N/A') AS indicator_code, YR2011, YR2014, YR2017
+FROM indicator_wide WHERE {where}"""
+    longs = "\nUNION ALL\n".join(
+        f"SELECT country_name, country_code, indicator_name, indicator_code, "
+        f"CAST({y} AS INTEGER) AS year, {value.format(c=f'YR{y}')} AS value FROM wide"
+        for y in _YEARS
+    )
+    return f"WITH wide AS ({wide})\n{longs}"
+
+
+CLEAN_INDICATOR_DATA_SQL = _indicator_sql(f"NOT ({_MISSING})", "{c}")
+
+CLEAN_INDICATOR_DATA_LENIENT_SQL = _indicator_sql(
+    " OR ".join(f"(YR{y} IS NOT NULL AND NOT isnan(YR{y}))" for y in _YEARS),
+    "CASE WHEN isnan({c}) THEN NULL ELSE {c} END",
+)
+
+
+def _title(column: str) -> str:
+    return f"array_to_string([upper(w[1:1]) || lower(w[2:]) FOR w IN string_split({column}, ' ')], ' ')"
+
+
+CLEAN_COUNTRY_SERIES_SQL = f"""
+SELECT upper(CountryCode) AS countrycode, upper(SeriesCode) AS seriescode,
+       coalesce({_title("DESCRIPTION")}, 'N/A') AS description
+FROM country_series_raw
+WHERE CountryCode IS NOT NULL AND SeriesCode IS NOT NULL
+"""
+
+_SERIES_COLUMNS = (
+    "Series_Code", "Topic", "Indicator_Name", "Short_definition", "Long_definition",
+    "Unit_of_measure", "Periodicity", "Aggregation_method", "Base_Period",
+)
+_SERIES_FILLED = ", ".join(f"coalesce({c}, 'N/A') AS {c.lower()}" for c in _SERIES_COLUMNS)
+
+CLEAN_SERIES_SQL = f"SELECT {_SERIES_FILLED} FROM series_raw"
+
+CLEAN_SERIES_STRICT_KEYS_SQL = (
+    f"SELECT {_SERIES_FILLED} FROM series_raw "
+    "WHERE Series_Code IS NOT NULL AND Indicator_Name IS NOT NULL"
+)
+
+CLEAN_FOOTNOTES_SQL = f"""
+SELECT coalesce(CountryCode, 'N/A') AS countrycode, SeriesCode AS seriescode,
+       TRY_CAST(regexp_extract(Year, '^\\s*([+-]?\\d+)(\\.\\d*)?\\s*$', 1) AS INTEGER) AS year,
+       coalesce({_title("DESCRIPTION")}, 'N/A') AS description
+FROM footnotes_raw
+WHERE SeriesCode IS NOT NULL
+"""
+
+_COUNTRY_COLUMNS = (
+    "Country_Code", "Short_Name", "Table_Name", "Long_Name", "Alpha_2_code", "Currency_Unit",
+    "Special_Notes", "Region", "Income_Group", "Census_Year", "National_accounts_base_year",
+)
+
+CLEAN_COUNTRIES_SQL = (
+    "SELECT "
+    + ", ".join(
+        f"{c} AS census_year" if c == "Census_Year" else f"coalesce({c}, 'N/A') AS {c.lower()}"
+        for c in _COUNTRY_COLUMNS
+    )
+    + " FROM economies_raw WHERE Country_Code IS NOT NULL AND Region IS NOT NULL"
+)
+
+REJECTED_ROWS_SQL = f"""
+SELECT 'FINDEXData' AS dataset, 'incomplete_years' AS reason, count(*) AS rows
+FROM indicator_wide WHERE {_MISSING} HAVING count(*) > 0
+UNION ALL
+SELECT 'FINDEXCountry-Series', 'null_key', count(*)
+FROM country_series_raw WHERE CountryCode IS NULL OR SeriesCode IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT 'FINDEXFootNote', 'null_key', count(*)
+FROM footnotes_raw WHERE SeriesCode IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT 'FINDEXCountry', 'null_key', count(*)
+FROM economies_raw WHERE Country_Code IS NULL OR Region IS NULL HAVING count(*) > 0
+"""

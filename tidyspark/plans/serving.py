@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from tidyspark.functions.nulls import sentinels_to_null
 from tidyspark.functions.records import to_json_records as render_records
 from tidyspark.operators import browse, summary
-from tidyspark.plans.cleaning import RAW_TABLES, clean_all, cleaned, table_specs
+from tidyspark.plans.cleaning import (
+    CLEAN_FOOTNOTES_SQL,
+    CLEAN_INDICATOR_DATA_SQL,
+    RAW_TABLES,
+    clean_all,
+    cleaned,
+    table_specs,
+)
 from tidyspark.session import run_dir
 from tidyspark.sources import datasets
 from tidyspark.sources.tables import read_table
@@ -151,3 +158,76 @@ def list_datasets(spark: SparkSession, data_dir: str, root: str | None = None) -
     clean_all(spark, data_dir, root)
     return datasets.list_datasets(spark, root)
 
+
+# ------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the raw tables, used to test the jobs
+# above where the result is exact.
+
+
+FILTER_YEAR_RANGE_SQL = f"SELECT * FROM ({CLEAN_INDICATOR_DATA_SQL}) WHERE year >= 2014"
+
+SORT_BY_YEAR_SQL = f"""
+SELECT row_number() OVER (ORDER BY year ASC NULLS LAST, countrycode, seriescode, description) AS position, *
+FROM ({CLEAN_FOOTNOTES_SQL})
+"""
+
+PAGE_ROWS_SQL = f"""
+SELECT position - 1 AS position, countrycode, seriescode, year, description
+FROM ({SORT_BY_YEAR_SQL}) WHERE position BETWEEN 21 AND 30
+"""
+
+PREVIEW_ROWS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY Short_Name NULLS LAST, Country_Code NULLS LAST,
+         Table_Name NULLS LAST, Long_Name NULLS LAST, Alpha_2_code NULLS LAST,
+         Currency_Unit NULLS LAST, Special_Notes NULLS LAST, Region NULLS LAST,
+         Income_Group NULLS LAST, Census_Year NULLS LAST,
+         National_accounts_base_year NULLS LAST) AS INTEGER) AS position, *
+FROM economies_raw
+QUALIFY position <= 5
+"""
+
+COUNT_ROWS_SQL = f"SELECT count(*) AS rows FROM ({CLEAN_INDICATOR_DATA_SQL})"
+
+DISTINCT_YEARS_SQL = f"""
+SELECT coalesce(list_sort(list_distinct(list(year))), []::INTEGER[]) AS years
+FROM ({CLEAN_FOOTNOTES_SQL})
+"""
+
+_FIRST_PLACES = f"""
+SELECT country_name, country_code, indicator_code, year
+FROM (SELECT nullif(country_name, 'N/A') AS country_name, nullif(country_code, 'N/A') AS country_code,
+             nullif(indicator_code, 'N/A') AS indicator_code, year
+      FROM ({CLEAN_INDICATOR_DATA_SQL}))
+WHERE country_name IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY country_name
+    ORDER BY country_code NULLS LAST, indicator_code NULLS LAST, year NULLS LAST) = 1
+"""
+
+FIRST_DISTINCT_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY country_code NULLS LAST, indicator_code NULLS LAST,
+         year NULLS LAST, country_name) AS INTEGER) AS position, country_name
+FROM ({_FIRST_PLACES})
+QUALIFY position <= 5
+"""
+
+LIST_COLUMNS_SQL = """
+SELECT CAST(position AS INTEGER) AS position, name AS "column"
+FROM (VALUES (1, 'country_code'), (2, 'short_name'), (3, 'table_name'), (4, 'long_name'),
+             (5, 'alpha_2_code'), (6, 'currency_unit'), (7, 'special_notes'), (8, 'region'),
+             (9, 'income_group'), (10, 'census_year'), (11, 'national_accounts_base_year'))
+     AS t(position, name)
+"""
+
+DATASET_SUMMARY_SQL = f"""
+SELECT (SELECT count(*) FROM ({CLEAN_INDICATOR_DATA_SQL})) AS rows,
+       ['country_name', 'country_code', 'indicator_name', 'indicator_code', 'year', 'value'] AS columns,
+       (SELECT coalesce(list_sort(list_distinct(list(year))), []::INTEGER[])
+          FROM ({CLEAN_INDICATOR_DATA_SQL})) AS year_range,
+       (SELECT coalesce(list(country_name ORDER BY position), []::VARCHAR[])
+          FROM ({FIRST_DISTINCT_SQL})) AS sample_countries
+"""
+
+WRITE_DATASET_SQL = CLEAN_INDICATOR_DATA_SQL
+LOAD_DATASET_SQL = CLEAN_FOOTNOTES_SQL
+EXPORT_DATASET_CSV_SQL = CLEAN_INDICATOR_DATA_SQL
+

@@ -83,3 +83,91 @@ def cast_year_int(spark: SparkSession, data_dir: str) -> DataFrame:
     """Footnotes with years read leniently as integers."""
     df = read_table(spark, data_dir, "footnotes_raw")
     return df.withColumn("Year", lenient_int(q("Year")))
+
+
+# ------------------------------------------------------------------------
+# The same steps in SQL (DuckDB dialect) over the raw tables, used to test
+# the jobs above.
+
+
+def title_case_sql(column: str) -> str:
+    """Title case in DuckDB: first letter of each space-separated word upper, rest lower."""
+    return (
+        f"array_to_string([upper(w[1:1]) || lower(w[2:]) FOR w IN string_split({column}, ' ')], ' ')"
+    )
+
+
+LENIENT_INT_SQL = "TRY_CAST(regexp_extract({column}, '^\\s*([+-]?\\d+)(\\.\\d*)?\\s*$', 1) AS INTEGER)"
+
+DROP_UNNAMED_COLUMNS_SQL = """
+SELECT Country_Name, Country_Code, Indicator_Name, Indicator_Code, YR2011, YR2014, YR2017
+FROM indicator_wide
+"""
+
+NORMALIZE_COLUMN_NAMES_SQL = """
+SELECT Country_Code AS country_code, Short_Name AS short_name, Table_Name AS table_name,
+       Long_Name AS long_name, Alpha_2_code AS alpha_2_code, Currency_Unit AS currency_unit,
+       Special_Notes AS special_notes, Region AS region, Income_Group AS income_group,
+       Census_Year AS census_year, National_accounts_base_year AS national_accounts_base_year
+FROM economies_raw
+"""
+
+SELECT_YEAR_COLUMNS_SQL = """
+SELECT Country_Name AS country_name, Country_Code AS country_code,
+       Indicator_Name AS indicator_name, Indicator_Code AS indicator_code,
+       YR2011 AS yr2011, YR2014 AS yr2014, YR2017 AS yr2017
+FROM indicator_wide
+"""
+
+DROP_NULL_KEYS_SQL = """
+SELECT * FROM country_series_raw WHERE CountryCode IS NOT NULL AND SeriesCode IS NOT NULL
+"""
+
+DROP_INCOMPLETE_ROWS_SQL = """
+SELECT * FROM indicator_wide
+WHERE YR2011 IS NOT NULL AND NOT isnan(YR2011)
+  AND YR2014 IS NOT NULL AND NOT isnan(YR2014)
+  AND YR2017 IS NOT NULL AND NOT isnan(YR2017)
+"""
+
+FILL_NULL_STRINGS_SQL = """
+SELECT coalesce(Country_Code, 'N/A') AS Country_Code, coalesce(Short_Name, 'N/A') AS Short_Name,
+       coalesce(Table_Name, 'N/A') AS Table_Name, coalesce(Long_Name, 'N/A') AS Long_Name,
+       coalesce(Alpha_2_code, 'N/A') AS Alpha_2_code, coalesce(Currency_Unit, 'N/A') AS Currency_Unit,
+       coalesce(Special_Notes, 'N/A') AS Special_Notes, coalesce(Region, 'N/A') AS Region,
+       coalesce(Income_Group, 'N/A') AS Income_Group, Census_Year,
+       coalesce(National_accounts_base_year, 'N/A') AS National_accounts_base_year
+FROM economies_raw
+"""
+
+SENTINELS_TO_NULL_SQL = """
+SELECT nullif(Series_Code, 'N/A') AS Series_Code, nullif(Topic, 'N/A') AS Topic,
+       nullif(Indicator_Name, 'N/A') AS Indicator_Name, nullif(Short_definition, 'N/A') AS Short_definition,
+       nullif(Long_definition, 'N/A') AS Long_definition, nullif(Unit_of_measure, 'N/A') AS Unit_of_measure,
+       nullif(Periodicity, 'N/A') AS Periodicity, nullif(Aggregation_method, 'N/A') AS Aggregation_method,
+       nullif(Base_Period, 'N/A') AS Base_Period
+FROM series_raw
+"""
+
+UNPIVOT_YEARS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT Country_Name AS country_name, Country_Code AS country_code,
+       Indicator_Name AS indicator_name, Indicator_Code AS indicator_code,
+       CAST({y} AS INTEGER) AS year, YR{y} AS value
+FROM indicator_wide"""
+    for y in (2011, 2014, 2017)
+)
+
+UPPER_CODES_SQL = """
+SELECT upper(CountryCode) AS CountryCode, upper(SeriesCode) AS SeriesCode, DESCRIPTION, Unnamed_3
+FROM country_series_raw
+"""
+
+TITLE_CASE_TEXT_SQL = f"""
+SELECT CountryCode, SeriesCode, Year, {title_case_sql("DESCRIPTION")} AS DESCRIPTION
+FROM footnotes_raw
+"""
+
+CAST_YEAR_INT_SQL = f"""
+SELECT CountryCode, SeriesCode, {LENIENT_INT_SQL.format(column="Year")} AS Year, DESCRIPTION
+FROM footnotes_raw
+"""
