@@ -142,31 +142,71 @@ def _assign_sessions(d: DataFrame) -> DataFrame:
     )
 
 
-def _greedy_windows(period_micros: int, quota: int):
-    def apply(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["_us", "request_id"], kind="mergesort")
-        us = pdf["_us"].to_numpy(dtype=np.int64)
-        n = len(us)
-        opens = np.empty(n, dtype=np.int64)
-        ranks = np.empty(n, dtype=np.int32)
-        i = 0
-        while i < n:
-            j = int(np.searchsorted(us, us[i] + period_micros, side="left"))
-            opens[i:j] = us[i]
-            ranks[i:j] = np.arange(1, j - i + 1, dtype=np.int32)
-            i = j
-        return pd.DataFrame(
-            {
-                "request_id": pdf["request_id"].to_numpy(),
-                "client": pdf["client"].to_numpy(),
-                "route": pdf["route"].to_numpy(),
-                "window_us": opens,
-                "rank": ranks,
-                "over_quota": ranks > quota,
-            }
-        )
-
-    return apply
+_WALK_SCHEMA = (
+    "request_id long, client string, route string, window_us long, rank int, over_quota boolean"
+)
+
+
+def _walk_windows(period_micros: int, quota: int):
+    """Per partition, walk sorted sessions and open a window at each request past the last one's end.
+
+    Rows arrive sorted by (client, route, session, time, id) in Arrow
+    batches.  Sessions shorter than one period are a single window and are
+    numbered with array operations; longer ones (and a session continuing
+    from the previous batch) are walked window by window with binary
+    search.  The open window is carried across batch boundaries.
+    """
+
+    def walk(batches):
+        carry_key, carry_open, carry_rank = None, 0, 0
+        for pdf in batches:
+            n = len(pdf)
+            if n == 0:
+                continue
+            us = pdf["_us"].to_numpy(dtype=np.int64)
+            client = pdf["client"].to_numpy()
+            route = pdf["route"].to_numpy()
+            session = pdf["_session"].to_numpy(dtype=np.int64)
+            new = np.ones(n, dtype=bool)
+            new[1:] = (client[1:] != client[:-1]) | (route[1:] != route[:-1]) | (session[1:] != session[:-1])
+            starts = np.flatnonzero(new)
+            ends = np.append(starts[1:], n)
+            sid = np.cumsum(new) - 1
+            first = starts[sid]
+            opens = us[first].copy()
+            ranks = (np.arange(n) - first + 1).astype(np.int32)
+            long_sessions = np.flatnonzero(us[ends - 1] - us[starts] >= period_micros)
+            todo = set(long_sessions.tolist())
+            if (client[0], route[0], session[0]) == carry_key:
+                todo.add(0)
+            for k in sorted(todo):
+                a, b = int(starts[k]), int(ends[k])
+                i = a
+                if k == 0 and (client[0], route[0], session[0]) == carry_key and us[a] < carry_open + period_micros:
+                    j = a + int(np.searchsorted(us[a:b], carry_open + period_micros, side="left"))
+                    opens[a:j] = carry_open
+                    ranks[a:j] = carry_rank + np.arange(1, j - a + 1)
+                    i = j
+                while i < b:
+                    o = us[i]
+                    j = i + int(np.searchsorted(us[i:b], o + period_micros, side="left"))
+                    opens[i:j] = o
+                    ranks[i:j] = np.arange(1, j - i + 1)
+                    i = j
+            carry_key = (client[-1], route[-1], session[-1])
+            carry_open, carry_rank = int(opens[-1]), int(ranks[-1])
+            yield pd.DataFrame(
+                {
+                    "request_id": pdf["request_id"].to_numpy(),
+                    "client": client,
+                    "route": route,
+                    "window_us": opens,
+                    "rank": ranks,
+                    "over_quota": ranks > quota,
+                }
+            )
+
+    return walk
 
 
 def limiter_windows(
@@ -178,17 +218,19 @@ def limiter_windows(
     request opens a window ``[open, open + period)``; the first request at
     or after its end opens the next.  Since a window never spans a pause of
     a whole period, the log is cut into sessions at such pauses (found with
-    per-minute windows, see above) and only each session is walked in order,
-    as an Arrow batch in a grouped pandas function.
+    per-minute windows, see above).  Sessions are hash-partitioned, sorted
+    within partitions, and walked in order over Arrow batches
+    (``mapInPandas``), so many small sessions share one Python call.
     """
     d = dedupe_requests(log, ["client", "route", "ts"])
     sessions = _assign_sessions(_session_starts(d, period_micros))
-    walked = sessions.select("request_id", "client", "route", "_us", "_session").groupBy(
-        "client", "route", "_session"
-    ).applyInPandas(
-        _greedy_windows(period_micros, quota),
-        "request_id long, client string, route string, window_us long, rank int, over_quota boolean",
+    keys = ["client", "route", "_session"]
+    ordered = (
+        sessions.select("request_id", "client", "route", "_us", "_session")
+        .repartition(*keys)
+        .sortWithinPartitions(*keys, "_us", "request_id")
     )
+    walked = ordered.mapInPandas(_walk_windows(period_micros, quota), _WALK_SCHEMA)
     return walked.select(
         "request_id", "client", "route",
         F.timestamp_micros("window_us").alias("window_start"), "rank", "over_quota",
