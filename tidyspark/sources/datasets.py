@@ -31,6 +31,11 @@ CSV_OPTIONS = {
     "nullValue": "",
 }
 
+# Reading: the parser reports an empty unquoted field as ``nullValue`` and a
+# quoted ``""`` as ``emptyValue``.  A control character as the null marker
+# keeps the two apart, so nulls and empty text both survive a round trip.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0001", "emptyValue": ""}
+
 _UNSAFE = re.compile(r"[/\\*?\[]")
 _SCHEME = re.compile(r"^[a-zA-Z][a-zA-Z0-9+.-]*:")
 
@@ -87,7 +92,7 @@ def load_dataset(
     path = dataset_path(root, name)
     reader = spark.read.format(format)
     if format == "csv":
-        reader = reader.options(**CSV_OPTIONS)
+        reader = reader.options(**CSV_READ_OPTIONS)
         reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     elif schema is not None:
         reader = reader.schema(schema)
