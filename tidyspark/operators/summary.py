@@ -32,6 +32,23 @@ def distinct_years(df: DataFrame, column: str = "year") -> DataFrame:
     return df.agg(years.alias("years"))
 
 
+def _first_places(df: DataFrame, order_by: Sequence[str], column: str) -> DataFrame:
+    """Each distinct non-null ``column`` value with ``_first``, its least ``order_by`` key.
+
+    The last key is reduced first with a hash aggregate (``min`` ignores
+    nulls, which matches nulls-last order), so the struct minimum, a sort
+    aggregate, only sees one row per distinct value and leading keys.
+    """
+    keys = [c for c in order_by if c in df.columns]
+    rows = df.where(q(column).isNotNull())
+    if keys:
+        *lead, last = keys
+        rows = rows.groupBy(q(column).alias(column), *[q(c).alias(c) for c in lead]).agg(
+            F.min(q(last)).alias(last)
+        )
+    return rows.groupBy(q(column).alias(column)).agg(F.min(sort_key_struct(keys)).alias("_first"))
+
+
 def first_distinct(
     df: DataFrame, order_by: Sequence[str], column: str = "country_name", n: int = 5
 ) -> DataFrame:
@@ -39,14 +56,8 @@ def first_distinct(
 
     A value's place is the least ``order_by`` key among its rows (nulls
     last); ties go by the value.  ``(position, value)`` with position from 1.
-    Grouping by the value first keeps the sort to one row per value.
     """
-    firsts = (
-        df.where(q(column).isNotNull())
-        .groupBy(q(column).alias(column))
-        .agg(F.min(sort_key_struct(order_by)).alias("_first"))
-    )
-    top = firsts.orderBy("_first", column).limit(n)
+    top = _first_places(df, order_by, column).orderBy("_first", column).limit(n)
     w = Window.orderBy("_first", column)
     return top.select(F.row_number().over(w).cast("int").alias("position"), q(column))
 
@@ -55,13 +66,8 @@ def sample_values(df: DataFrame, order_by: Sequence[str], column: str, n: int =
     """``first_distinct`` folded into one row: ``sample`` ARRAY<STRING>."""
     if column not in df.columns:
         return df.sparkSession.createDataFrame([([],)], "sample array<string>")
-    firsts = (
-        df.where(q(column).isNotNull())
-        .groupBy(q(column).alias("_v"))
-        .agg(F.min(sort_key_struct([c for c in order_by if c in df.columns])).alias("_first"))
-    )
-    top = firsts.orderBy("_first", "_v").limit(n)
-    ranked = F.sort_array(F.collect_list(F.struct("_first", F.col("_v").cast("string").alias("_v"))))
+    top = _first_places(df, order_by, column).orderBy("_first", column).limit(n)
+    ranked = F.sort_array(F.collect_list(F.struct("_first", q(column).cast("string").alias("_v"))))
     return top.agg(F.transform(ranked, lambda r: r["_v"]).alias("sample"))
 
 
