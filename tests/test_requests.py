@@ -115,7 +115,7 @@ def test_rank_in_groups_equals_row_number(spark):
     df = spark.range(0, 3000).select(
         (F.col("id") % 3).alias("g"), ((F.col("id") * 37) % 1000).alias("t"), F.col("id").alias("i")
     )
-    ranked = quota.rank_in_groups(df, ["g"], [F.col("t"), F.col("i")], F.floor(F.col("t") / 50))
+    ranked = quota.rank_in_groups(df.withColumn("s", F.floor(F.col("t") / 50)), ["g"], [F.col("t"), F.col("i")], "s")
     got = {(r.g, r.i): r["rank"] for r in ranked.collect()}
     rows = sorted(df.collect(), key=lambda r: (r.g, r.t, r.i))
     expected, last, n = {}, None, 0

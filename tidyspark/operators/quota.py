@@ -29,31 +29,30 @@ def rank_in_groups(
     df: DataFrame,
     group_cols: Sequence[str],
     order_cols: Sequence[Column],
-    split: Column,
+    split: str,
     name: str = "rank",
 ) -> DataFrame:
     """Rank rows within groups by ``order_cols`` (1, 2, ...) without one task per group.
 
-    Each group is split into sub-groups by ``split``, a value that never
-    decreases along the order (for example the second of a timestamp).
-    Rows are numbered within their sub-group in parallel; each sub-group's
-    offset is the row count of the sub-groups before it, computed from one
-    count row per sub-group.  A single hot group is thus spread over many
-    tasks, and the result equals ``row_number`` over the whole group.
+    Each group is split into sub-groups by column ``split``, a value that
+    never decreases along the order (for example the second of a
+    timestamp).  Rows are numbered within their sub-group in parallel; each
+    sub-group's offset is the row count of the sub-groups before it,
+    computed from one count row per sub-group.  A single hot group is thus
+    spread over many tasks, and the result equals ``row_number`` over the
+    whole group.  Input already hash-partitioned by ``(*group_cols, split)``
+    is not shuffled again.
     """
-    keyed = df.withColumn("_split", split)
-    local_w = Window.partitionBy(*group_cols, "_split").orderBy(*order_cols)
-    local = keyed.withColumn("_local", F.row_number().over(local_w))
-    counts = keyed.groupBy(*group_cols, "_split").agg(F.count(F.lit(1)).alias("_cnt"))
-    before = (
-        Window.partitionBy(*group_cols).orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    local_w = Window.partitionBy(*group_cols, split).orderBy(*order_cols)
+    local = df.withColumn("_local", F.row_number().over(local_w))
+    counts = df.groupBy(*group_cols, split).agg(F.count(F.lit(1)).alias("_cnt"))
+    before = Window.partitionBy(*group_cols).orderBy(split).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        *group_cols, "_split", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset")
+        *group_cols, split, F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset")
     )
-    ranked = local.join(offsets, [*group_cols, "_split"])
+    ranked = local.join(offsets, [*group_cols, split])
     return ranked.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop(
-        "_split", "_local", "_offset"
+        "_local", "_offset"
     )
 
 
@@ -67,15 +66,20 @@ def quota_audit(
 
     Requests rank by ``ts`` then ``request_id`` within the window, whatever
     their status.  ``(request_id, client, route, window_start, rank,
-    over_quota, *carry)``.
+    over_quota, *carry)``.  The log is shuffled once, by client, route,
+    window and second; de-duplication, the per-second numbering and the
+    per-second counts all run inside that partitioning.
     """
-    d = dedupe_requests(log, ["client", "route", "ts", *carry])
-    d = d.withColumn("window_start", F.timestamp_micros(floor_micros(F.col("ts"), period_micros)))
+    keys = ["client", "route", "window_start", "_second"]
+    d = log.select("request_id", "client", "route", "ts", *carry).withColumns(
+        {
+            "window_start": F.timestamp_micros(floor_micros(F.col("ts"), period_micros)),
+            "_second": floor_micros(F.col("ts"), MICROS_PER_SECOND),
+        }
+    )
+    d = d.repartition(*keys).distinct()
     ranked = rank_in_groups(
-        d,
-        ["client", "route", "window_start"],
-        [F.col("ts").asc(), F.col("request_id").asc()],
-        floor_micros(F.col("ts"), MICROS_PER_SECOND),
+        d, keys[:3], [F.col("ts").asc(), F.col("request_id").asc()], "_second"
     )
     return ranked.select(
         "request_id", "client", "route", "window_start", "rank",
@@ -109,6 +113,9 @@ def _session_starts(d: DataFrame, gap_micros: int) -> DataFrame:
     keys = ["client", "route"]
     minute = (floor_micros(F.col("ts"), MICROS_PER_MINUTE) / F.lit(MICROS_PER_MINUTE)).cast("long")
     d = d.withColumn("_us", F.unix_micros("ts")).withColumn("_m", minute)
+    # One shuffle by (client, route, minute); de-duplication, both look-backs
+    # and the per-minute aggregates below run inside it.
+    d = d.repartition(*keys, "_m").distinct()
     in_minute = Window.partitionBy(*keys, "_m").orderBy("_us", "request_id")
     d = d.withColumn("_prev", F.lag("_us").over(in_minute))
     last = d.groupBy(*keys, "_m").agg(F.max("_us").alias("_last"))
@@ -222,7 +229,7 @@ def limiter_windows(
     within partitions, and walked in order over Arrow batches
     (``mapInPandas``), so many small sessions share one Python call.
     """
-    d = dedupe_requests(log, ["client", "route", "ts"])
+    d = log.select("request_id", "client", "route", "ts")
     sessions = _assign_sessions(_session_starts(d, period_micros))
     keys = ["client", "route", "_session"]
     ordered = (

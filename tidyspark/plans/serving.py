@@ -140,7 +140,7 @@ def write_dataset(spark: SparkSession, data_dir: str, root: str | None = None) -
 def load_dataset(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the cleaned footnotes in several files, then load them by name."""
     root = root or run_dir(spark, "datasets")
-    datasets.write_dataset(_footnotes(spark, data_dir), root, "FINDEXFootNote")
+    datasets.write_dataset(_footnotes(spark, data_dir).repartition(4), root, "FINDEXFootNote")
     return datasets.load_dataset(spark, root, "FINDEXFootNote")
 
 
