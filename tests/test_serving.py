@@ -144,3 +144,11 @@ def test_preview_is_repeatable(spark):
     df = spark.createDataFrame([(None, "x"), ("b", "y"), ("a", "z"), ("a", "w")], "Short_Name string, Code string")
     got = [(r.position, r.Short_Name, r.Code) for r in browse.preview_rows(df, "Short_Name", 3).collect()]
     assert got == [(1, "a", "w"), (2, "a", "z"), (3, "b", "y")]
+
+
+def test_page_from_partitioned_store_equals_page(spark, sf001):
+    from tidyspark.plans import serving
+
+    stored = serving.query_page_stored(spark, sf001).collect()[0]
+    direct = serving.query_page(spark, sf001).collect()[0]
+    assert stored == direct

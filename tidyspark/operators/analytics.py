@@ -55,3 +55,19 @@ def indicator_mean_by_region(data: DataFrame, countries: DataFrame) -> DataFrame
         F.count(F.lit(1)).alias("economies"),
     )
     return per_group
+
+
+def indicator_coverage(data: DataFrame) -> DataFrame:
+    """Per economy and survey year: indicators with a value, indicators without, rows.
+
+    Meant for the lenient long table, where a missing value is kept as a
+    null row; thin deliveries show as economies with few indicators.
+    """
+    per_indicator = data.groupBy("country_code", "year", "indicator_code").agg(
+        F.count("value").alias("_values"), F.count(F.lit(1)).alias("_rows")
+    )
+    return per_indicator.groupBy("country_code", "year").agg(
+        F.count(F.when(F.col("_values") > 0, F.lit(1))).alias("indicators"),
+        F.count(F.when(F.col("_values") == 0, F.lit(1))).alias("missing"),
+        F.sum("_rows").alias("rows"),
+    )

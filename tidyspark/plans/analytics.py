@@ -8,6 +8,7 @@ from tidyspark.operators import analytics
 from tidyspark.plans.cleaning import (
     CLEAN_COUNTRIES_SQL,
     CLEAN_FOOTNOTES_SQL,
+    CLEAN_INDICATOR_DATA_LENIENT_SQL,
     CLEAN_INDICATOR_DATA_SQL,
     cleaned,
 )
@@ -30,6 +31,11 @@ def indicator_mean_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def indicator_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Indicators with and without a value per economy and survey year."""
+    return analytics.indicator_coverage(cleaned(spark, data_dir, "FINDEXData", indicator_how="all"))
+
+
 # ------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over the raw tables, used to test the jobs.
 
@@ -59,3 +65,14 @@ SELECT region, indicator_code, year, avg(value) AS mean_value,
 FROM d JOIN c ON d.country_code = c.country_code
 GROUP BY region, indicator_code, year
 """
+
+INDICATOR_COVERAGE_SQL = f"""
+SELECT country_code, year,
+       count(*) FILTER (WHERE n_values > 0) AS indicators,
+       count(*) FILTER (WHERE n_values = 0) AS missing,
+       sum(n_rows) AS rows
+FROM (SELECT country_code, year, indicator_code, count(value) AS n_values, count(*) AS n_rows
+      FROM ({CLEAN_INDICATOR_DATA_LENIENT_SQL})
+      GROUP BY country_code, year, indicator_code)
+GROUP BY country_code, year
+"""

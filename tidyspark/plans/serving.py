@@ -66,6 +66,22 @@ def query_page(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def query_page_stored(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The page of ``query_page``, served from the stored dataset.
+
+    The cleaned indicator data is stored once, partitioned by year; each
+    page then reads the store, so the year bounds prune whole partitions and
+    only the page's top-k rows leave each task.
+    """
+    root = root or run_dir(spark, "served")
+    cleaned_df = _indicator(spark, data_dir)
+    datasets.write_dataset(cleaned_df, root, "FINDEXData", partition_by=["year"])
+    stored = datasets.load_dataset(spark, root, "FINDEXData").select(*cleaned_df.columns)
+    return browse.query_page(
+        stored, "FINDEXData", INDICATOR_TIE_BREAK, start=2014, cursor=0, limit=5
+    )
+
+
 def query_page_footnotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first hundred footnotes without year bounds, as an API page."""
     return browse.query_page(
