@@ -190,3 +190,26 @@ def test_lenient_int(spark):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     out = [r[0] for r in df.select(lenient_int(F.col("v"))).collect()]
     assert out == [2014, 2014, 2017, None, None, None, None, -3, 5, 2014, None]
+
+
+def test_ingest_landing_groups_files_by_header(spark, scratch):
+    from tidyspark.sources.csv import ingest_landing
+
+    folder = scratch.removeprefix("file:")
+    os.makedirs(os.path.join(folder, "old"), exist_ok=True)
+    files = {
+        "a.csv": "Country Code,Short Name,Region\nKEN,Kenya,Africa\n",
+        "b.csv": "Short Name,Country Code,Region,Census Year\nUganda,UGA,Africa,2014\n",
+        "c.csv": "",
+        "d.CSV": "Country Code\nXXX\n",
+        "notes.txt": "not data\n",
+        "old/e.csv": "Country Code\nYYY\n",
+    }
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(text)
+    raw = ingest_landing(spark, scratch)
+    got = sorted((r["Country Code"], r["Short Name"], r["Census Year"], r.source_file) for r in raw.collect())
+    assert got == [("KEN", "Kenya", None, "a.csv"), ("UGA", "Uganda", 2014, "b.csv")]
+    cleaned = clean_table(raw.drop("source_file"), None)
+    assert set(cleaned.columns) == {"country_code", "short_name", "region", "census_year"}

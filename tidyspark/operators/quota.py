@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from tidyspark.operators.requests import (
     MICROS_PER_MINUTE,
     MICROS_PER_SECOND,
-    dedupe_requests,
     floor_micros,
 )
 
