@@ -167,3 +167,15 @@ def test_infer_column_types(spark, zone):
     assert types[(1, "2014")] == "string"
     assert types[(1, "Unnamed: 8")] == "string"
     assert types[(4, "c")] == "int"
+
+
+def test_header_variants(spark, zone):
+    from tidyspark.operators import contracts
+
+    files, lines = zone
+    headers, _ = landing.parse_landing(lines)
+    got = {(r.file_name, tuple(r.layout)): (r.deliveries, r.first_seen.day, r.last_seen.day)
+           for r in contracts.header_variants(files, headers).collect()}
+    assert got[("FINDEXData.csv", tuple(FILES[8][2].split("\n")[0].split(",")))] == (1, 8, 8)
+    assert len([k for k in got if k[0] == "FINDEXData.csv"]) == 2
+    assert not [k for k in got if k[0] == "FINDEXSeries.csv"]

@@ -152,3 +152,35 @@ def test_page_from_partitioned_store_equals_page(spark, sf001):
     stored = serving.query_page_stored(spark, sf001).collect()[0]
     direct = serving.query_page(spark, sf001).collect()[0]
     assert stored == direct
+
+
+def test_json_records_round_trip(spark, sf001):
+    import json
+
+    from tidyspark.plans import cleaning, serving
+
+    records = [json.loads(r.record) for r in serving.to_json_records(spark, sf001).collect()]
+    series = cleaning.cleaned(spark, sf001, "FINDEXSeries")
+    expected = [{c: (None if v == "N/A" else v) for c, v in r.asDict().items()} for r in series.collect()]
+    assert sorted(map(json.dumps, records)) == sorted(map(json.dumps, expected))
+    assert all(list(r) == series.columns for r in records)
+
+
+def test_summaries_of_all_datasets(spark, sf001):
+    from tests.conftest import duck
+    from tidyspark.plans import cleaning, serving
+
+    got = {r.dataset: r for r in serving.summarize_all_datasets(spark, sf001).collect()}
+    assert set(got) == set(cleaning.RAW_TABLES)
+    indicator = serving.dataset_summary(spark, sf001).collect()[0]
+    assert tuple(got["FINDEXData"])[1:] == tuple(indicator)
+    for name, sql in [
+        ("FINDEXCountry-Series", cleaning.CLEAN_COUNTRY_SERIES_SQL),
+        ("FINDEXSeries", cleaning.CLEAN_SERIES_SQL),
+        ("FINDEXFootNote", cleaning.CLEAN_FOOTNOTES_SQL),
+        ("FINDEXCountry", cleaning.CLEAN_COUNTRIES_SQL),
+    ]:
+        names, rows = duck(sql, sf001)
+        years = sorted({r[names.index("year")] for r in rows if r[names.index("year")] is not None}) if "year" in names else []
+        row = got[name]
+        assert (row.rows, row.columns, row.year_range, row.sample_countries) == (len(rows), names, years, [])
