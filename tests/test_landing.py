@@ -179,3 +179,21 @@ def test_header_variants(spark, zone):
     assert got[("FINDEXData.csv", tuple(FILES[8][2].split("\n")[0].split(",")))] == (1, 8, 8)
     assert len([k for k in got if k[0] == "FINDEXData.csv"]) == 2
     assert not [k for k in got if k[0] == "FINDEXSeries.csv"]
+
+
+@pytest.mark.parametrize("probe", [1, 2, 64])
+def test_headers_from_first_lines_match_full_parse(spark, zone, probe):
+    _, lines = zone
+    # A header with a quoted line break, made up for the test: with a small
+    # probe it is still open and the file is parsed in full.
+    extra = spark.createDataFrame(
+        [(11, 1, 'a,"b'), (11, 2, 'c",d'), (11, 3, "1,2,3"), (12, 1, "only,header")],
+        "file_id long, line_no int, line string",
+    )
+    all_lines = lines.unionByName(extra)
+    got = {r.file_id: r.header for r in landing.parse_headers(all_lines, probe=probe).collect()}
+    full = landing.parse_records(all_lines).where("record = 1").select(
+        "file_id", landing.split_fields(F.col("text"), empty_as_null=False).alias("h")
+    )
+    assert got == {r.file_id: r.h for r in full.collect()}
+    assert got[11] == ["a", "b\nc", "d"]

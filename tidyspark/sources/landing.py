@@ -151,6 +151,39 @@ def split_fields(text: Column, empty_as_null: bool = True) -> Column:
     return F.transform(raw, unquote)
 
 
+HEADER_PROBE_LINES = 64
+
+
+def parse_headers(lines: DataFrame, probe: int = HEADER_PROBE_LINES) -> DataFrame:
+    """Header fields per file, ``(file_id, header ARRAY<STRING>)``, from the first lines only.
+
+    Only lines ``1 .. probe + 1`` of each file are parsed, so finding headers
+    does not shuffle a landing zone's whole text.  The header is complete
+    when a second record starts within those lines or the file ends there;
+    a file whose header is still open after ``probe`` lines (many quoted
+    line breaks) is parsed in full instead.
+    """
+    head = lines.where(F.col("line_no") <= F.lit(probe + 1))
+    records = parse_records(head)
+    per_file = records.groupBy("file_id").agg(
+        F.max("record").alias("_records"),
+        F.max(F.when(F.col("record") == 1, F.col("text"))).alias("_text"),
+    )
+    last_line = head.groupBy("file_id").agg(F.max("line_no").alias("_last"))
+    probed = per_file.join(last_line, "file_id")
+    complete = (F.col("_records") >= 2) | (F.col("_last") <= F.lit(probe))
+    quick = probed.where(complete).select(
+        "file_id", split_fields(F.col("_text"), empty_as_null=False).alias("header")
+    )
+    open_files = probed.where(~complete).select("file_id")
+    slow = (
+        parse_records(lines.join(F.broadcast(open_files), "file_id"))
+        .where(F.col("record") == 1)
+        .select("file_id", split_fields(F.col("text"), empty_as_null=False).alias("header"))
+    )
+    return quick.unionByName(slow)
+
+
 def parse_landing(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Headers ``(file_id, header ARRAY<STRING>)`` and data records ``(file_id, record_no, fields)``.
 
@@ -159,9 +192,7 @@ def parse_landing(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     to the header width (see ``scan_csv``).
     """
     records = parse_records(lines)
-    headers = records.where(F.col("record") == 1).select(
-        "file_id", split_fields(F.col("text"), empty_as_null=False).alias("header")
-    )
+    headers = parse_headers(lines)
     data = records.where(F.col("record") > 1).select(
         "file_id",
         (F.col("record") - 1).cast("int").alias("record_no"),
