@@ -1,4 +1,4 @@
-"""Shared fixtures: a local Spark session, the test tables and a DuckDB oracle."""
+"""Shared fixtures: a local Spark session, the test tables and DuckDB for the SQL versions of the jobs."""
 
 from __future__ import annotations
 

@@ -37,7 +37,7 @@ def indicator_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the raw tables, used to test the jobs.
+# The same queries in SQL (DuckDB dialect) over the raw tables, used to test the jobs.
 
 
 FOOTNOTE_YEARS_BY_SERIES_SQL = f"""

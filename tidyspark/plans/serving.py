@@ -176,7 +176,7 @@ def list_datasets(spark: SparkSession, data_dir: str, root: str | None = None) -
 
 
 # ------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the raw tables, used to test the jobs
+# The same queries in SQL (DuckDB dialect) over the raw tables, used to test the jobs
 # above where the result is exact.
 
 
