@@ -197,3 +197,27 @@ def test_headers_from_first_lines_match_full_parse(spark, zone, probe):
     )
     assert got == {r.file_id: r.h for r in full.collect()}
     assert got[11] == ["a", "b\nc", "d"]
+
+
+def test_delivery_changes(spark):
+    from tidyspark.operators.deliveries import delivery_changes
+
+    # Three made-up deliveries of one file: columns reordered, one row
+    # revised, one repeated, one removed.
+    texts = {
+        1: ("d1", "a,b\n1,x\n2,y\n3,z\n"),
+        2: ("d2", "b,a\nx,1\ny,2\ny,2\nw,4\n"),
+        3: ("d3", "a,b,Unnamed: 2\n1,x,\n2,y,\n"),
+    }
+    files = spark.createDataFrame(
+        [(fid, d, "F.csv", len(t), datetime(2026, 1, fid)) for fid, (d, t) in texts.items()],
+        "file_id long, delivery string, file_name string, size_bytes long, modified_at timestamp",
+    )
+    lines = spark.createDataFrame(
+        [(fid, i + 1, line) for fid, (_, t) in texts.items() for i, line in enumerate(t.split("\n")[:-1])],
+        "file_id long, line_no int, line string",
+    )
+    headers, data = landing.parse_landing(lines)
+    got = {(r.previous_delivery, r.delivery): (r.previous_rows, r.rows, r.added, r.removed, r.unchanged)
+           for r in delivery_changes(files, headers, data).collect()}
+    assert got == {("d1", "d2"): (3, 4, 2, 1, 2), ("d2", "d3"): (4, 2, 0, 2, 2)}
