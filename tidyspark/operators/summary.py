@@ -58,6 +58,7 @@ def first_distinct(
     last); ties go by the value.  ``(position, value)`` with position from 1.
     """
     top = _first_places(df, order_by, column).orderBy("_first", column).limit(n)
+    # Numbering the n rows left needs no partitioning.
     w = Window.orderBy("_first", column)
     return top.select(F.row_number().over(w).cast("int").alias("position"), q(column))
 
