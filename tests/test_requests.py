@@ -111,6 +111,17 @@ def test_limiter_windows_match_brute_force(spark, log, log_rows, batch_rows):
     assert got == brute_limiter(log_rows, 20)
 
 
+def test_limiter_windows_with_a_longer_period(spark, log, log_rows):
+    period = 5 * 60_000_000
+    got = {
+        r.request_id: (r.w, r.rank, r.over_quota)
+        for r in quota.limiter_windows(log, quota=50, period_micros=period)
+        .select("request_id", F.unix_micros("window_start").alias("w"), "rank", "over_quota")
+        .collect()
+    }
+    assert got == brute_limiter(log_rows, 50, period)
+
+
 def test_rank_in_groups_equals_row_number(spark):
     df = spark.range(0, 3000).select(
         (F.col("id") % 3).alias("g"), ((F.col("id") * 37) % 1000).alias("t"), F.col("id").alias("i")

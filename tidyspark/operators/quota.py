@@ -105,18 +105,19 @@ def quota_enforcement_gaps(log: DataFrame, quota: int = DEFAULT_QUOTA) -> DataFr
 def _session_starts(d: DataFrame, gap_micros: int) -> DataFrame:
     """Mark requests that follow no request of their client and route within ``gap_micros``.
 
-    Only the same and the previous clock minute can hold a request that
-    close, so the look-back is partitioned by (client, route, minute) and
-    never needs a whole client's history in one task.
+    Time is cut into buckets of ``gap_micros``; only the same and the
+    previous bucket can hold a request that close, so the look-back is
+    partitioned by (client, route, bucket) and never needs a whole client's
+    history in one task.
     """
     keys = ["client", "route"]
-    minute = (floor_micros(F.col("ts"), MICROS_PER_MINUTE) / F.lit(MICROS_PER_MINUTE)).cast("long")
-    d = d.withColumn("_us", F.unix_micros("ts")).withColumn("_m", minute)
-    # One shuffle by (client, route, minute); de-duplication, both look-backs
-    # and the per-minute aggregates below run inside it.
+    bucket = (floor_micros(F.col("ts"), gap_micros) / F.lit(gap_micros)).cast("long")
+    d = d.withColumn("_us", F.unix_micros("ts")).withColumn("_m", bucket)
+    # One shuffle by (client, route, bucket); de-duplication, both look-backs
+    # and the per-bucket aggregates below run inside it.
     d = d.repartition(*keys, "_m").distinct()
-    in_minute = Window.partitionBy(*keys, "_m").orderBy("_us", "request_id")
-    d = d.withColumn("_prev", F.lag("_us").over(in_minute))
+    in_bucket = Window.partitionBy(*keys, "_m").orderBy("_us", "request_id")
+    d = d.withColumn("_prev", F.lag("_us").over(in_bucket))
     last = d.groupBy(*keys, "_m").agg(F.max("_us").alias("_last"))
     last = last.select(*keys, (F.col("_m") + 1).alias("_m"), "_last")
     d = d.join(last, [*keys, "_m"], "left")
@@ -129,9 +130,9 @@ def _session_starts(d: DataFrame, gap_micros: int) -> DataFrame:
 def _assign_sessions(d: DataFrame) -> DataFrame:
     """Give every request the time of the latest session start at or before it.
 
-    Two levels: the running maximum inside each (client, route, minute), and
-    for minutes that begin mid-session the maximum carried from earlier
-    minutes (one row per minute, so small).
+    Two levels: the running maximum inside each (client, route, bucket),
+    and for buckets that begin mid-session the maximum carried from earlier
+    buckets (one row per bucket, so small).
     """
     keys = ["client", "route"]
     start_us = F.when(F.col("_start"), F.col("_us"))
@@ -224,7 +225,7 @@ def limiter_windows(
     request opens a window ``[open, open + period)``; the first request at
     or after its end opens the next.  Since a window never spans a pause of
     a whole period, the log is cut into sessions at such pauses (found with
-    per-minute windows, see above).  Sessions are hash-partitioned, sorted
+    per-period buckets, see above).  Sessions are hash-partitioned, sorted
     within partitions, and walked in order over Arrow batches
     (``mapInPandas``), so many small sessions share one Python call.
     """
