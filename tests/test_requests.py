@@ -67,7 +67,8 @@ def test_dedupe(log, log_rows):
     assert requests.dedupe_requests(log).count() == len(unique(log_rows))
 
 
-def test_quota_audit_matches_row_number(log, log_rows):
+@pytest.mark.parametrize("hot_rows", [5, 1_000_000])
+def test_quota_audit_matches_row_number(log, log_rows, hot_rows):
     groups = defaultdict(list)
     for r in unique(log_rows):
         groups[(r[3], r[4], us(r[1]) // 60_000_000)].append((us(r[1]), r[0]))
@@ -75,7 +76,8 @@ def test_quota_audit_matches_row_number(log, log_rows):
     for key, items in groups.items():
         for rank, (_, rid) in enumerate(sorted(items), 1):
             expected[rid] = rank
-    got = {r.request_id: (r.rank, r.over_quota) for r in quota.quota_audit(log, quota=20).collect()}
+    audit = quota.quota_audit(log, quota=20, hot_group_rows=hot_rows)
+    got = {r.request_id: (r.rank, r.over_quota) for r in audit.collect()}
     assert {k: v[0] for k, v in got.items()} == expected
     assert all(v[1] == (v[0] > 20) for v in got.values())
     assert any(v[1] for v in got.values())
@@ -122,11 +124,15 @@ def test_limiter_windows_with_a_longer_period(spark, log, log_rows):
     assert got == brute_limiter(log_rows, 50, period)
 
 
-def test_rank_in_groups_equals_row_number(spark):
+@pytest.mark.parametrize("hot_rows", [10, 1_000_000])
+def test_rank_in_groups_equals_row_number(spark, hot_rows):
     df = spark.range(0, 3000).select(
         (F.col("id") % 3).alias("g"), ((F.col("id") * 37) % 1000).alias("t"), F.col("id").alias("i")
     )
-    ranked = quota.rank_in_groups(df.withColumn("s", F.floor(F.col("t") / 50)), ["g"], [F.col("t"), F.col("i")], "s")
+    df = df.union(spark.createDataFrame([(7, 5, 99999)], df.schema))
+    ranked = quota.rank_in_groups(
+        df.withColumn("s", F.floor(F.col("t") / 50)), ["g"], [F.col("t"), F.col("i")], "s", hot_rows=hot_rows
+    )
     got = {(r.g, r.i): r["rank"] for r in ranked.collect()}
     rows = sorted(df.collect(), key=lambda r: (r.g, r.t, r.i))
     expected, last, n = {}, None, 0

@@ -24,24 +24,14 @@ from tidyspark.operators.requests import (
 DEFAULT_QUOTA = 100
 
 
-def rank_in_groups(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    order_cols: Sequence[Column],
-    split: str,
-    name: str = "rank",
+# Groups with more rows than this are ranked by many tasks.
+HOT_GROUP_ROWS = 1_000_000
+
+
+def _rank_split(
+    df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column], split: str, name: str
 ) -> DataFrame:
-    """Rank rows within groups by ``order_cols`` (1, 2, ...) without one task per group.
-
-    Each group is split into sub-groups by column ``split``, a value that
-    never decreases along the order (for example the second of a
-    timestamp).  Rows are numbered within their sub-group in parallel; each
-    sub-group's offset is the row count of the sub-groups before it,
-    computed from one count row per sub-group.  A single hot group is thus
-    spread over many tasks, and the result equals ``row_number`` over the
-    whole group.  Input already hash-partitioned by ``(*group_cols, split)``
-    is not shuffled again.
-    """
+    """Rank by numbering sub-groups in parallel and adding the counts of earlier sub-groups."""
     local_w = Window.partitionBy(*group_cols, split).orderBy(*order_cols)
     local = df.withColumn("_local", F.row_number().over(local_w))
     counts = df.groupBy(*group_cols, split).agg(F.count(F.lit(1)).alias("_cnt"))
@@ -55,30 +45,83 @@ def rank_in_groups(
     )
 
 
+def hot_groups(df: DataFrame, group_cols: Sequence[str], hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+    """Keys of groups that hold more than about ``hot_rows`` rows.
+
+    Sizes are estimated from a sample of about 10,000 rows per ``hot_rows``
+    (all rows when ``hot_rows`` is small), counted with partial aggregation.
+    A group of ``hot_rows`` rows then shows thousands of sampled rows, so
+    it is not missed; a group counted wrongly only changes which ranking
+    path it takes, never its ranks.
+    """
+    fraction = min(1.0, 10_000 / hot_rows)
+    rows = df if fraction >= 1.0 else df.sample(fraction=fraction, seed=17)
+    bound = hot_rows * fraction / (1.0 if fraction >= 1.0 else 2.0)
+    sizes = rows.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_size"))
+    return sizes.where(F.col("_size") > F.lit(bound)).select(*group_cols)
+
+
+def rank_in_groups(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_cols: Sequence[Column],
+    split: str,
+    name: str = "rank",
+    hot: DataFrame | None = None,
+    hot_rows: int = HOT_GROUP_ROWS,
+) -> DataFrame:
+    """Rank rows within groups by ``order_cols`` (1, 2, ...); equals ``row_number``.
+
+    ``hot`` lists groups too large for one task (default: groups of ``df``
+    above ``hot_rows`` rows).  Checking it is one small job; when it is
+    empty, as it usually is, the ranking is one window partitioned by group.
+    Otherwise hot groups are split into sub-groups by column ``split`` (a
+    value that never decreases along the order, such as the second of a
+    timestamp): rows are numbered within sub-groups in parallel and each
+    sub-group adds the row count of the sub-groups before it; the rest keep
+    the plain window.  The hot list holds at most ``rows / hot_rows`` keys,
+    so it is broadcast.
+    """
+    if hot is None:
+        hot = hot_groups(df, group_cols, hot_rows)
+    whole = Window.partitionBy(*group_cols).orderBy(*order_cols)
+    if hot.limit(1).count() == 0:
+        return df.withColumn(name, F.row_number().over(whole).cast("int"))
+    tagged = df.join(F.broadcast(hot.select(*group_cols, F.lit(True).alias("_hot"))), list(group_cols), "left")
+    normal = tagged.where(F.col("_hot").isNull()).drop("_hot")
+    heavy = tagged.where(F.col("_hot").isNotNull()).drop("_hot")
+    ranked_normal = normal.withColumn(name, F.row_number().over(whole).cast("int"))
+    return ranked_normal.unionByName(_rank_split(heavy, group_cols, order_cols, split, name))
+
+
 def quota_audit(
     log: DataFrame,
     quota: int = DEFAULT_QUOTA,
     period_micros: int = MICROS_PER_MINUTE,
     carry: Sequence[str] = (),
+    hot_group_rows: int = HOT_GROUP_ROWS,
 ) -> DataFrame:
     """Flag each distinct request beyond ``quota`` in its client, route and clock window.
 
     Requests rank by ``ts`` then ``request_id`` within the window, whatever
     their status.  ``(request_id, client, route, window_start, rank,
-    over_quota, *carry)``.  The log is shuffled once, by client, route,
-    window and second; de-duplication, the per-second numbering and the
-    per-second counts all run inside that partitioning.
+    over_quota, *carry)``.  De-duplication shuffles by the whole row, which
+    spreads evenly; a window holding more than ``hot_group_rows`` requests
+    is ranked second by second in parallel (see ``rank_in_groups``), the
+    others by one plain window.
     """
-    keys = ["client", "route", "window_start", "_second"]
-    d = log.select("request_id", "client", "route", "ts", *carry).withColumns(
+    rows = log.select("request_id", "client", "route", "ts", *carry).withColumns(
         {
             "window_start": F.timestamp_micros(floor_micros(F.col("ts"), period_micros)),
             "_second": floor_micros(F.col("ts"), MICROS_PER_SECOND),
         }
     )
-    d = d.repartition(*keys).distinct()
+    keys = ["client", "route", "window_start"]
+    # Sizes from the raw rows (copies included): a cheap upper bound that
+    # needs no de-duplication first.
+    hot = hot_groups(rows, keys, hot_group_rows)
     ranked = rank_in_groups(
-        d, keys[:3], [F.col("ts").asc(), F.col("request_id").asc()], "_second"
+        rows.distinct(), keys, [F.col("ts").asc(), F.col("request_id").asc()], "_second", hot=hot
     )
     return ranked.select(
         "request_id", "client", "route", "window_start", "rank",
