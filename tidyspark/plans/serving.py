@@ -247,3 +247,52 @@ WRITE_DATASET_SQL = CLEAN_INDICATOR_DATA_SQL
 LOAD_DATASET_SQL = CLEAN_FOOTNOTES_SQL
 EXPORT_DATASET_CSV_SQL = CLEAN_INDICATOR_DATA_SQL
 
+
+_INDICATOR_NULLED = f"""
+SELECT nullif(country_name, 'N/A') AS country_name, nullif(country_code, 'N/A') AS country_code,
+       nullif(indicator_name, 'N/A') AS indicator_name, nullif(indicator_code, 'N/A') AS indicator_code,
+       year, value
+FROM ({CLEAN_INDICATOR_DATA_SQL})
+"""
+
+_INDICATOR_ORDER = (
+    "year NULLS LAST, country_code NULLS LAST, indicator_code NULLS LAST, "
+    "country_name NULLS LAST, indicator_name NULLS LAST, value NULLS LAST"
+)
+
+
+def _page_sql(rows: str, order: str, fields: list[str], dataset: str, limit: int) -> str:
+    record = ", ".join(f"{f} := {f}" for f in fields)
+    return f"""
+WITH f AS ({rows}),
+     o AS (SELECT *, row_number() OVER (ORDER BY {order}) AS pos FROM f)
+SELECT '{dataset}' AS dataset, CAST(0 AS INTEGER) AS cursor,
+       CASE WHEN (SELECT count(*) FROM f) > {limit} THEN CAST({limit} AS INTEGER) END AS next_cursor,
+       coalesce((SELECT list(struct_pack({record}) ORDER BY pos) FROM o WHERE pos <= {limit}), []) AS records
+"""
+
+
+_INDICATOR_FIELDS = ["country_name", "country_code", "indicator_name", "indicator_code", "year", "value"]
+
+QUERY_PAGE_SQL = _page_sql(
+    f"SELECT * FROM ({_INDICATOR_NULLED}) WHERE year >= 2014", _INDICATOR_ORDER, _INDICATOR_FIELDS,
+    "FINDEXData", 5,
+)
+
+QUERY_PAGE_STORED_SQL = QUERY_PAGE_SQL
+
+QUERY_PAGE_FOOTNOTES_SQL = _page_sql(
+    f"""SELECT nullif(countrycode, 'N/A') AS countrycode, nullif(seriescode, 'N/A') AS seriescode,
+               year, nullif(description, 'N/A') AS description
+        FROM ({CLEAN_FOOTNOTES_SQL})""",
+    "year NULLS LAST, countrycode NULLS LAST, seriescode NULLS LAST, description NULLS LAST",
+    ["countrycode", "seriescode", "year", "description"],
+    "FINDEXFootNote", 100,
+)
+
+PAGE_THROUGH_DATASET_SQL = f"""
+SELECT CAST((pos - 1) // 100 AS INTEGER) AS page, pos - 1 AS position, country_name, country_code,
+       indicator_name, indicator_code, year, value
+FROM (SELECT *, row_number() OVER (ORDER BY {_INDICATOR_ORDER}) AS pos
+      FROM ({_INDICATOR_NULLED}) WHERE year >= 2014)
+"""
