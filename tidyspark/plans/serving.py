@@ -13,8 +13,11 @@ from tidyspark.functions.nulls import sentinels_to_null
 from tidyspark.functions.records import to_json_records as render_records
 from tidyspark.operators import browse, summary
 from tidyspark.plans.cleaning import (
+    CLEAN_COUNTRIES_SQL,
+    CLEAN_COUNTRY_SERIES_SQL,
     CLEAN_FOOTNOTES_SQL,
     CLEAN_INDICATOR_DATA_SQL,
+    CLEAN_SERIES_SQL,
     RAW_TABLES,
     clean_all,
     cleaned,
@@ -296,3 +299,33 @@ SELECT CAST((pos - 1) // 100 AS INTEGER) AS page, pos - 1 AS position, country_n
 FROM (SELECT *, row_number() OVER (ORDER BY {_INDICATOR_ORDER}) AS pos
       FROM ({_INDICATOR_NULLED}) WHERE year >= 2014)
 """
+
+
+def _summary_row_sql(dataset: str, rows_sql: str, columns: list[str], years: bool) -> str:
+    names = ", ".join(f"'{c}'" for c in columns)
+    year_range = (
+        f"(SELECT coalesce(list_sort(list_distinct(list(year))), []::INTEGER[]) FROM ({rows_sql}))"
+        if years else "[]::INTEGER[]"
+    )
+    return (
+        f"SELECT '{dataset}' AS dataset, (SELECT count(*) FROM ({rows_sql})) AS rows, "
+        f"[{names}]::VARCHAR[] AS columns, {year_range} AS year_range, []::VARCHAR[] AS sample_countries"
+    )
+
+
+SUMMARIZE_ALL_DATASETS_SQL = "\nUNION ALL\n".join(
+    [
+        f"SELECT 'FINDEXData' AS dataset, * FROM ({DATASET_SUMMARY_SQL})",
+        _summary_row_sql("FINDEXCountry-Series", CLEAN_COUNTRY_SERIES_SQL,
+                         ["countrycode", "seriescode", "description"], False),
+        _summary_row_sql("FINDEXSeries", CLEAN_SERIES_SQL,
+                         ["series_code", "topic", "indicator_name", "short_definition", "long_definition",
+                          "unit_of_measure", "periodicity", "aggregation_method", "base_period"], False),
+        _summary_row_sql("FINDEXFootNote", CLEAN_FOOTNOTES_SQL,
+                         ["countrycode", "seriescode", "year", "description"], True),
+        _summary_row_sql("FINDEXCountry", CLEAN_COUNTRIES_SQL,
+                         ["country_code", "short_name", "table_name", "long_name", "alpha_2_code",
+                          "currency_unit", "special_notes", "region", "income_group", "census_year",
+                          "national_accounts_base_year"], False),
+    ]
+)
