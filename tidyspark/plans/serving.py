@@ -329,3 +329,15 @@ SUMMARIZE_ALL_DATASETS_SQL = "\nUNION ALL\n".join(
                           "national_accounts_base_year"], False),
     ]
 )
+
+
+_SERIES_FIELDS = [
+    "series_code", "topic", "indicator_name", "short_definition", "long_definition",
+    "unit_of_measure", "periodicity", "aggregation_method", "base_period",
+]
+
+TO_JSON_RECORDS_SQL = (
+    "SELECT CAST(to_json(struct_pack("
+    + ", ".join(f"{c} := nullif({c}, 'N/A')" for c in _SERIES_FIELDS)
+    + f")) AS VARCHAR) AS record FROM ({CLEAN_SERIES_SQL})"
+)
