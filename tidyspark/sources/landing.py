@@ -165,12 +165,10 @@ def parse_headers(lines: DataFrame, probe: int = HEADER_PROBE_LINES) -> DataFram
     """
     head = lines.where(F.col("line_no") <= F.lit(probe + 1))
     records = parse_records(head)
-    per_file = records.groupBy("file_id").agg(
-        F.max("record").alias("_records"),
-        F.max(F.when(F.col("record") == 1, F.col("text"))).alias("_text"),
-    )
+    counts = records.groupBy("file_id").agg(F.max("record").alias("_records"))
+    first = records.where(F.col("record") == 1).select("file_id", F.col("text").alias("_text"))
     last_line = head.groupBy("file_id").agg(F.max("line_no").alias("_last"))
-    probed = per_file.join(last_line, "file_id")
+    probed = first.join(counts, "file_id").join(last_line, "file_id")
     complete = (F.col("_records") >= 2) | (F.col("_last") <= F.lit(probe))
     quick = probed.where(complete).select(
         "file_id", split_fields(F.col("_text"), empty_as_null=False).alias("header")
