@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidyspark.llm.id_filter import may_be_in
 from tidyspark.llm.links import connected_components
 from tidyspark.llm.stored import stored
 from tidyspark.llm.text import flat_bytes, hash_runs, hash_spans, hash_words, lower_ascii, slices, word_spans
@@ -207,8 +208,9 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 5, similarity: float
     filled = signed.where("doc_id is not null and n_shingles > 0")
     classes = filled.groupBy("set_id").agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature"))
     classes = stored(classes, "near-classes")
-    family = families(classes, distance)
-    members = docs.select(F.col("doc_id").alias("id"), "text").join(family, "id").dropDuplicates(["id"])
+    family = stored(families(classes, distance), "near-families")
+    texts = docs.select(F.col("doc_id").alias("id"), "text").where(may_be_in(F.col("doc_id"), family.select("id")))
+    members = texts.join(family, "id").dropDuplicates(["id"])
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,4 +231,7 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 5, similarity: float
 def drop_near_copies(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """``docs`` with one document of each group of near copies: the one with the smallest doc_id."""
     gone = find_near_copies(docs, shingle_words, similarity).where("not kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*(f"`{c}`" for c in docs.columns))
+    gone = stored(gone, "near-dropped")
+    marked = docs.select(F.struct(*(f"`{c}`" for c in docs.columns)).alias("row"), "doc_id").withColumn("maybe", may_be_in(F.col("doc_id"), gone))
+    checked = marked.where("maybe").join(gone, "doc_id", "left_anti")
+    return marked.where("not maybe").select("row.*").unionByName(checked.select("row.*"))
