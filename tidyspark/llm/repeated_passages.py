@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidyspark.llm.id_filter import may_be_in
 from tidyspark.llm.stored import stored
 from tidyspark.llm.text import flat_bytes, hash_runs, hash_words, slices, word_spans
 
@@ -135,7 +136,9 @@ def find_repeats(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     occurring = figures.where("first").select("doc_id", F.explode("anchors").alias("anchor"))
     shared = occurring.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("anchor")
     marks = occurring.join(stored(shared, "passage-anchors"), "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
-    marked = stored(docs.select("doc_id", "text").join(marks, "doc_id"), "passage-texts")
+    marks = stored(marks, "passage-marks")
+    marked = docs.select("doc_id", "text").where(may_be_in(F.col("doc_id"), marks.select("doc_id"))).join(marks, "doc_id")
+    marked = stored(marked, "passage-texts")
     index = windows(marked).groupBy("window").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("window", "a")
     found = windows(marked).join(stored(index, "passage-index"), "window").where("doc_id > a")
     starts = found.groupBy("doc_id").agg(F.collect_list("at").alias("starts"))
