@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidyspark.llm.id_filter import may_be_in
 from tidyspark.llm.stored import stored
 from tidyspark.llm.text import flat_bytes, slices
 
@@ -113,7 +114,8 @@ def score_documents(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     Without any trusted document everything is kept.
     """
     ids = trusted_ids.select("doc_id").distinct()
-    counts = count_grams(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"))
+    texts = docs.select("doc_id", "text").where(may_be_in(F.col("doc_id"), ids))
+    counts = count_grams(texts.join(ids, "doc_id", "left_semi"))
     table = kneser_ney(counts)
     average = float((counts * table).sum() / max(counts.sum(), 1))
     shared = docs.sparkSession.sparkContext.broadcast(table)
