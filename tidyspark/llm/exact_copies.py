@@ -31,19 +31,19 @@ def text_digest(text: Column) -> Column:
     return F.sha2(F.regexp_replace(F.coalesce(text.cast("string"), F.lit("")), f"{WHITE_SPACE}+", "").cast("binary"), 256)
 
 
-def slots_of(digests: pd.Series) -> np.ndarray:
+def slots_of(digests: pd.Series, slots: int) -> np.ndarray:
     """The slots of each digest, one row per digest, from its leading hex digits."""
     heads = np.frombuffer("".join(digests.str.slice(0, 8 * LOOKUPS)).encode(), np.uint8).reshape(-1, 8)
     digits = (heads - np.where(heads >= ord("a"), ord("a") - 10, ord("0"))).astype(np.int64)
-    return (digits @ (16 ** np.arange(8))).reshape(-1, LOOKUPS) % SLOTS
+    return (digits @ (16 ** np.arange(8))).reshape(-1, LOOKUPS) % slots
 
 
-def repeated_slots(digests: DataFrame) -> np.ndarray:
+def repeated_slots(digests: DataFrame, size: int) -> np.ndarray:
     """One bit per slot: set if rows hit it more than once. Tasks send each block of slots the ones they hit."""
 
     def hit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            slots, times = np.unique(slots_of(batch["digest"]), return_counts=True)
+            slots, times = np.unique(slots_of(batch["digest"], size), return_counts=True)
             cuts = np.flatnonzero(np.r_[True, np.diff(slots // BLOCK) != 0])
             once, more = np.split(slots % BLOCK, cuts[1:]), np.split(times > 1, cuts[1:])
             yield pd.DataFrame(
@@ -64,7 +64,7 @@ def repeated_slots(digests: DataFrame) -> np.ndarray:
 
     parts = digests.mapInPandas(hit, "block long, slots binary, repeated binary")
     merged = parts.groupBy("block").applyInPandas(merge, "block long, bits binary")
-    filter_ = np.zeros(SLOTS, bool)
+    filter_ = np.zeros(size, bool)
     for block, bits in merged.toLocalIterator():
         filter_[block * BLOCK + np.frombuffer(bits, np.uint32)] = True
     return np.packbits(filter_)
@@ -72,11 +72,12 @@ def repeated_slots(digests: DataFrame) -> np.ndarray:
 
 def maybe_repeated(digest: Column, digests: DataFrame) -> Column:
     """Whether a row's digest may occur more than once in ``digests`` (a column ``digest``)."""
-    shared = digests.sparkSession.sparkContext.broadcast(repeated_slots(digests))
+    size = SLOTS
+    shared = digests.sparkSession.sparkContext.broadcast(repeated_slots(digests, size))
 
     @F.pandas_udf("boolean")
     def look_up(found: pd.Series) -> pd.Series:
-        slots = slots_of(found)
+        slots = slots_of(found, size)
         return pd.Series(((shared.value[slots // 8] >> (7 - slots % 8)) & 1).all(axis=1).astype(bool))
 
     return look_up(digest)
