@@ -20,8 +20,9 @@ from tidyspark.llm.text import WHITE_SPACE
 
 WEIGHTS = (5, 2, 1)
 MOST_PASSES = 3
-BLOCKS = 10_000
-SHARD_ROWS = 20_000
+BLOCK_WORDS = 32
+#: About so many documents of a source are one shard.
+SHARD_ROWS = 2_000
 
 
 def word_count(text: Column) -> Column:
@@ -52,28 +53,15 @@ def source_targets(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> Data
     )
 
 
-def block_quotas(shards: DataFrame, blocks: int = BLOCKS) -> DataFrame:
-    """Per shard, the words of the blocks it gets, by highest quotients.
+def block_quota(share: Column) -> Column:
+    """The number of blocks for a shard that should get ``share`` words.
 
-    ``shards`` has source, shard and share, the words it should get. The
-    quotients of a shard are its share over 1, 3, 5 ...; the largest of all
-    shards win a block each. No shard can win more than about twice its fair
-    number, so only so many quotients are listed.
+    Highest quotients: a shard's claims to its first, second, third ... block
+    are its share over 1, 3, 5 ..., and every claim of half a block or more
+    wins. That is the apportionment with the least bias between large and
+    small, and each shard can work it out alone.
     """
-    total = F.sum("share").over(W.rowsBetween(W.unboundedPreceding, W.unboundedFollowing))
-    fair = shards.withColumn("block", F.ceil(F.greatest(total / blocks, F.lit(1.0)))).withColumn("n", F.round(total / F.col("block")))
-    seats = fair.withColumn("seat", F.explode(F.sequence(F.lit(0), (2 * F.col("share") / F.col("block")).cast("int") + 1)))
-    place = F.row_number().over(W.orderBy(F.desc(F.col("share") / (2 * F.col("seat") + 1)), "source", "shard", "seat"))
-    return (
-        seats.withColumn("won", (place <= F.col("n")) & (F.col("share") > 0))
-        .groupBy("source", "shard")
-        .agg(F.sum(F.when(F.col("won"), F.col("block")).otherwise(0)).cast("long").alias("quota"))
-    )
-
-
-def same(column: str):
-    """Join condition on a column where null equals null."""
-    return F.col(f"l.{column}").eqNullSafe(F.col(f"r.{column}"))
+    return F.floor(share / BLOCK_WORDS + 0.5)
 
 
 def mix_sources(sized: DataFrame, seed: int = 1) -> DataFrame:
@@ -87,29 +75,22 @@ def mix_sources(sized: DataFrame, seed: int = 1) -> DataFrame:
     sized = sized.drop("source_size", "target", "taken")
     targets = stored(source_targets(sized), "mix-targets")
     order = F.xxhash64(F.col("doc_id"), F.lit(seed))
-    shard = F.pmod(order, F.ceil(F.col("source_rows") / SHARD_ROWS))
     dealt = (
-        sized.alias("l").join(targets.alias("r"), same("source"))
-        .select("l.*", "source_size", "target", order.alias("_order"), shard.alias("_shard"))
-    )
-    shards = dealt.groupBy("source", F.col("_shard").alias("shard")).agg(
-        F.sum("size").alias("shard_size"), (F.sum("size") * F.first("target") / F.greatest(F.first("source_size"), F.lit(1))).alias("share")
-    )
-    shards = stored(shards, "mix-shards")
-    quotas = stored(
-        block_quotas(shards).alias("l").join(shards.alias("r"), same("source") & same("shard"))
-        .select("r.source", "r.shard", "shard_size", F.least("quota", MOST_PASSES * F.col("shard_size")).alias("words")),
-        "mix-quotas",
+        sized.alias("l").join(targets.alias("r"), F.col("l.source").eqNullSafe(F.col("r.source")))
+        .select("l.*", "source_size", "target", order.alias("_order"), F.pmod(order, F.ceil(F.col("source_rows") / SHARD_ROWS)).alias("_shard"))
     )
-    passes = F.floor(F.col("words") / F.greatest("shard_size", F.lit(1)))
-    rest = F.col("words") - passes * F.col("shard_size")
-    end = F.sum("size").over(W.partitionBy("source", "_shard").orderBy("_order", "doc_id", "size").rowsBetween(W.unboundedPreceding, 0))
-    taken = passes * F.col("size") + F.greatest(F.lit(0), F.least("size", rest - end + F.col("size")))
+    shard = W.partitionBy("source", "_shard")
+    end = F.sum("size").over(shard.orderBy("_order", "doc_id", "size").rowsBetween(W.unboundedPreceding, 0))
+    share = F.col("_all") * F.col("target") / F.greatest("source_size", F.lit(1))
+    words = F.least(block_quota(share) * BLOCK_WORDS, MOST_PASSES * F.col("_all"))
+    passes = F.floor(F.col("_words") / F.greatest("_all", F.lit(1)))
+    rest = F.col("_words") - passes * F.col("_all")
+    taken = passes * F.col("size") + F.greatest(F.lit(0), F.least("size", rest - F.col("_end") + F.col("size")))
     return (
-        dealt.alias("l").join(quotas.alias("r"), same("source") & (F.col("_shard") == F.col("r.shard")))
-        .select("l.*", "words", "shard_size")
+        dealt.withColumns({"_all": F.sum("size").over(shard), "_end": end})
+        .withColumn("_words", words)
         .withColumn("taken", taken.cast("long"))
-        .drop("words", "shard_size", "_order", "_shard")
+        .drop("_all", "_end", "_words", "_order", "_shard")
     )
 
 
