@@ -155,7 +155,7 @@ def examples(docs: DataFrame) -> dict[str, dict[str, int]]:
                 spans = known_spans(text)
                 found.update((kind, value_of(kind, text[a:b])[:SYMBOLS]) for kind, a, b in spans)
                 token = ORDINARY.search(text, len(text) // 2)
-                if token and not any(a < token.end() and token.start() < b for _, a, b in spans):
+                if token and not CANDIDATE.search(token[0]) and not any(a < token.end() and token.start() < b for _, a, b in spans):
                     found["ordinary", token[0][:SYMBOLS]] += 1
             yield pd.DataFrame([(*k, n) for k, n in found.items()], columns=["kind", "value", "n"])
 
