@@ -156,7 +156,7 @@ def test_learned_format_finds_unlabelled_credentials(make):
     r = random.Random(7)
     code = lambda: "".join(r.choice("0123456789abcdefGHXYZklm") for _ in range(28))  # made up for the test
     texts = [f"words and more words here token = {code()} and words" for _ in range(80)]
-    texts += [" ".join("".join(r.choices("aeinorstu", k=7)) for _ in range(9)) for _ in range(80)]
+    texts += [" ".join("-".join("".join(r.choices("aeinorstu", k=r.randint(2, 9))) for _ in range(5)) for _ in range(9)) for _ in range(80)]
     bare = [f"see {code()} there", "an ordinary-hyphenated-expression-of-the-year-2000 stands here"]
     found = {x["doc_id"]: x["spans"] for x in secrets.find_secrets(make(texts + bare)).collect()}
     assert [s["kind"] for s in found[161]] == ["format"] and not found[162]

@@ -133,10 +133,10 @@ class Automaton:
         return cls([{s: (math.log((n + 0.1) / (arrivals[k] + 1)), number[to]) for s, (to, n) in steps[k].items()} for k in kept])
 
     def log_likelihood(self, text: str) -> float:
-        """Per character; a step that no example took counts as one in a thousand and stays in its state."""
+        """Per character; a step that no example took counts as one in a thousand and begins anew."""
         total, at = 0.0, 0
         for s in map(symbol, text[:SYMBOLS]):
-            step, at = self.states[at].get(s, (math.log(1e-3), at))
+            step, at = self.states[at].get(s, (math.log(1e-3), 0))
             total += step
         return total / max(1, min(len(text), SYMBOLS))
 
