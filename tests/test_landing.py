@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import csv
 import io
+import random
 from datetime import datetime
 
 import pytest
@@ -221,3 +222,43 @@ def test_delivery_changes(spark):
     got = {(r.previous_delivery, r.delivery): (r.previous_rows, r.rows, r.added, r.removed, r.unchanged)
            for r in delivery_changes(files, headers, data).collect()}
     assert got == {("d1", "d2"): (3, 4, 2, 1, 2), ("d2", "d3"): (4, 2, 0, 2, 2)}
+
+
+def _zone(spark, texts):
+    files = [(i, "d1", name, len(text), datetime(2026, 1, 1)) for i, (name, text) in enumerate(texts.items())]
+    lines = [(i, n, x) for i, text in enumerate(texts.values()) if text for n, x in enumerate(text.split("\n"), 1)]
+    return (
+        spark.createDataFrame(files, "file_id long, delivery string, file_name string, size_bytes long, modified_at timestamp"),
+        spark.createDataFrame(lines, "file_id long, line_no int, line string"),
+    )
+
+
+@pytest.mark.parametrize("block", [1, 2, 3, 1 << 16])
+def test_stray_quotes_are_text_as_in_the_csv_module(spark, block):
+    r = random.Random(8)
+    texts = ['a,b\n5" pipe,1\n"x, ""y""\nz",2\n,"q" tail\nlast,"']
+    texts += ["h\n" + "".join(r.choice('ab"",,\n"') for _ in range(r.randint(1, 60))) + "z" for _ in range(150)]
+    rows = [(i, n, x) for i, text in enumerate(texts) for n, x in enumerate(text.split("\n"), 1)]
+    records = landing.parse_records(spark.createDataFrame(rows, "file_id long, line_no int, line string"), block)
+    fields = records.select("file_id", "record", landing.split_fields(F.col("text"), empty_as_null=False).alias("f")).collect()
+    for i, text in enumerate(texts):
+        found = [x["f"] for x in sorted((x for x in fields if x["file_id"] == i), key=lambda x: x["record"])]
+        want = [x or [""] for x in csv.reader(io.StringIO(text, newline=""))]
+        assert found == want, text
+
+
+def test_zone_without_records_is_reported(spark, scratch):
+    from tidyspark.plans.landing import clean_landing_zone
+
+    files, lines = _zone(spark, {"other.csv": "a,b", "FINDEXSeries.csv": ""})
+    report = {r["file_name"]: r["status"] for r in clean_landing_zone(spark, files, lines, scratch).collect()}
+    assert report == {"other.csv": "saved", "FINDEXSeries.csv": "skipped"}
+
+
+def test_large_integers_are_stored_exactly_and_blank_headers_collide(spark, scratch):
+    from tidyspark.plans.landing import clean_landing_zone
+
+    files, lines = _zone(spark, {"big.csv": "a,b\n9007199254740993,99999999999999999999", "blank.csv": "a,,\n1,2,3"})
+    report = {r["file_name"]: r["status"] for r in clean_landing_zone(spark, files, lines, scratch).collect()}
+    assert report == {"big.csv": "saved", "blank.csv": "failed"}
+    assert spark.read.parquet(f"{scratch}/d1/cleaned-big").collect() == [(9007199254740993, "99999999999999999999")]

@@ -5,20 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest small side sent whole to every task in a join.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint if it has at most ``max_rows`` rows.
-
-    The check is a bounded count (it stops after ``max_rows + 1`` rows);
-    beyond the bound the join is left to a shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def footnote_years_by_series(footnotes: DataFrame) -> DataFrame:
     """Per series code: footnote count, distinct years ascending, undated footnotes."""
@@ -45,7 +31,7 @@ def indicator_mean_by_region(data: DataFrame, countries: DataFrame) -> DataFrame
     regions counts once in each.  Values are first summed per economy, so
     the final grouping sees one row per economy and group.
     """
-    regions = broadcast_if_small(countries.select("country_code", "region").distinct())
+    regions = countries.select("country_code", "region").distinct()
     matched = data.join(regions, "country_code")
     per_economy = matched.groupBy("region", "indicator_code", "year", "country_code").agg(
         F.sum("value").alias("_sum"), F.count("value").alias("_n")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyspark.functions.names import is_unnamed_col, normalize_name_col
-from tidyspark.sources.landing import discover_files
+from tidyspark.sources.landing import discover_files, fit_width
 
 # Stand-in for a missing value inside a record key, so records with nulls
 # compare equal to themselves.
@@ -18,7 +18,8 @@ def record_keys(headers: DataFrame, data: DataFrame) -> DataFrame:
 
     The key is the record's ``(normalized header, value)`` pairs sorted by
     name, leaving out placeholder columns, so the same row delivered with
-    its columns in another order has the same key.
+    its columns in another order has the same key.  Short records are padded
+    first, so missing and empty values at the end are the same.
     """
     names = headers.select("file_id", "header")
     keyed = data.join(names, "file_id").select(
@@ -26,7 +27,7 @@ def record_keys(headers: DataFrame, data: DataFrame) -> DataFrame:
         F.arrays_zip(
             F.transform("header", lambda h: normalize_name_col(h)).alias("name"),
             F.transform("header", lambda h: is_unnamed_col(h)).alias("unnamed"),
-            F.transform("fields", lambda v: F.coalesce(v, F.lit(_NULL))).alias("value"),
+            F.transform(fit_width(F.col("fields"), F.size("header")), lambda v: F.coalesce(v, F.lit(_NULL))).alias("value"),
         ).alias("_z"),
     )
     pairs = F.filter("_z", lambda z: ~z["unnamed"] & z["name"].isNotNull())

@@ -8,7 +8,6 @@ delivered dialect is available for export.
 
 from __future__ import annotations
 
-import os
 import re
 
 from pyspark.errors import AnalysisException
@@ -125,7 +124,10 @@ def list_datasets(spark: SparkSession, root: str) -> DataFrame:
         )
     except AnalysisException as e:
         raise FileNotFoundError(f"cannot list datasets under {root}") from e
-    stem = _path_stem(root if _SCHEME.match(root) else os.path.abspath(root))
+    # Listed paths are qualified by their file system, so the root must be too.
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    stem = _path_stem(file_system.makeQualified(path).toString())
     pattern = r"^\Q" + stem + r"\E/" + PREFIX + r"([^/]+)/"
     path_stem = F.regexp_replace(F.regexp_replace("path", _SCHEME.pattern, ""), "^/+", "")
     with_name = files.select(F.regexp_extract(path_stem, pattern, 1).alias("dataset"), "length")

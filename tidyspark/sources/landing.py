@@ -6,18 +6,19 @@ folder, and ``lines`` (``file_id, line_no, line``), one row per physical line
 of text.  This module selects the dataset files, resolves repeated
 deliveries, and parses the CSV text into records and header fields.
 
-Parsing follows RFC 4180: commas separate fields, quotes enclose fields, a
-doubled quote inside quotes is one quote, and a line break inside quotes
-belongs to the value, so one record may span several lines.  Whether a line
-starts inside an open quote depends on the parity of all quote characters
-before it in the file.  That is a running sum per file, and one file may
-hold a large share of all lines, so it is computed in blocks of lines:
-
-1. one window pass numbers quote parity and record starts inside each block,
-   for both possible parities at the block's start;
-2. a small table of one row per block carries parity and start counts
-   across blocks;
-3. one join brings the block offsets back to the lines.
+Parsing follows RFC 4180: commas separate fields, a quote that opens a field
+encloses it, a doubled quote inside quotes is one quote, and a line break
+inside quotes belongs to the value, so one record may span several lines. A
+quote anywhere else is plain text, like the inch mark in ``5" pipe``.
+
+A line leaves a field open or not, depending on whether it began inside one.
+Every line is therefore read both ways, and the answers are chained down the
+file.  One file may hold a large share of all lines, so this is done in blocks:
+
+1. one window pass chains the lines of each block, for both ways it may begin,
+   and counts record starts;
+2. a small table of one row per block chains the blocks the same way;
+3. one join brings the way each block began back to the lines.
 
 Single-line records (all but a few) are finished there; only lines of
 multi-line records are grouped to be joined.  Fields are then split by a
@@ -32,9 +33,9 @@ from pyspark.sql import functions as F
 CSV_SUFFIX = ".csv"
 BLOCK_LINES = 1 << 16
 
-# One field: a quoted field (doubled quotes allowed inside) or a run of
+# One field: a quoted field (doubled quotes inside, any text behind it, open at a file's end) or a run of
 # non-commas, starting at the beginning of the record or right after a comma.
-FIELD_PATTERN = r'(?:^|(?<=,))("(?:[^"]++|"")*+"|[^,]*)'
+FIELD_PATTERN = r'(?:^|(?<=,))("(?:[^"]++|"")*+(?:"[^,]*|$)|[^,]*)'
 
 
 def discover_files(files: DataFrame, suffix: str = CSV_SUFFIX) -> DataFrame:
@@ -69,8 +70,31 @@ def fetch_latest_deliveries(files: DataFrame) -> DataFrame:
     )
 
 
-def _quote_count(line: Column) -> Column:
-    return F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+# Text inside quotes; the rest of a line from a field's start if it leaves a quoted field open.
+_QUOTED = r'(?:[^"]++|"")*+'
+_LEFT_OPEN = rf'(?:(?:"{_QUOTED}"[^,]*+|[^",][^,]*+)?+,)*+"{_QUOTED}$'
+OPENS = f"^{_LEFT_OPEN}"
+STAYS_OPEN = rf'^{_QUOTED}(?:$|"[^,]*+,{_LEFT_OPEN})'
+
+
+def _open_before(df: DataFrame, keys: list[str], order: str, after_closed: str, after_open: str) -> DataFrame:
+    """Whether a quoted field is open before each row: ``_open0`` and ``_open1``.
+
+    ``after_closed`` and ``after_open`` tell whether one is open after the row,
+    given that none or one was open before it; the two results are for groups
+    that begin with none or one open.  A row for which both agree settles the
+    matter; behind it only rows that always switch count.
+    """
+    window = Window.partitionBy(*keys).orderBy(order)
+    before = window.rowsBetween(Window.unboundedPreceding, -1)
+    switch = (~F.col(after_open) & F.col(after_closed)).cast("int")
+    df = df.withColumn("_switches", F.sum(switch).over(window.rowsBetween(Window.unboundedPreceding, 0)))
+    settled = F.when(F.col(after_closed) == F.col(after_open), F.col(after_closed).cast("int") + F.col("_switches"))
+    df = df.withColumn("_settled", settled)
+    last = F.last("_settled", ignorenulls=True).over(before)
+    switches = F.col("_switches") - switch
+    opened = lambda begin: (F.coalesce(last, F.lit(begin)) + switches) % 2 == 1
+    return df.withColumns({"_open0": opened(0), "_open1": opened(1)}).drop("_switches", "_settled")
 
 
 def parse_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
@@ -80,51 +104,39 @@ def parse_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame
     ``text`` is the record's lines joined with ``\\n``, without the final
     carriage return of a CRLF line end.
     """
-    odd = (_quote_count(F.col("line")) % 2).cast("int")
     l = lines.select(
         "file_id", "line_no", "line",
-        odd.alias("_odd"),
+        F.regexp_like("line", F.lit(OPENS)).alias("_after0"),
+        F.regexp_like("line", F.lit(STAYS_OPEN)).alias("_after1"),
         F.floor((F.col("line_no") - 1) / F.lit(block_lines)).cast("long").alias("_block"),
     )
-    # Pass 1, per block: parity before each line, assuming even parity at the
-    # block's start, and running counts of record starts under either parity.
-    in_block = Window.partitionBy("file_id", "_block").orderBy("line_no")
-    before = in_block.rowsBetween(Window.unboundedPreceding, -1)
-    upto = in_block.rowsBetween(Window.unboundedPreceding, 0)
-    local_parity = F.coalesce(F.sum("_odd").over(before), F.lit(0)) % 2
-    l = l.withColumn("_lp", local_parity.cast("int"))
-    l = l.withColumns(
-        {
-            "_s0": F.sum((F.col("_lp") == 0).cast("int")).over(upto),
-            "_s1": F.sum((F.col("_lp") == 1).cast("int")).over(upto),
-        }
-    )
-    # Pass 2, one row per block: parity and start counts carried from earlier blocks.
+    l = _open_before(l, ["file_id", "_block"], "line_no", "_after0", "_after1")
+    upto = Window.partitionBy("file_id", "_block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    starts = {f"_s{i}": F.sum((~F.col(f"_open{i}")).cast("int")).over(upto) for i in (0, 1)}
+    l = l.withColumns(starts)
+    # One row per block: how its last line ends, for both ways it may begin.
+    after = lambda i: F.when(F.col(f"_open{i}"), F.col("_after1")).otherwise(F.col("_after0"))
     blocks = l.groupBy("file_id", "_block").agg(
-        (F.sum("_odd") % 2).cast("int").alias("_bodd"),
-        F.sum((F.col("_lp") == 0).cast("int")).alias("_b0"),
-        F.sum((F.col("_lp") == 1).cast("int")).alias("_b1"),
+        F.max_by(after(0), "line_no").alias("_end0"), F.max_by(after(1), "line_no").alias("_end1"),
+        F.max("_s0").alias("_b0"), F.max("_s1").alias("_b1"),
     )
+    blocks = _open_before(blocks, ["file_id"], "_block", "_end0", "_end1")
     earlier = Window.partitionBy("file_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_entry", (F.coalesce(F.sum("_bodd").over(earlier), F.lit(0)) % 2).cast("int"))
-    blocks = blocks.withColumn(
-        "_starts", F.when(F.col("_entry") == 0, F.col("_b0")).otherwise(F.col("_b1"))
-    )
-    blocks = blocks.select(
-        "file_id", "_block", "_entry",
+    begun = F.when(F.col("_open0"), F.col("_b1")).otherwise(F.col("_b0"))
+    blocks = blocks.withColumn("_starts", begun).select(
+        "file_id", "_block", F.col("_open0").alias("_entry"),
         F.coalesce(F.sum("_starts").over(earlier), F.lit(0)).alias("_starts_before"),
     )
-    # Pass 3: offsets back to lines.
     l = l.join(blocks, ["file_id", "_block"])
-    parity = (F.col("_lp") + F.col("_entry")) % 2
-    record = F.col("_starts_before") + F.when(F.col("_entry") == 0, F.col("_s0")).otherwise(F.col("_s1"))
+    pick = lambda name: F.when(F.col("_entry"), F.col(f"{name}1")).otherwise(F.col(f"{name}0"))
     l = l.select(
-        "file_id", "line_no", "line",
-        (parity == 0).alias("_start"), "_odd", record.cast("long").alias("record"),
+        "file_id", "line", "line_no",
+        (~pick("_open") & ~F.col("_after0")).alias("_single"),
+        (F.col("_starts_before") + pick("_s")).cast("long").alias("record"),
     )
-    single = l.where(F.col("_start") & (F.col("_odd") == 0)).select("file_id", "record", F.col("line").alias("text"))
+    single = l.where("_single").select("file_id", "record", F.col("line").alias("text"))
     multi = (
-        l.where(~(F.col("_start") & (F.col("_odd") == 0)))
+        l.where("not _single")
         .groupBy("file_id", "record")
         .agg(F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("_parts"))
         .select(
@@ -144,8 +156,9 @@ def split_fields(text: Column, empty_as_null: bool = True) -> Column:
     raw = F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1)
 
     def unquote(f: Column) -> Column:
-        inner = F.regexp_replace(F.regexp_extract(f, r'(?s)^"(.*)"$', 1), '""', '"')
-        value = F.when(F.startswith(f, F.lit('"')) & (F.length(f) >= 2) & F.endswith(f, F.lit('"')), inner).otherwise(f)
+        quoted = rf'(?s)^"({_QUOTED})(?:"(.*))?$'
+        inner = F.concat(F.regexp_replace(F.regexp_extract(f, quoted, 1), '""', '"'), F.regexp_extract(f, quoted, 2))
+        value = F.when(F.regexp_like(f, F.lit(quoted)), inner).otherwise(f)
         return F.nullif(value, F.lit("")) if empty_as_null else value
 
     return F.transform(raw, unquote)
@@ -228,25 +241,28 @@ INT_PATTERN = r"^[+-]?[0-9]+$"
 
 
 def column_types(records: DataFrame) -> DataFrame:
-    """Type each column of each file would get: integer, then double, else string.
+    """Type each column of each file would get: integer, then long, then double, else string.
 
     ``records`` holds ``(file_id, fields)``.  A column is ``int`` when every
-    non-empty value is an integer in the INT range, else ``double`` when
-    every one reads as a number, else ``string``; an empty column is
-    ``string``.  One aggregation over all cells, partial per task:
+    non-empty value is an integer in the INT range, ``bigint`` when all are
+    in the BIGINT range, else ``double`` when every one reads as a number,
+    else ``string``.  A column with an integer beyond BIGINT stays text, since
+    a double would change it, and so does an empty one.  One aggregation over all cells, partial per task:
     ``(file_id, position, data_type)`` for positions holding a value.
     """
     cells = records.select("file_id", F.posexplode("fields").alias("_pos", "v")).where(
         F.col("v").isNotNull()
     )
-    is_int = F.col("v").rlike(INT_PATTERN) & F.col("v").try_cast("int").isNotNull()
-    is_double = F.col("v").try_cast("double").isNotNull()
+    whole = F.col("v").rlike(INT_PATTERN)
+    is_int = whole & F.col("v").try_cast("int").isNotNull()
+    is_long = whole & F.col("v").try_cast("bigint").isNotNull()
+    is_double = F.col("v").try_cast("double").isNotNull() & (~whole | is_long)
     stats = cells.groupBy("file_id", (F.col("_pos") + 1).cast("int").alias("position")).agg(
-        F.bool_and(is_int).alias("_int"), F.bool_and(is_double).alias("_double")
+        F.bool_and(is_int).alias("_int"), F.bool_and(is_long).alias("_long"), F.bool_and(is_double).alias("_double")
     )
     return stats.select(
         "file_id", "position",
-        F.when(F.col("_int"), "int").when(F.col("_double"), "double").otherwise("string").alias("data_type"),
+        F.when(F.col("_int"), "int").when(F.col("_long"), "bigint").when(F.col("_double"), "double").otherwise("string").alias("data_type"),
     )
 
 
