@@ -262,3 +262,19 @@ def test_large_integers_are_stored_exactly_and_blank_headers_collide(spark, scra
     report = {r["file_name"]: r["status"] for r in clean_landing_zone(spark, files, lines, scratch).collect()}
     assert report == {"big.csv": "saved", "blank.csv": "failed"}
     assert spark.read.parquet(f"{scratch}/d1/cleaned-big").collect() == [(9007199254740993, "99999999999999999999")]
+
+
+def test_raw_table_matches_columns_by_name(spark):
+    files, lines = _zone(spark, {
+        "FINDEXData.csv": "Country Code,2011,Unnamed: 2\n007,1,x\nK07,..,",
+        "FINDEXData-00001.csv": '2011, country-code ,Note\n2.5,UGA,5" pipe\n',
+        "FINDEXData-x.csv": "Country Code\nno",
+    })
+    rows = landing.raw_records(files, *landing.parse_landing(lines), "FINDEXData")
+    assert rows.columns == ["delivery", "source_file", "2011", "country_code", "note"]
+    found = {r["country_code"]: (r["source_file"], r["2011"], r["note"]) for r in rows.where("country_code is not null").collect()}
+    assert found == {
+        "007": ("FINDEXData.csv", 1.0, None),
+        "K07": ("FINDEXData.csv", None, None),
+        "UGA": ("FINDEXData-00001.csv", 2.5, '5" pipe'),
+    }

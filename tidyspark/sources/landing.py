@@ -30,6 +30,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidyspark.functions.names import is_unnamed_col, normalize_name_col
+
 CSV_SUFFIX = ".csv"
 BLOCK_LINES = 1 << 16
 
@@ -203,7 +205,9 @@ def parse_landing(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     to the header width (see ``scan_csv``).
     """
     records = parse_records(lines)
-    headers = parse_headers(lines)
+    headers = records.where(F.col("record") == 1).select(
+        "file_id", split_fields(F.col("text"), empty_as_null=False).alias("header")
+    )
     data = records.where(F.col("record") > 1).select(
         "file_id",
         (F.col("record") - 1).cast("int").alias("record_no"),
@@ -237,6 +241,36 @@ def scan_csv(files: DataFrame, headers: DataFrame, data: DataFrame) -> DataFrame
     )
 
 
+NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
+def raw_records(files: DataFrame, headers: DataFrame, data: DataFrame, dataset: str) -> DataFrame:
+    """All data records of a dataset's files as one table, columns matched by normalized header.
+
+    A dataset comes as ``<dataset>.csv`` or in parts, ``<dataset>-<number>.csv``.
+    Text stays as delivered and empty cells are null.  Columns named by digits
+    are years: their cells are numbers, or null if they are none.  A file
+    without a column has null there.  ``delivery`` and ``source_file`` say where
+    a row came from.
+    """
+    name = rf"^\Q{dataset}\E(-[0-9]+)?\.csv$"
+    selected = files.where(F.regexp_like("file_name", F.lit(name))).select(
+        "file_id", "delivery", F.col("file_name").alias("source_file")
+    )
+    named = headers.join(selected.select("file_id"), "file_id").select("file_id", F.transform("header", lambda h: normalize_name_col(h)).alias("_names"))
+    # Column names over all layouts: a handful, in order of their first place.
+    places = named.select(F.posexplode("_names").alias("_place", "_name")).where(~is_unnamed_col(F.col("_name")) & (F.col("_name") != ""))
+    columns = [r["_name"] for r in places.groupBy("_name").agg(F.min("_place").alias("_place")).orderBy("_place", "_name").collect()]
+
+    def cell(column: str) -> Column:
+        text = F.get("fields", F.array_position("_names", column).cast("int") - 1)
+        if column.isdigit():
+            text = F.when(F.regexp_like(text, F.lit(NUMBER_PATTERN)), F.trim(text).try_cast("double"))
+        return text.alias(column)
+
+    return data.join(named, "file_id").join(selected, "file_id").select("delivery", "source_file", *map(cell, columns))
+
+
 INT_PATTERN = r"^[+-]?[0-9]+$"
 
 
