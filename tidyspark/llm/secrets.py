@@ -34,7 +34,7 @@ ORDINARY = re.compile(r"[A-Za-z0-9+/_.=-]{4,}")
 EXAMPLES = 2_000
 #: Score per character, in nats, from which a token is a finding.
 LEAST_SCORE = 0.7
-#: Only this much of a long token is scored.
+#: Automata are learned from so many characters of an example; scoring reads whole tokens.
 SYMBOLS = 64
 
 
@@ -135,10 +135,21 @@ class Automaton:
     def log_likelihood(self, text: str) -> float:
         """Per character; a step that no example took counts as one in a thousand and begins anew."""
         total, at = 0.0, 0
-        for s in map(symbol, text[:SYMBOLS]):
+        for s in map(symbol, text):
             step, at = self.states[at].get(s, (math.log(1e-3), 0))
             total += step
-        return total / max(1, min(len(text), SYMBOLS))
+        return total / max(1, len(text))
+
+
+def apart(found: Iterator[re.Match], known: list[tuple[str, int, int]]) -> Iterator[re.Match]:
+    """Matches, in order of place, that overlap none of the ``known`` spans, which are sorted by start."""
+    i, covered = 0, 0
+    for m in found:
+        while i < len(known) and known[i][1] < m.end():
+            covered = max(covered, known[i][2])
+            i += 1
+        if covered <= m.start():
+            yield m
 
 
 def value_of(kind: str, found: str) -> str:
@@ -193,11 +204,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
             spans = []
             for text in batch["text"]:
                 known = known_spans(text)
-                more = [
-                    ("format", *m.span())
-                    for m in CANDIDATE.finditer(text)
-                    if not any(a < m.end() and m.start() < b for _, a, b in known) and likely(m[0])
-                ]
+                more = [("format", *m.span()) for m in apart(CANDIDATE.finditer(text), known) if likely(m[0])]
                 spans.append([{"kind": k, "start": a, "end": b} for k, a, b in sorted(known + more, key=lambda s: (s[1], KINDS.index(s[0])))])
             yield pd.DataFrame({"doc_id": batch["doc_id"], "spans": spans})
 
