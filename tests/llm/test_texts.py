@@ -106,11 +106,45 @@ def test_trusted_model_prefers_text_like_the_trusted(make):
     assert all(x["kept"] for x in trusted_model.score_documents(docs, trusted.where("false")).collect())
 
 
-def test_model_probabilities_sum_to_one():
-    counts = np.zeros(trusted_model.CLASSES**trusted_model.ORDER)
-    counts[np.random.default_rng(1).integers(0, len(counts), 5000)] = 3
-    sums = np.exp(trusted_model.kneser_ney(counts)).reshape(-1, trusted_model.CLASSES).sum(axis=1)
-    assert np.allclose(sums, 1, atol=1e-3)
+@pytest.mark.parametrize("frequent", [0, 20, 1 << 21])
+def test_weights_add_up_to_smoothed_bigram_probabilities(make, monkeypatch, frequent):
+    monkeypatch.setattr(trusted_model, "FREQUENT", frequent)
+    r = random.Random(8)
+    invent = lambda letters: [" ".join(r.choices(letters, range(1, len(letters) + 1), k=r.randint(1, 12))) for _ in range(60)]
+    trusted, others = invent("abcdefghij"), [*invent("efghijklm"), "", None]
+
+    pairs, words, before = Counter(), set(), {}
+    for text in trusted:
+        line = [*text.split(), "END"]
+        words.update(line)
+        pairs.update(zip(line, line[1:]))
+    for first, second in pairs:
+        before.setdefault(second, set()).add(first)
+    preceding = {w: len(before.get(w, "x")) for w in words}
+
+    def discounts(counts):
+        n = [0, *(max(1, sum(c == k for c in counts)) for k in range(1, 5))]
+        y = n[1] / (n[1] + 2 * n[2])
+        return [0, *(min(max(k - (k + 1) * y * n[k + 1] / n[k], 0.1), 0.9 * k) for k in (1, 2, 3))]
+
+    high, low = discounts(pairs.values()), discounts(preceding.values())
+    unknown = sum(low[min(c, 3)] for c in preceding.values()) / sum(preceding.values()) / (len(words) + 1)
+
+    def probability(word, first=None):
+        own = unknown + (preceding[word] - low[min(preceding[word], 3)]) / sum(preceding.values()) if word in words else unknown
+        after = {b: n for (a, b), n in pairs.items() if a == first}
+        if not after:
+            return own
+        n = after.get(word, 0)
+        return (n - high[min(n, 3)] + sum(high[min(k, 3)] for k in after.values()) * own) / sum(after.values())
+
+    for first in (None, "a", "j", "unseen"):
+        assert sum(probability(w, first) for w in [*words, "unseen"]) == pytest.approx(1)
+    weights, log_unknown = trusted_model.kneser_ney(trusted_model.count_grams(make(trusted).select("text")))
+    for row in trusted_model.add_weights(make(others), weights).collect():
+        line = [*(others[row["doc_id"] - 1] or "").split(), "END"]
+        want = sum(np.log(probability(b, a)) for a, b in zip([None, *line], line)) if len(line) > 1 else 0
+        assert row["all"] + row["words"] * log_unknown == pytest.approx(want, abs=1e-4)
 
 
 def test_mix_meets_targets(spark):

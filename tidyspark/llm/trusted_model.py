@@ -1,10 +1,12 @@
 """Quality by perplexity under a language model of trusted text.
 
-The model is an interpolated n-gram model with modified Kneser-Ney smoothing.
-Its tokens are ``CLASSES`` character classes, so that the whole model has at
-most ``CLASSES ** ORDER`` entries however large the corpus is. N-grams are
-counted over all trusted documents in the cluster, summed by n-gram, and the
-finished table of log-probabilities is sent to the tasks that score texts. A
+The model is an interpolated word bigram model with modified Kneser-Ney
+smoothing, counted over all trusted documents. It is a table of n-grams that
+grows with the trusted text and never has to fit one machine. Its form makes
+scoring a join: the log-probability of a text is a constant per word plus one
+weight for every known word and pair in it, and unknown ones add nothing.
+N-grams that are frequent in trusted text, up to ``FREQUENT`` of them, are sent
+to the tasks that read the texts; only the others are joined by n-gram. A
 document is kept if its perplexity is within what nearly all trusted documents
 of its language show.
 """
@@ -15,126 +17,190 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyspark.llm.id_filter import may_be_in
 from tidyspark.llm.stored import stored
-from tidyspark.llm.text import flat_bytes, slices
+from tidyspark.llm.text import flat_bytes, hash_runs, hash_words, lower_ascii, slices, word_spans
 
-CLASSES, ORDER = 48, 4
+#: The most n-grams that every task holds, 17 bytes each.
+FREQUENT = 1 << 21
 #: The quantile of trusted documents' perplexity, by language, up to which documents are kept, and the slack on it.
 QUANTILE, SLACK = 0.99, 1.1
-#: Short texts are drawn towards the average of trusted text by so many characters of it.
-AVERAGE_CHARACTERS = 100
+#: Short texts are drawn towards the average of trusted text by so many words of it.
+AVERAGE_WORDS = 20
+#: Stands behind the last word of a text.
+END = np.uint64(1)
 
 
-def character_classes() -> np.ndarray:
-    """The class of each UTF-8 byte: letters one by one, the rest by what they are used for."""
-    out = np.full(256, 32, np.uint32)  # other control characters and signs
-    for i in range(26):
-        out[ord("a") + i] = i
-        out[ord("A") + i] = 26
-    for i, group in enumerate(("0123456789", " \t", "\n\r", ".,;:", "'\"()-"), 27):
-        out[list(group.encode())] = i
-    out[list(b"!?")] = 33
-    out[list(b"#*$%&|<>=+/\\^~_@{}[]")] = 34
-    out[128:] = 35 + np.arange(128) % 13  # bytes of other letters
-    return out
+def grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words of all texts and the text each is from; pairs of neighbours, and the index of each pair's first word.
 
-
-_CLASS = character_classes()
-
-
-def grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams of all texts as numbers, and where each text's start. Every text begins after line ends."""
+    Case is ignored and all digits are alike. A text with words closes with ``END``.
+    """
     data, rows = flat_bytes(texts)
-    lead = ORDER - 1
-    codes = np.insert(_CLASS[data], np.repeat(rows[:-1], lead), _CLASS[ord("\n")])
-    rows = rows + lead * np.arange(len(rows))
-    gram = np.zeros(max(len(codes) - lead, 0), np.uint32)
-    for n in range(ORDER):
-        gram = gram * np.uint32(CLASSES) + codes[n : n + len(gram)]
-    inside = np.ones(len(gram), bool)
-    for n in range(1, ORDER):
-        at = rows[1:-1] - n
-        inside[at[at >= 0]] = False
-    return gram[inside], rows - lead * np.arange(len(rows))
-
-
-def count_grams(texts: DataFrame) -> np.ndarray:
-    """How often each possible n-gram occurs in all of ``texts``."""
+    data = lower_ascii(data)
+    data = np.where((data >= ord("0")) & (data <= ord("9")), np.uint8(ord("0")), data)
+    starts, ends, firsts = word_spans(data, rows)
+    filled = np.diff(firsts) > 0
+    words = np.insert(hash_words(data, starts, ends), firsts[1:][filled], END)
+    firsts = firsts + np.r_[0, np.cumsum(filled)]
+    pairs, at = hash_runs(words, firsts, 2)
+    return words, np.repeat(np.arange(len(texts)), np.diff(firsts)), pairs, at
+
+
+def count_grams(texts: DataFrame) -> DataFrame:
+    """gram, first and second (null for single words), n (occurrences) and texts (that hold it), over all of ``texts``."""
+
+    def tally(found: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        order = np.lexsort((row, found))
+        found, row = found[order], row[order]
+        new = np.r_[True, found[1:] != found[:-1]]
+        start = np.flatnonzero(new)
+        new_text = new | np.r_[True, row[1:] != row[:-1]]
+        return order[start], np.diff(np.r_[start, len(found)]), np.add.reduceat(new_text.astype(np.int64), start)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CLASSES**ORDER, np.int64)
         for batch in slices(batches):
-            found, times = np.unique(grams(batch.column("text"))[0], return_counts=True)
-            total[found] += times
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["gram", "n"])
+            words, row, pairs, at = grams(batch.column("text"))
+            if not len(words):
+                continue
+            signed = lambda x: pa.array(x.view(np.int64))
+            one, n, held = tally(words, row)
+            none = pa.nulls(len(one), pa.int64())
+            yield pa.RecordBatch.from_arrays([signed(words[one]), none, none, pa.array(n), pa.array(held)], names)
+            one, n, held = tally(pairs, row[at])
+            yield pa.RecordBatch.from_arrays([signed(pairs[one]), signed(words[at[one]]), signed(words[at[one] + 1]), pa.array(n), pa.array(held)], names)
 
-    counted = stored(texts.select("text").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")), "gram-counts")
-    out = np.zeros(CLASSES**ORDER)
-    rows = counted.toArrow()
-    out[rows.column("gram").to_numpy()] = rows.column("n").to_numpy()
-    return out
+    names = ["gram", "first", "second", "n", "texts"]
+    counted = texts.select("text").mapInArrow(run, "gram long, first long, second long, n long, texts long")
+    return counted.groupBy("gram", "first", "second").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts"))
 
 
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Log-probability of each n-gram's last class given the others.
+def discounts(counts: DataFrame, n: str) -> list[float]:
+    """What is taken off counts of one, two, and three or more, from how many counts there are of one to four."""
+    n1, n2, n3, n4 = (max(k, 1) for k in counts.agg(*(F.count_if(F.col(n) == k) for k in range(1, 5))).first())
+    y = n1 / (n1 + 2 * n2)
+    found = np.array([1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3])
+    return np.clip(found, 0.1, [0.9, 1.8, 2.7]).tolist()
 
-    Lower orders count the distinct classes seen before an n-gram; counts of
-    one, two and more are discounted separately, and what that frees goes to
-    the next lower order.
-    """
-    by_order = [counts.reshape(-1, CLASSES)]
-    for _ in range(ORDER - 1):
-        by_order.append((by_order[-1].reshape(CLASSES, -1) > 0).sum(axis=0).astype(float).reshape(-1, CLASSES))
-    lower = np.full((1, CLASSES), 1 / CLASSES)
-    for c in reversed(by_order):
-        n1, n2, n3, n4 = (max(np.count_nonzero(c == k), 1) for k in range(1, 5))
-        y = n1 / (n1 + 2 * n2)
-        steps = np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0, [0, 0.95, 1.9, 2.8])
-        off = steps[np.minimum(c, 3).astype(int)]
-        total = c.sum(axis=1, keepdims=True)
-        freed = np.where(total > 0, off.sum(axis=1, keepdims=True) / np.maximum(total, 1), 1)
-        below = np.tile(lower, (len(c) // len(lower), 1))
-        lower = ((c - off) / np.maximum(total, 1) + freed * below).reshape(-1, CLASSES)
-        lower = np.maximum(lower, 1e-7)
-    return np.log(lower).astype(np.float32).ravel()
 
+def discount(n: Column, off: list[float]) -> Column:
+    return F.when(n == 1, off[0]).when(n == 2, off[1]).otherwise(off[2])
 
-def score_documents(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
-    """doc_id, lang, perplexity, most (the largest accepted for the language) and kept, for each row of ``docs``.
 
-    ``trusted_ids`` (doc_id) names the trusted documents; the model counts all
-    of them. A null or empty text has the perplexity of average trusted text
-    and is kept: there is nothing in it to object to. A language without
-    trusted documents, null included, is measured by all of them together.
-    Without any trusted document everything is kept.
+def kneser_ney(counts: DataFrame) -> tuple[DataFrame, float]:
+    """The weight of each n-gram of ``counts``, and the log-probability of an unknown word.
+
+    A word's own probability rests on how many different words precede it (one
+    at least). What discounting frees after a word goes to all words by that
+    probability. Returns gram, weight, n, and alone: whether one text holds all
+    occurrences.
     """
-    ids = trusted_ids.select("doc_id").distinct()
-    texts = docs.select("doc_id", "text").where(may_be_in(F.col("doc_id"), ids))
-    counts = count_grams(texts.join(ids, "doc_id", "left_semi"))
-    table = kneser_ney(counts)
-    average = float((counts * table).sum() / max(counts.sum(), 1))
-    shared = docs.sparkSession.sparkContext.broadcast(table)
+    pairs, words = counts.where("first is not null"), counts.where("first is null").select("gram", "n", "texts")
+    off = discounts(pairs, "n")
+    after = pairs.groupBy(F.col("first").alias("gram")).agg(F.sum("n").alias("followed"), F.sum(discount(F.col("n"), off)).alias("freed"))
+    before = pairs.groupBy(F.col("second").alias("gram")).agg(F.count("*").alias("preceding"))
+    words = words.join(after, "gram", "left").join(before, "gram", "left").fillna({"preceding": 1})
+    words = stored(words, "trusted-words")
+    low = discounts(words, "preceding")
+    total, freed, size = words.agg(F.sum("preceding"), F.sum(discount(F.col("preceding"), low)), F.count("*")).first()
+    unknown = (freed or 1.0) / (total or 1) / (size + 1)
+    own = (F.col("preceding") - discount(F.col("preceding"), low)) / F.lit(total or 1) + F.lit(unknown)
+    words = words.withColumn("own", own)
+    alone = (F.col("texts") == 1).alias("alone")
+    single = words.select("gram", (F.log(F.col("own") / unknown) + F.coalesce(F.log(F.col("freed") / F.col("followed")), F.lit(0.0))).alias("weight"), "n", alone)
+    gain = (F.col("n") - discount(F.col("n"), off)) / (F.col("freed") * F.col("own"))
+    double = (
+        pairs.join(words.select(F.col("gram").alias("first"), "freed"), "first")
+        .join(words.select(F.col("gram").alias("second"), "own"), "second")
+        .select("gram", F.log1p(gain).alias("weight"), "n", alone)
+    )
+    return single.union(double), float(np.log(unknown))
+
+
+def frequent(model: DataFrame) -> Column:
+    """Whether an n-gram is among the most frequent ones, of which there are at most ``FREQUENT``."""
+    level = F.floor(F.log2("n") * 8)
+    room, least = FREQUENT, None
+    for row in sorted(model.groupBy(level.alias("level")).count().collect(), reverse=True):
+        room -= row["count"]
+        if room < 0:
+            break
+        least = row["level"]
+    return F.lit(False) if least is None else level >= least
+
+
+def add_weights(docs: DataFrame, model: DataFrame) -> DataFrame:
+    """doc_id, lang, words, and the sums of weights: ``all``, and ``others`` without n-grams that are in one trusted text alone."""
+    often = frequent(model)
+    table = model.where(often).select("gram", F.col("weight").cast("float"), "alone").toArrow()
+    keys = table.column("gram").to_numpy()
+    order = np.argsort(keys)
+    weight, alone = table.column("weight").to_numpy()[order], table.column("alone").to_numpy()[order].astype(bool)
+    # One more entry, which no n-gram equals, ends the search of those beyond the last.
+    shared = docs.sparkSession.sparkContext.broadcast((keys[order], np.r_[weight, 0], np.r_[np.where(alone, 0, weight), 0]))
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, weights, others = shared.value
         for batch in slices(batches):
-            found, rows = grams(batch.column("text"))
-            sums = np.r_[0, np.cumsum(shared.value[found], dtype=np.float64)][rows]
-            mean = (np.diff(sums) + AVERAGE_CHARACTERS * average) / (np.diff(rows) + AVERAGE_CHARACTERS)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("lang"), pa.array(np.exp(-mean))], ["doc_id", "lang", "perplexity"])
+            words, row, pairs, at = grams(batch.column("text"))
+            found, rows = np.r_[words, pairs].view(np.int64), np.r_[row, row[at]]
+            place = np.searchsorted(known, found)
+            missing = np.r_[known, 0][place] != found
+            missing |= place == len(known)
+            place[missing] = len(known)
+            rest = np.flatnonzero(missing)
+            rest = rest[np.argsort(rows[rest], kind="stable")]
+            size = batch.num_rows
+            offsets = np.r_[0, np.cumsum(np.bincount(rows[rest], minlength=size))].astype(np.int32)
+            sums = [pa.array(np.bincount(rows, w[place], minlength=size).astype(float)) for w in (weights, others)]
+            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(found[rest]))
+            count = pa.array(np.bincount(row, minlength=size))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("lang"), count, *sums, lists], ["doc_id", "lang", "words", "all", "others", "rest"])
+
+    read = docs.select("doc_id", "text", F.col("lang").cast("string").alias("lang")).mapInArrow(
+        run, f"doc_id {kind}, lang string, words long, all double, others double, rest array<long>"
+    )
+    read = stored(read.withColumn("row", F.monotonically_increasing_id()), "frequent-weights")
+    rare = model.where(~often).select("gram", "weight", "alone")
+    asked = read.select("row", F.explode("rest").alias("gram"))
+    more = asked.where(may_be_in(F.col("gram"), rare.select("gram"))).join(rare, "gram").groupBy("row").agg(
+        F.sum("weight").alias("more"), F.sum(F.when(~F.col("alone"), F.col("weight"))).alias("more_others")
+    )
+    plus = lambda a, b: (F.col(a) + F.coalesce(F.col(b), F.lit(0.0))).alias(a)
+    return read.drop("rest").join(more, "row", "left").select("doc_id", "lang", "words", plus("all", "more"), plus("others", "more_others"))
+
+
+def score_documents(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
+    """doc_id, lang, perplexity, most (the largest accepted for the language) and kept, for each row of ``docs``.
 
-    scored = stored(docs.select("doc_id", "text", F.col("lang").cast("string").alias("lang")).mapInArrow(run, f"doc_id {kind}, lang string, perplexity double"), "perplexity")
+    ``trusted_ids`` (doc_id) names the trusted documents; the model counts all
+    of them. They are themselves judged without the n-grams that they alone
+    hold, as a new document would be. A text without words, null included, has
+    the perplexity of average trusted text and is kept: there is nothing in it
+    to object to. A language without trusted documents, null included, is
+    measured by all of them together. Without any trusted text everything is kept.
+    """
+    ids = trusted_ids.select("doc_id").where("doc_id is not null").distinct()
+    texts = docs.select("doc_id", "text").where(may_be_in(F.col("doc_id"), ids))
+    counts = stored(count_grams(texts.join(ids, "doc_id", "left_semi")), "gram-counts")
+    weights, unknown = kneser_ney(counts)
+    summed = add_weights(docs, stored(weights, "gram-weights")).join(ids.withColumn("trusted", F.lit(True)), "doc_id", "left")
+    log_p = F.when(F.col("trusted"), F.col("others")).otherwise(F.col("all")) + F.col("words") * F.lit(unknown)
+    summed = stored(summed.select("doc_id", "lang", "words", "trusted", log_p.alias("log_p")), "log-probabilities")
+
+    average = summed.where("trusted").agg(F.sum("log_p") / F.nullif(F.sum("words"), F.lit(0))).first()[0]
+    mean = (F.col("log_p") + AVERAGE_WORDS * F.lit(average or 0.0)) / (F.col("words") + AVERAGE_WORDS)
+    scored = summed.select("doc_id", "lang", "trusted", F.exp(-mean).alias("perplexity"))
     limit = (F.percentile_approx("perplexity", QUANTILE, 10_000) * SLACK).alias("most")
-    trusted = scored.join(ids, "doc_id", "left_semi")
-    overall = trusted.agg(limit).first()["most"]
-    limits = trusted.where("lang is not null").groupBy("lang").agg(limit)
+    trusted = scored.where("trusted")
+    overall = trusted.agg(limit).first()["most"] if average is not None else None
+    limits = stored(trusted.where("lang is not null").groupBy("lang").agg(limit), "perplexity-limits")
     return (
-        scored.join(stored(limits, "perplexity-limits"), "lang", "left")
-        .select("doc_id", "lang", "perplexity", F.coalesce("most", F.lit(overall if counts.any() else None).cast("double")).alias("most"))
+        scored.join(limits, "lang", "left")
+        .select("doc_id", "lang", "perplexity", F.coalesce("most", F.lit(overall).cast("double")).alias("most"))
         .withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("most"), F.lit(True)))
     )
