@@ -26,8 +26,9 @@ from tidyspark.llm.text import flat_bytes, hash_runs, hash_words, lower_ascii, s
 
 #: The most n-grams that every task holds, 17 bytes each.
 FREQUENT = 1 << 21
-#: The quantile of trusted documents' perplexity, by language, up to which documents are kept, and the slack on it.
-QUANTILE, SLACK = 0.99, 1.1
+#: The quantile of trusted documents' perplexity, by language, up to which documents are kept, and the slack on it:
+#: word perplexities of good texts easily differ by half, those of garbled ones are over ten times as high.
+QUANTILE, SLACK = 0.99, 2.0
 #: Short texts are drawn towards the average of trusted text by so many words of it.
 AVERAGE_WORDS = 20
 #: Stands behind the last word of a text.
