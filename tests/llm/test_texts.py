@@ -140,8 +140,9 @@ def test_weights_add_up_to_smoothed_bigram_probabilities(make, monkeypatch, freq
 
     for first in (None, "a", "j", "unseen"):
         assert sum(probability(w, first) for w in [*words, "unseen"]) == pytest.approx(1)
-    weights, log_unknown = trusted_model.kneser_ney(trusted_model.count_grams(make(trusted).select("text")))
-    for row in trusted_model.add_weights(make(others), weights).collect():
+    common = trusted_model.common_words(make(trusted))
+    weights, log_unknown = trusted_model.kneser_ney(trusted_model.count_grams(make(trusted), common))
+    for row in trusted_model.add_weights(make(others), weights, common).collect():
         line = [*(others[row["doc_id"] - 1] or "").split(), "END"]
         want = sum(np.log(probability(b, a)) for a, b in zip([None, *line], line)) if len(line) > 1 else 0
         assert row["all"] + row["words"] * log_unknown == pytest.approx(want, abs=1e-4)

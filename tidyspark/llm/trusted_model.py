@@ -1,10 +1,12 @@
 """Quality by perplexity under a language model of trusted text.
 
 The model is an interpolated word bigram model with modified Kneser-Ney
-smoothing, counted over all trusted documents. It is a table of n-grams that
-grows with the trusted text and never has to fit one machine. Its form makes
-scoring a join: the log-probability of a text is a constant per word plus one
-weight for every known word and pair in it, and unknown ones add nothing.
+smoothing, counted over all trusted documents. Rare words stand for their
+ending, so that new words of a language are no surprise but garbled ones are.
+The model is a table of n-grams that grows with the trusted text and never has
+to fit one machine. Its form makes scoring a join: the log-probability of a
+text is a constant per word plus one weight for every known word and pair in
+it, and unknown ones add nothing.
 N-grams that are frequent in trusted text, up to ``FREQUENT`` of them, are sent
 to the tasks that read the texts; only the others are joined by n-gram. A
 document is kept if its perplexity is within what nearly all trusted documents
@@ -24,34 +26,59 @@ from tidyspark.llm.id_filter import may_be_in
 from tidyspark.llm.stored import stored
 from tidyspark.llm.text import flat_bytes, hash_runs, hash_words, lower_ascii, slices, word_spans
 
+#: Words that make up this share of trusted text count as themselves, so there are at most 10,000; others are known by their last bytes.
+COMMON, ENDING = 1e-4, 3
 #: The most n-grams that every task holds, 17 bytes each.
 FREQUENT = 1 << 21
 #: The quantile of trusted documents' perplexity, by language, up to which documents are kept, and the slack on it:
-#: word perplexities of good texts easily differ by half, those of garbled ones are over ten times as high.
-QUANTILE, SLACK = 0.99, 2.0
+#: good texts reach 1.3 times the quantile, garbled ones ten times and more.
+QUANTILE, SLACK = 0.99, 1.5
 #: Short texts are drawn towards the average of trusted text by so many words of it.
 AVERAGE_WORDS = 20
 #: Stands behind the last word of a text.
 END = np.uint64(1)
 
 
-def grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def plain_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, with case ignored and all digits alike, and where each text starts."""
+    data, rows = flat_bytes(texts)
+    data = lower_ascii(data)
+    return np.where((data >= ord("0")) & (data <= ord("9")), np.uint8(ord("0")), data), rows
+
+
+def common_words(texts: DataFrame) -> np.ndarray:
+    """Hashes, in order, of the words that make up a share of ``COMMON`` or more of all words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            data, rows = plain_bytes(batch.column("text"))
+            starts, ends, _ = word_spans(data, rows)
+            words, n = np.unique(hash_words(data, starts, ends), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
+
+    counted = stored(texts.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    total = counted.agg(F.sum("n")).first()[0] or 0
+    return np.sort(counted.where(F.col("n") >= COMMON * total).select("word").toArrow().column("word").to_numpy().view(np.uint64))
+
+
+def grams(texts: pa.Array, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Words of all texts and the text each is from; pairs of neighbours, and the index of each pair's first word.
 
-    Case is ignored and all digits are alike. A text with words closes with ``END``.
+    A word that is not in ``common`` is replaced by its ending. A text with words closes with ``END``.
     """
-    data, rows = flat_bytes(texts)
-    data = lower_ascii(data)
-    data = np.where((data >= ord("0")) & (data <= ord("9")), np.uint8(ord("0")), data)
+    data, rows = plain_bytes(texts)
     starts, ends, firsts = word_spans(data, rows)
     filled = np.diff(firsts) > 0
-    words = np.insert(hash_words(data, starts, ends), firsts[1:][filled], END)
+    words = hash_words(data, starts, ends)
+    rare = np.r_[common, END][np.searchsorted(common, words)] != words
+    words[rare] = ~hash_words(data, np.maximum(starts, ends - ENDING)[rare], ends[rare])
+    words = np.insert(words, firsts[1:][filled], END)
     firsts = firsts + np.r_[0, np.cumsum(filled)]
     pairs, at = hash_runs(words, firsts, 2)
     return words, np.repeat(np.arange(len(texts)), np.diff(firsts)), pairs, at
 
 
-def count_grams(texts: DataFrame) -> DataFrame:
+def count_grams(texts: DataFrame, common: np.ndarray) -> DataFrame:
     """gram, first and second (null for single words), n (occurrences) and texts (that hold it), over all of ``texts``."""
 
     def tally(found: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -64,7 +91,7 @@ def count_grams(texts: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            words, row, pairs, at = grams(batch.column("text"))
+            words, row, pairs, at = grams(batch.column("text"), shared.value)
             if not len(words):
                 continue
             signed = lambda x: pa.array(x.view(np.int64))
@@ -75,6 +102,7 @@ def count_grams(texts: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([signed(pairs[one]), signed(words[at[one]]), signed(words[at[one] + 1]), pa.array(n), pa.array(held)], names)
 
     names = ["gram", "first", "second", "n", "texts"]
+    shared = texts.sparkSession.sparkContext.broadcast(common)
     counted = texts.select("text").mapInArrow(run, "gram long, first long, second long, n long, texts long")
     return counted.groupBy("gram", "first", "second").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts"))
 
@@ -133,7 +161,7 @@ def frequent(model: DataFrame) -> Column:
     return F.lit(False) if least is None else level >= least
 
 
-def add_weights(docs: DataFrame, model: DataFrame) -> DataFrame:
+def add_weights(docs: DataFrame, model: DataFrame, common: np.ndarray) -> DataFrame:
     """doc_id, lang, words, and the sums of weights: ``all``, and ``others`` without n-grams that are in one trusted text alone."""
     often = frequent(model)
     table = model.where(often).select("gram", F.col("weight").cast("float"), "alone").toArrow()
@@ -141,13 +169,13 @@ def add_weights(docs: DataFrame, model: DataFrame) -> DataFrame:
     order = np.argsort(keys)
     weight, alone = table.column("weight").to_numpy()[order], table.column("alone").to_numpy()[order].astype(bool)
     # One more entry, which no n-gram equals, ends the search of those beyond the last.
-    shared = docs.sparkSession.sparkContext.broadcast((keys[order], np.r_[weight, 0], np.r_[np.where(alone, 0, weight), 0]))
+    shared = docs.sparkSession.sparkContext.broadcast((common, keys[order], np.r_[weight, 0], np.r_[np.where(alone, 0, weight), 0]))
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, weights, others = shared.value
+        common, known, weights, others = shared.value
         for batch in slices(batches):
-            words, row, pairs, at = grams(batch.column("text"))
+            words, row, pairs, at = grams(batch.column("text"), common)
             found, rows = np.r_[words, pairs].view(np.int64), np.r_[row, row[at]]
             place = np.searchsorted(known, found)
             missing = np.r_[known, 0][place] != found
@@ -187,9 +215,11 @@ def score_documents(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """
     ids = trusted_ids.select("doc_id").where("doc_id is not null").distinct()
     texts = docs.select("doc_id", "text").where(may_be_in(F.col("doc_id"), ids))
-    counts = stored(count_grams(texts.join(ids, "doc_id", "left_semi")), "gram-counts")
+    texts = texts.join(ids, "doc_id", "left_semi")
+    common = common_words(texts)
+    counts = stored(count_grams(texts, common), "gram-counts")
     weights, unknown = kneser_ney(counts)
-    summed = add_weights(docs, stored(weights, "gram-weights")).join(ids.withColumn("trusted", F.lit(True)), "doc_id", "left")
+    summed = add_weights(docs, stored(weights, "gram-weights"), common).join(ids.withColumn("trusted", F.lit(True)), "doc_id", "left")
     log_p = F.when(F.col("trusted"), F.col("others")).otherwise(F.col("all")) + F.col("words") * F.lit(unknown)
     summed = stored(summed.select("doc_id", "lang", "words", "trusted", log_p.alias("log_p")), "log-probabilities")
 
