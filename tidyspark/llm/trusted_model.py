@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tidyspark.llm.id_filter import may_be_in
 from tidyspark.llm.stored import stored
-from tidyspark.llm.text import flat_bytes, hash_runs, hash_words, lower_ascii, slices, word_spans
+from tidyspark.llm.text import flat_bytes, hash_words, lower_ascii, slices, word_spans
 
 #: Words that make up this share of trusted text count as themselves, so there are at most 10,000; others are known by their last bytes.
 COMMON, ENDING = 1e-4, 3
@@ -35,6 +35,8 @@ FREQUENT = 1 << 21
 QUANTILE, SLACK = 0.99, 1.5
 #: Short texts are drawn towards the average of trusted text by so many words of it.
 AVERAGE_WORDS = 20
+#: Bytes of text that a task works on at a time.
+PIECE = 1 << 20
 #: Stands behind the last word of a text.
 END = np.uint64(1)
 
@@ -50,7 +52,7 @@ def common_words(texts: DataFrame) -> np.ndarray:
     """Hashes, in order, of the words that make up a share of ``COMMON`` or more of all words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=PIECE):
             data, rows = plain_bytes(batch.column("text"))
             starts, ends, _ = word_spans(data, rows)
             words, n = np.unique(hash_words(data, starts, ends), return_counts=True)
@@ -74,12 +76,19 @@ def grams(texts: pa.Array, common: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     words[rare] = ~hash_words(data, np.maximum(starts, ends - ENDING)[rare], ends[rare])
     words = np.insert(words, firsts[1:][filled], END)
     firsts = firsts + np.r_[0, np.cumsum(filled)]
-    pairs, at = hash_runs(words, firsts, 2)
-    return words, np.repeat(np.arange(len(texts)), np.diff(firsts)), pairs, at
+    row = np.repeat(np.arange(len(texts)), np.diff(firsts))
+    at = np.flatnonzero(row[1:] == row[:-1])
+    second = words[at + 1]
+    return words, row, words[at] ^ (second << np.uint64(1) | second >> np.uint64(63)), at
+
+
+def pair_gram() -> Column:
+    """The number that ``grams`` gives to the pair of first and second."""
+    return F.col("first").bitwiseXOR(F.shiftleft("second", 1).bitwiseOR(F.shiftrightunsigned("second", 63)))
 
 
 def count_grams(texts: DataFrame, common: np.ndarray) -> DataFrame:
-    """gram, first and second (null for single words), n (occurrences) and texts (that hold it), over all of ``texts``."""
+    """Pairs of first and second, and single words with second null: n (occurrences) and texts (that hold it), over all of ``texts``."""
 
     def tally(found: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         order = np.lexsort((row, found))
@@ -90,21 +99,20 @@ def count_grams(texts: DataFrame, common: np.ndarray) -> DataFrame:
         return order[start], np.diff(np.r_[start, len(found)]), np.add.reduceat(new_text.astype(np.int64), start)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=PIECE):
             words, row, pairs, at = grams(batch.column("text"), shared.value)
             if not len(words):
                 continue
             signed = lambda x: pa.array(x.view(np.int64))
             one, n, held = tally(words, row)
-            none = pa.nulls(len(one), pa.int64())
-            yield pa.RecordBatch.from_arrays([signed(words[one]), none, none, pa.array(n), pa.array(held)], names)
+            yield pa.RecordBatch.from_arrays([signed(words[one]), pa.nulls(len(one), pa.int64()), pa.array(n), pa.array(held)], names)
             one, n, held = tally(pairs, row[at])
-            yield pa.RecordBatch.from_arrays([signed(pairs[one]), signed(words[at[one]]), signed(words[at[one] + 1]), pa.array(n), pa.array(held)], names)
+            yield pa.RecordBatch.from_arrays([signed(words[at[one]]), signed(words[at[one] + 1]), pa.array(n), pa.array(held)], names)
 
-    names = ["gram", "first", "second", "n", "texts"]
+    names = ["first", "second", "n", "texts"]
     shared = texts.sparkSession.sparkContext.broadcast(common)
-    counted = texts.select("text").mapInArrow(run, "gram long, first long, second long, n long, texts long")
-    return counted.groupBy("gram", "first", "second").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts"))
+    counted = texts.select("text").mapInArrow(run, "first long, second long, n long, texts long")
+    return counted.groupBy("first", "second").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts"))
 
 
 def discounts(counts: DataFrame, n: str) -> list[float]:
@@ -127,7 +135,7 @@ def kneser_ney(counts: DataFrame) -> tuple[DataFrame, float]:
     probability. Returns gram, weight, n, and alone: whether one text holds all
     occurrences.
     """
-    pairs, words = counts.where("first is not null"), counts.where("first is null").select("gram", "n", "texts")
+    pairs, words = counts.where("second is not null"), counts.where("second is null").select(F.col("first").alias("gram"), "n", "texts")
     off = discounts(pairs, "n")
     after = pairs.groupBy(F.col("first").alias("gram")).agg(F.sum("n").alias("followed"), F.sum(discount(F.col("n"), off)).alias("freed"))
     before = pairs.groupBy(F.col("second").alias("gram")).agg(F.count("*").alias("preceding"))
@@ -144,7 +152,7 @@ def kneser_ney(counts: DataFrame) -> tuple[DataFrame, float]:
     double = (
         pairs.join(words.select(F.col("gram").alias("first"), "freed"), "first")
         .join(words.select(F.col("gram").alias("second"), "own"), "second")
-        .select("gram", F.log1p(gain).alias("weight"), "n", alone)
+        .select(pair_gram().alias("gram"), F.log1p(gain).alias("weight"), "n", alone)
     )
     return single.union(double), float(np.log(unknown))
 
@@ -174,7 +182,7 @@ def add_weights(docs: DataFrame, model: DataFrame, common: np.ndarray) -> DataFr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, known, weights, others = shared.value
-        for batch in slices(batches):
+        for batch in slices(batches, size=PIECE):
             words, row, pairs, at = grams(batch.column("text"), common)
             found, rows = np.r_[words, pairs].view(np.int64), np.r_[row, row[at]]
             place = np.searchsorted(known, found)
@@ -207,17 +215,17 @@ def score_documents(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """doc_id, lang, perplexity, most (the largest accepted for the language) and kept, for each row of ``docs``.
 
     ``trusted_ids`` (doc_id) names the trusted documents; the model counts all
-    of them. They are themselves judged without the n-grams that they alone
-    hold, as a new document would be. A text without words, null included, has
-    the perplexity of average trusted text and is kept: there is nothing in it
-    to object to. A language without trusted documents, null included, is
-    measured by all of them together. Without any trusted text everything is kept.
+    of them. (Which words are common may also rest on a few other texts.) They
+    are themselves judged without the n-grams that they alone hold, as a new
+    document would be. A text without words, null included, has the perplexity
+    of average trusted text and is kept: there is nothing in it to object to. A
+    language without trusted documents, null included, is measured by all of
+    them together. Without any trusted text everything is kept.
     """
     ids = trusted_ids.select("doc_id").where("doc_id is not null").distinct()
     texts = docs.select("doc_id", "text").where(may_be_in(F.col("doc_id"), ids))
-    texts = texts.join(ids, "doc_id", "left_semi")
     common = common_words(texts)
-    counts = stored(count_grams(texts, common), "gram-counts")
+    counts = stored(count_grams(texts.join(ids, "doc_id", "left_semi"), common), "gram-counts")
     weights, unknown = kneser_ney(counts)
     summed = add_weights(docs, stored(weights, "gram-weights"), common).join(ids.withColumn("trusted", F.lit(True)), "doc_id", "left")
     log_p = F.when(F.col("trusted"), F.col("others")).otherwise(F.col("all")) + F.col("words") * F.lit(unknown)
