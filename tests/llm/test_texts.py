@@ -113,39 +113,58 @@ def test_weights_add_up_to_smoothed_bigram_probabilities(make, monkeypatch, freq
     invent = lambda letters: [" ".join(r.choices(letters, range(1, len(letters) + 1), k=r.randint(1, 12))) for _ in range(60)]
     trusted, others = invent("abcdefghij"), [*invent("efghijklm"), "", None]
 
-    pairs, words, before = Counter(), set(), {}
-    for text in trusted:
-        line = [*text.split(), "END"]
-        words.update(line)
-        pairs.update(zip(line, line[1:]))
-    for first, second in pairs:
-        before.setdefault(second, set()).add(first)
-    preceding = {w: len(before.get(w, "x")) for w in words}
-
     def discounts(counts):
         n = [0, *(max(1, sum(c == k for c in counts)) for k in range(1, 5))]
         y = n[1] / (n[1] + 2 * n[2])
         return [0, *(min(max(k - (k + 1) * y * n[k + 1] / n[k], 0.1), 0.9 * k) for k in (1, 2, 3))]
 
-    high, low = discounts(pairs.values()), discounts(preceding.values())
-    unknown = sum(low[min(c, 3)] for c in preceding.values()) / sum(preceding.values()) / (len(words) + 1)
-
-    def probability(word, first=None):
-        own = unknown + (preceding[word] - low[min(preceding[word], 3)]) / sum(preceding.values()) if word in words else unknown
-        after = {b: n for (a, b), n in pairs.items() if a == first}
-        if not after:
-            return own
-        n = after.get(word, 0)
-        return (n - high[min(n, 3)] + sum(high[min(k, 3)] for k in after.values()) * own) / sum(after.values())
-
+    def learn(lines):
+        pairs, words, before = Counter(), set(), {}
+        for line in lines:
+            words.update(line)
+            pairs.update(zip(line, line[1:]))
+        for first, second in pairs:
+            before.setdefault(second, set()).add(first)
+        preceding = {w: len(before.get(w, "x")) for w in words}
+        high, low = discounts(pairs.values()), discounts(preceding.values())
+        unknown = sum(low[min(c, 3)] for c in preceding.values()) / sum(preceding.values()) / (len(words) + 1)
+
+        def probability(word, first=None):
+            own = unknown + (preceding[word] - low[min(preceding[word], 3)]) / sum(preceding.values()) if word in words else unknown
+            after = {b: n for (a, b), n in pairs.items() if a == first}
+            if not after:
+                return own
+            n = after.get(word, 0)
+            return (n - high[min(n, 3)] + sum(high[min(k, 3)] for k in after.values()) * own) / sum(after.values())
+
+        return words, probability
+
+    words, probability = learn([*text.split(), "END"] for text in trusted)
+    _, letter = learn([*word, "END"] for text in trusted for word in text.split())
     for first in (None, "a", "j", "unseen"):
         assert sum(probability(w, first) for w in [*words, "unseen"]) == pytest.approx(1)
-    common = trusted_model.common_words(make(trusted))
-    weights, log_unknown = trusted_model.kneser_ney(trusted_model.count_grams(make(trusted), common))
-    for row in trusted_model.add_weights(make(others), weights, common).collect():
+    counts = trusted_model.count_grams(make(trusted))
+    for row in trusted_model.add_weights(make(others), counts).collect():
         line = [*(others[row["doc_id"] - 1] or "").split(), "END"]
         want = sum(np.log(probability(b, a)) for a, b in zip([None, *line], line)) if len(line) > 1 else 0
-        assert row["all"] + row["words"] * log_unknown == pytest.approx(want, abs=1e-4)
+        want += sum(np.log(letter(b, a)) for w in line if w not in words for a, b in zip([None, *w], [*w, "END"]))
+        assert row["all"] == pytest.approx(want, abs=1e-4)
+
+
+def test_trusted_model_reads_whole_words(make):
+    """Garbled words with a usual ending, and text without spaces that is garbled but for its last character, are dropped."""
+    # All texts are made up for the test, the garbled ones deliberately.
+    r = random.Random(9)
+    word = lambda: "".join(r.choices(["ba", "de", "lo", "mi", "ru", "san"], k=3)) + "ting"
+    run = lambda: "".join(r.choices(["山川", "田中", "東京", "大学", "学生"], k=20)) + "。"
+    spaced = [" ".join(word() for _ in range(60)) for _ in range(60)]
+    unspaced = ["\n".join(run() for _ in range(10)) for _ in range(60)]
+    garbled = " ".join("".join(r.choices("xqzkvwjp", k=7)) + "ting" for _ in range(60))
+    mixed = "\n".join("".join(chr(r.randrange(0x5000, 0x9000)) for _ in range(40)) + "。" for _ in range(10))
+    docs = make([*spaced, garbled], lang="en").union(make([(100 + i, t) for i, t in enumerate([*unspaced, mixed])], lang="ja"))
+    trusted = docs.where("doc_id <= 40 or doc_id between 100 and 139")
+    found = {x["doc_id"]: x["kept"] for x in trusted_model.score_documents(docs, trusted).collect()}
+    assert {i for i, kept in found.items() if not kept} == {61, 160}
 
 
 def test_mix_meets_targets(spark):

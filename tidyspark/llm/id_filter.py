@@ -11,6 +11,15 @@ from pyspark.sql import functions as F
 BITS, BLOCK = 1 << 27, 1 << 15
 
 
+def slot_bits(slots: DataFrame) -> np.ndarray:
+    """``BITS`` bits as bytes, lowest first, set for the values of the column ``slot``."""
+    found = slots.groupBy(F.floor(F.col("slot") / BLOCK).alias("block"))
+    bits = np.zeros(BITS // 8, np.uint8)
+    for block, part in found.agg(F.bitmap_construct_agg(F.col("slot") % BLOCK).alias("bits")).toLocalIterator():
+        bits[block * BLOCK // 8 : (block + 1) * BLOCK // 8] = np.frombuffer(part, np.uint8)
+    return bits
+
+
 def may_be_in(key: Column, ids: DataFrame) -> Column:
     """Whether ``key`` may be among the values of the only column of ``ids``.
 
@@ -18,10 +27,7 @@ def may_be_in(key: Column, ids: DataFrame) -> Column:
     decides. Null is in no table.
     """
     slot = lambda column: F.pmod(F.xxhash64(column), F.lit(BITS))
-    found = ids.select(slot(F.col(ids.columns[0])).alias("slot")).groupBy(F.floor(F.col("slot") / BLOCK).alias("block"))
-    bits = np.zeros(BITS // 8, np.uint8)
-    for block, part in found.agg(F.bitmap_construct_agg(F.col("slot") % BLOCK).alias("bits")).toLocalIterator():
-        bits[block * BLOCK // 8 : (block + 1) * BLOCK // 8] = np.frombuffer(part, np.uint8)
+    bits = slot_bits(ids.select(slot(F.col(ids.columns[0])).alias("slot")))
     shared = ids.sparkSession.sparkContext.broadcast(bits)
 
     @F.pandas_udf("boolean")

@@ -1,12 +1,13 @@
 """Quality by perplexity under a language model of trusted text.
 
 The model is an interpolated word bigram model with modified Kneser-Ney
-smoothing, counted over all trusted documents. Rare words stand for their
-ending, so that new words of a language are no surprise but garbled ones are.
-The model is a table of n-grams that grows with the trusted text and never has
-to fit one machine. Its form makes scoring a join: the log-probability of a
-text is a constant per word plus one weight for every known word and pair in
-it, and unknown ones add nothing.
+smoothing, counted over all trusted documents. It is a table of n-grams that
+grows with the trusted text and never has to fit one machine. Its form makes
+scoring a join: the log-probability of a text is a constant per word plus one
+weight for every known word and pair in it. An unknown word adds that of its
+spelling instead, under a model of the same kind over the characters of trusted
+words, so that new words of a language are no surprise but garbled ones are.
+Texts are compared by length, not by words, since some languages have no spaces.
 N-grams that are frequent in trusted text, up to ``FREQUENT`` of them, are sent
 to the tasks that read the texts; only the others are joined by n-gram. A
 document is kept if its perplexity is within what nearly all trusted documents
@@ -22,23 +23,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidyspark.llm.id_filter import may_be_in
+from tidyspark.llm.id_filter import BITS, may_be_in, slot_bits
 from tidyspark.llm.stored import stored
 from tidyspark.llm.text import flat_bytes, hash_words, lower_ascii, slices, word_spans
 
-#: Words that make up this share of trusted text count as themselves, so there are at most 10,000; others are known by their last bytes.
-COMMON, ENDING = 1e-4, 3
-#: The most n-grams that every task holds, 17 bytes each.
-FREQUENT = 1 << 21
+#: The most n-grams that every task holds, 17 bytes each, and the most characters and pairs of them; rarer pairs count as unknown.
+FREQUENT, SPELLINGS = 1 << 21, 1 << 21
 #: The quantile of trusted documents' perplexity, by language, up to which documents are kept, and the slack on it:
-#: good texts reach 1.3 times the quantile, garbled ones ten times and more.
+#: nearly all good texts stay within it, garbled ones reach many times as much.
 QUANTILE, SLACK = 0.99, 1.5
 #: Short texts are drawn towards the average of trusted text by so many words of it.
 AVERAGE_WORDS = 20
 #: Bytes of text that a task works on at a time.
 PIECE = 1 << 20
-#: Stands behind the last word of a text.
-END = np.uint64(1)
+#: Stand behind the last word of a text and the last character of a word.
+END, WORD_END = np.uint64(1), np.uint64(2)
 
 
 def plain_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -48,38 +47,26 @@ def plain_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.where((data >= ord("0")) & (data <= ord("9")), np.uint8(ord("0")), data), rows
 
 
-def common_words(texts: DataFrame) -> np.ndarray:
-    """Hashes, in order, of the words that make up a share of ``COMMON`` or more of all words."""
+def characters(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of the given words, and the index of the first one of each word (one more entry than words)."""
+    edges = np.r_[0, np.cumsum(ends - starts)]
+    data = data[np.repeat(starts - edges[:-1], ends - starts) + np.arange(edges[-1])]
+    at = np.flatnonzero(data & 0xC0 != 0x80)
+    return ~hash_words(data, at, np.r_[at[1:], len(data)].astype(np.int64)), np.searchsorted(at, edges)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, size=PIECE):
-            data, rows = plain_bytes(batch.column("text"))
-            starts, ends, _ = word_spans(data, rows)
-            words, n = np.unique(hash_words(data, starts, ends), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
 
-    counted = stored(texts.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    total = counted.agg(F.sum("n")).first()[0] or 0
-    return np.sort(counted.where(F.col("n") >= COMMON * total).select("word").toArrow().column("word").to_numpy().view(np.uint64))
+def grams(units: np.ndarray, firsts: np.ndarray, end: np.uint64) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words of all texts, or characters of all words, each sequence closed with ``end`` unless empty.
 
-
-def grams(texts: pa.Array, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Words of all texts and the text each is from; pairs of neighbours, and the index of each pair's first word.
-
-    A word that is not in ``common`` is replaced by its ending. A text with words closes with ``END``.
+    Returns the units and the sequence each is from; pairs of neighbours, and the index of each pair's first unit.
     """
-    data, rows = plain_bytes(texts)
-    starts, ends, firsts = word_spans(data, rows)
     filled = np.diff(firsts) > 0
-    words = hash_words(data, starts, ends)
-    rare = np.r_[common, END][np.searchsorted(common, words)] != words
-    words[rare] = ~hash_words(data, np.maximum(starts, ends - ENDING)[rare], ends[rare])
-    words = np.insert(words, firsts[1:][filled], END)
+    units = np.insert(units, firsts[1:][filled], end)
     firsts = firsts + np.r_[0, np.cumsum(filled)]
-    row = np.repeat(np.arange(len(texts)), np.diff(firsts))
+    row = np.repeat(np.arange(len(filled)), np.diff(firsts))
     at = np.flatnonzero(row[1:] == row[:-1])
-    second = words[at + 1]
-    return words, row, words[at] ^ (second << np.uint64(1) | second >> np.uint64(63)), at
+    second = units[at + 1]
+    return units, row, units[at] ^ (second << np.uint64(1) | second >> np.uint64(63)), at
 
 
 def pair_gram() -> Column:
@@ -87,8 +74,11 @@ def pair_gram() -> Column:
     return F.col("first").bitwiseXOR(F.shiftleft("second", 1).bitwiseOR(F.shiftrightunsigned("second", 63)))
 
 
-def count_grams(texts: DataFrame, common: np.ndarray) -> DataFrame:
-    """Pairs of first and second, and single words with second null: n (occurrences) and texts (that hold it), over all of ``texts``."""
+def count_grams(texts: DataFrame) -> DataFrame:
+    """Pairs of first and second, and single units with second null: n (occurrences) and texts (that hold it), over all of ``texts``.
+
+    Units are words, and the characters of words; the latter have 0 texts.
+    """
 
     def tally(found: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         order = np.lexsort((row, found))
@@ -98,19 +88,31 @@ def count_grams(texts: DataFrame, common: np.ndarray) -> DataFrame:
         new_text = new | np.r_[True, row[1:] != row[:-1]]
         return order[start], np.diff(np.r_[start, len(found)]), np.add.reduceat(new_text.astype(np.int64), start)
 
+    def tally_spelling(found: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        _, one, which = np.unique(found, return_index=True, return_inverse=True)
+        return one, np.bincount(which, times).astype(np.int64), np.zeros(len(one), np.int64)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, size=PIECE):
-            words, row, pairs, at = grams(batch.column("text"), shared.value)
-            if not len(words):
+            data, rows = plain_bytes(batch.column("text"))
+            starts, ends, firsts = word_spans(data, rows)
+            if not len(starts):
                 continue
-            signed = lambda x: pa.array(x.view(np.int64))
-            one, n, held = tally(words, row)
-            yield pa.RecordBatch.from_arrays([signed(words[one]), pa.nulls(len(one), pa.int64()), pa.array(n), pa.array(held)], names)
-            one, n, held = tally(pairs, row[at])
-            yield pa.RecordBatch.from_arrays([signed(words[at[one]]), signed(words[at[one] + 1]), pa.array(n), pa.array(held)], names)
+            words = hash_words(data, starts, ends)
+            _, one, times = np.unique(words, return_index=True, return_counts=True)
+            units, row, pairs, at = grams(words, firsts, END)
+            yield from rows_of(units, at, tally(units, row), tally(pairs, row[at]))
+            units, row, pairs, at = grams(*characters(data, starts[one], ends[one]), WORD_END)
+            yield from rows_of(units, at, tally_spelling(units, times[row]), tally_spelling(pairs, times[row[at]]))
+
+    def rows_of(units: np.ndarray, at: np.ndarray, single: tuple, double: tuple) -> Iterator[pa.RecordBatch]:
+        signed = lambda x: pa.array(x.view(np.int64))
+        one, n, held = single
+        yield pa.RecordBatch.from_arrays([signed(units[one]), pa.nulls(len(one), pa.int64()), pa.array(n), pa.array(held)], names)
+        one, n, held = double
+        yield pa.RecordBatch.from_arrays([signed(units[at[one]]), signed(units[at[one] + 1]), pa.array(n), pa.array(held)], names)
 
     names = ["first", "second", "n", "texts"]
-    shared = texts.sparkSession.sparkContext.broadcast(common)
     counted = texts.select("text").mapInArrow(run, "first long, second long, n long, texts long")
     return counted.groupBy("first", "second").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts"))
 
@@ -154,13 +156,13 @@ def kneser_ney(counts: DataFrame) -> tuple[DataFrame, float]:
         .join(words.select(F.col("gram").alias("second"), "own"), "second")
         .select(pair_gram().alias("gram"), F.log1p(gain).alias("weight"), "n", alone)
     )
-    return single.union(double), float(np.log(unknown))
+    return single.union(double).withColumn("weight", F.col("weight").cast("float")), float(np.log(unknown))
 
 
-def frequent(model: DataFrame) -> Column:
-    """Whether an n-gram is among the most frequent ones, of which there are at most ``FREQUENT``."""
+def frequent(model: DataFrame, most: int) -> Column:
+    """Whether an n-gram is among the most frequent ones, of which there are at most ``most``."""
     level = F.floor(F.log2("n") * 8)
-    room, least = FREQUENT, None
+    room, least = most, None
     for row in sorted(model.groupBy(level.alias("level")).count().collect(), reverse=True):
         room -= row["count"]
         if room < 0:
@@ -169,70 +171,105 @@ def frequent(model: DataFrame) -> Column:
     return F.lit(False) if least is None else level >= least
 
 
-def add_weights(docs: DataFrame, model: DataFrame, common: np.ndarray) -> DataFrame:
-    """doc_id, lang, words, and the sums of weights: ``all``, and ``others`` without n-grams that are in one trusted text alone."""
-    often = frequent(model)
-    table = model.where(often).select("gram", F.col("weight").cast("float"), "alone").toArrow()
+def sorted_table(model: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """N-grams in order, their weights, and whether one text alone holds them; these two end with an entry for unknown ones."""
+    table = model.select("gram", "weight", "alone").toArrow()
     keys = table.column("gram").to_numpy()
     order = np.argsort(keys)
-    weight, alone = table.column("weight").to_numpy()[order], table.column("alone").to_numpy()[order].astype(bool)
-    # One more entry, which no n-gram equals, ends the search of those beyond the last.
-    shared = docs.sparkSession.sparkContext.broadcast((common, keys[order], np.r_[weight, 0], np.r_[np.where(alone, 0, weight), 0]))
+    return keys[order], np.r_[table.column("weight").to_numpy()[order], np.float32(0)], np.r_[table.column("alone").to_numpy()[order].astype(bool), False]
+
+
+def places(known: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """Where each of ``found`` stands in ``known``, or the length of ``known``."""
+    place = np.searchsorted(known, found)
+    place[np.r_[known, 0][place] != found] = len(known)
+    return place
+
+
+def add_weights(docs: DataFrame, counts: DataFrame) -> DataFrame:
+    """doc_id, lang, words, length (characters of words, and one for each word), and log-probabilities under the model of ``counts``.
+
+    These are ``all``, and ``others`` as if n-grams that are in one trusted text alone were unknown.
+    """
+    weights, unknown = kneser_ney(counts.where("texts > 0"))
+    model = stored(weights, "gram-weights")
+    spelling, unknown_character = kneser_ney(counts.where("texts = 0"))
+    spelling = stored(spelling, "spelling-weights")
+    often = frequent(model, FREQUENT)
+    rare = model.where(~often).select("gram", "weight", "alone")
+    maybe = slot_bits(rare.select(F.pmod("gram", F.lit(BITS)).alias("slot")))
+    tables = sorted_table(model.where(often)), sorted_table(spelling.where(frequent(spelling, SPELLINGS)))[:2], maybe
+    shared = docs.sparkSession.sparkContext.broadcast(tables)
     kind = docs.schema["doc_id"].dataType.simpleString()
 
+    def spell(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The log-probability of each word's characters."""
+        known, weights = shared.value[1]
+        units, row, pairs, at = grams(*characters(data, starts, ends), WORD_END)
+        found, rows = np.r_[units, pairs].view(np.int64), np.r_[row, row[at]]
+        return np.bincount(rows, weights[places(known, found)], len(starts)) + unknown_character * np.bincount(row, minlength=len(starts))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, known, weights, others = shared.value
+        (known, weights, alone), _, maybe = shared.value
         for batch in slices(batches, size=PIECE):
-            words, row, pairs, at = grams(batch.column("text"), common)
+            size = batch.num_rows
+            data, rows = plain_bytes(batch.column("text"))
+            starts, ends, firsts = word_spans(data, rows)
+            words, row, pairs, at = grams(hash_words(data, starts, ends), firsts, END)
             found, rows = np.r_[words, pairs].view(np.int64), np.r_[row, row[at]]
-            place = np.searchsorted(known, found)
-            missing = np.r_[known, 0][place] != found
-            missing |= place == len(known)
-            place[missing] = len(known)
-            rest = np.flatnonzero(missing)
+            place = places(known, found)
+            missing = place == len(known)
+            # The log-probability of a word's spelling, which counts where the word is unknown.
+            spelled = np.zeros(len(found))
+            real = np.flatnonzero(words != END)
+            asked = np.flatnonzero((missing | alone[place])[real])
+            spelled[real[asked]] = spell(data, starts[asked], ends[asked])
+            sums = [np.bincount(rows, np.where(gone, spelled, weights[place]), size) for gone in (missing, missing | alone[place])]
+            count = np.bincount(row, minlength=size)
+            ahead = np.r_[0, np.cumsum(data & 0xC0 != 0x80)]
+            length = np.bincount(row[real], ahead[ends] - ahead[starts], size).astype(np.int64) + count
+
+            slot = found % BITS
+            rest = np.flatnonzero(missing & (maybe[slot // 8] >> (slot % 8).astype(np.uint8) & 1 > 0))
             rest = rest[np.argsort(rows[rest], kind="stable")]
-            size = batch.num_rows
-            offsets = np.r_[0, np.cumsum(np.bincount(rows[rest], minlength=size))].astype(np.int32)
-            sums = [pa.array(np.bincount(rows, w[place], minlength=size).astype(float)) for w in (weights, others)]
-            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(found[rest]))
-            count = pa.array(np.bincount(row, minlength=size))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("lang"), count, *sums, lists], ["doc_id", "lang", "words", "all", "others", "rest"])
+            offsets = pa.array(np.r_[0, np.cumsum(np.bincount(rows[rest], minlength=size))].astype(np.int32))
+            lists = [pa.ListArray.from_arrays(offsets, pa.array(x[rest])) for x in (found, spelled.astype(np.float32))]
+            columns = [batch.column("doc_id"), batch.column("lang"), *map(pa.array, (count, length, *(s + unknown * count for s in sums))), *lists]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang", "words", "length", "all", "others", "rest", "spelled"])
 
     read = docs.select("doc_id", "text", F.col("lang").cast("string").alias("lang")).mapInArrow(
-        run, f"doc_id {kind}, lang string, words long, all double, others double, rest array<long>"
+        run, f"doc_id {kind}, lang string, words long, length long, all double, others double, rest array<long>, spelled array<float>"
     )
     read = stored(read.withColumn("row", F.monotonically_increasing_id()), "frequent-weights")
-    rare = model.where(~often).select("gram", "weight", "alone")
-    asked = read.select("row", F.explode("rest").alias("gram"))
-    more = asked.where(may_be_in(F.col("gram"), rare.select("gram"))).join(rare, "gram").groupBy("row").agg(
-        F.sum("weight").alias("more"), F.sum(F.when(~F.col("alone"), F.col("weight"))).alias("more_others")
-    )
+    asked = read.select("row", F.explode(F.arrays_zip("rest", "spelled")).alias("x")).select("row", F.col("x.rest").alias("gram"), "x.spelled")
+    gain = F.col("weight").cast("double") - F.col("spelled")
+    more = asked.join(rare, "gram").groupBy("row").agg(F.sum(gain).alias("more"), F.sum(F.when(~F.col("alone"), gain)).alias("more_others"))
     plus = lambda a, b: (F.col(a) + F.coalesce(F.col(b), F.lit(0.0))).alias(a)
-    return read.drop("rest").join(more, "row", "left").select("doc_id", "lang", "words", plus("all", "more"), plus("others", "more_others"))
+    return read.join(more, "row", "left").select("doc_id", "lang", "words", "length", plus("all", "more"), plus("others", "more_others"))
 
 
 def score_documents(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """doc_id, lang, perplexity, most (the largest accepted for the language) and kept, for each row of ``docs``.
 
     ``trusted_ids`` (doc_id) names the trusted documents; the model counts all
-    of them. (Which words are common may also rest on a few other texts.) They
-    are themselves judged without the n-grams that they alone hold, as a new
-    document would be. A text without words, null included, has the perplexity
-    of average trusted text and is kept: there is nothing in it to object to. A
-    language without trusted documents, null included, is measured by all of
-    them together. Without any trusted text everything is kept.
+    of them. They are themselves judged without the n-grams that they alone
+    hold, as a new document would be. Perplexity is that of a stretch as long as
+    the average trusted word. A text without words, null included, has the
+    perplexity of average trusted text and is kept: there is nothing in it to
+    object to. A language without trusted documents, null included, is measured
+    by all of them together. Without any trusted text everything is kept.
     """
     ids = trusted_ids.select("doc_id").where("doc_id is not null").distinct()
     texts = docs.select("doc_id", "text").where(may_be_in(F.col("doc_id"), ids))
-    common = common_words(texts)
-    counts = stored(count_grams(texts.join(ids, "doc_id", "left_semi"), common), "gram-counts")
-    weights, unknown = kneser_ney(counts)
-    summed = add_weights(docs, stored(weights, "gram-weights"), common).join(ids.withColumn("trusted", F.lit(True)), "doc_id", "left")
-    log_p = F.when(F.col("trusted"), F.col("others")).otherwise(F.col("all")) + F.col("words") * F.lit(unknown)
-    summed = stored(summed.select("doc_id", "lang", "words", "trusted", log_p.alias("log_p")), "log-probabilities")
-
-    average = summed.where("trusted").agg(F.sum("log_p") / F.nullif(F.sum("words"), F.lit(0))).first()[0]
-    mean = (F.col("log_p") + AVERAGE_WORDS * F.lit(average or 0.0)) / (F.col("words") + AVERAGE_WORDS)
+    counts = stored(count_grams(texts.join(ids, "doc_id", "left_semi")), "gram-counts")
+    summed = add_weights(docs, counts).join(ids.withColumn("trusted", F.lit(True)), "doc_id", "left")
+    log_p = F.when(F.col("trusted"), F.col("others")).otherwise(F.col("all"))
+    summed = stored(summed.select("doc_id", "lang", "words", "length", "trusted", log_p.alias("log_p")), "log-probabilities")
+
+    per_word = lambda column: F.sum(column) / F.nullif(F.sum("words"), F.lit(0))
+    average, length = summed.where("trusted").agg(per_word("log_p"), per_word("length")).first()
+    size = F.col("length") / F.lit(length or 1.0)
+    mean = (F.col("log_p") + AVERAGE_WORDS * F.lit(average or 0.0)) / (size + AVERAGE_WORDS)
     scored = summed.select("doc_id", "lang", "trusted", F.exp(-mean).alias("perplexity"))
     limit = (F.percentile_approx("perplexity", QUANTILE, 10_000) * SLACK).alias("most")
     trusted = scored.where("trusted")
