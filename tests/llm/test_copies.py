@@ -8,6 +8,8 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import GroupedData
+from pyspark.sql import functions as F
 
 from tidyspark.llm import exact_copies, near_copies, repeated_passages
 from tidyspark.llm.links import connected_components
@@ -84,6 +86,24 @@ def test_near_copies_match_brute_force(make, monkeypatch, block):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in found)
 
 
+def test_shared_boilerplate_makes_no_large_group(make, monkeypatch):
+    """Texts with much in common that are no near copies are compared in groups of bounded size."""
+    monkeypatch.setattr(near_copies, "BLOCK_ROWS", 20)
+    monkeypatch.setattr(near_copies, "SHARED_ROWS", 1)
+    sizes, run = [], GroupedData.applyInPandas
+
+    def counted(groups, *args):
+        sizes.append(groups.count().agg(F.max("count")).first()[0] or 0)
+        return run(groups, *args)
+
+    monkeypatch.setattr(GroupedData, "applyInPandas", counted)
+    boilerplate = " ".join(f"b{i}" for i in range(60))
+    texts = [f"{boilerplate} " + " ".join(f"t{i}x{j}" for j in range(60)) for i in range(300)]
+    found = near_copies.find_near_copies(make([*texts, texts[7] + " more"])).collect()
+    assert {r["doc_id"] for r in found if not r["kept"]} == {301}
+    assert max(sizes) < 100
+
+
 def test_signatures_within_the_distance_share_a_key():
     r = random.Random(4)
     distance = near_copies.distance_for(0.8)

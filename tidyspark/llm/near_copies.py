@@ -8,8 +8,9 @@ chunk is a key once for every value left out, so such texts always share a key.
 
 Texts that share keys form families. Within a family signatures are compared
 first and whole shingle sets decide. Equal sets count once throughout. A large
-family is split into blocks that hold its first texts too; texts outside its
-main component then meet every block, so no link between components is lost.
+family is split into blocks that all hold a few of its texts; texts outside its
+main component then meet those of other blocks whose signatures are near, which
+share a key with them, so no link between components is lost.
 """
 
 from __future__ import annotations
@@ -105,9 +106,10 @@ def sign_documents(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_shingles long, set_id binary, signature binary")
 
 
-def chunk_keys(signed: DataFrame, distance: int) -> DataFrame:
-    """(key, id) for every key of every signature."""
-    kind = signed.schema["id"].dataType.simpleString()
+def chunk_keys(signed: DataFrame, distance: int, *carried: str) -> DataFrame:
+    """key, id and the columns ``carried`` for every key of every signature."""
+    carried = ("id", *carried)
+    kinds = ", ".join(f"{c} {signed.schema[c].dataType.simpleString()}" for c in carried)
     choices = chunk_choices(distance)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,9 +119,9 @@ def chunk_keys(signed: DataFrame, distance: int) -> DataFrame:
                 factors = np.random.default_rng(5).integers(1, 2**63, VALUES, dtype=np.uint64) | np.uint64(1)
                 for i, choice in enumerate(choices):
                     keys = ((s[:, choice] + np.uint64(i + 1)) * factors[choice]).sum(axis=1, dtype=np.uint64) ^ np.uint64(i * 0x9E3779B97F4A7C15 % 2**64)
-                    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), part.column("id")], ["key", "id"])
+                    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), *map(part.column, carried)], ["key", *carried])
 
-    return signed.select("id", "signature").mapInArrow(run, f"key long, id {kind}")
+    return signed.select(*dict.fromkeys((*carried, "signature"))).mapInArrow(run, f"key long, {kinds}")
 
 
 def families(signed: DataFrame, distance: int) -> DataFrame:
@@ -149,6 +151,49 @@ class Members:
         return near[[100 * n >= self.percent * (a + self.sizes[j] - n) for n, j in zip(common, near.tolist())]] if len(near) else near
 
 
+def meetings(split: DataFrame, distance: int) -> DataFrame:
+    """(id, low, high): the pairs of blocks in which texts have to be compared whole.
+
+    ``split`` has id, signature, block, part and asks. Texts meet if one asks,
+    their parts differ and their signatures are near. Only texts with a common
+    key are looked at, those of a frequent key in pairs of pieces.
+    """
+    kind = split.schema["id"].dataType.simpleString()
+    busy = chunk_keys(split, distance, "part", "asks").groupBy("key").agg(
+        F.count("*").alias("n"), F.max("asks").alias("asked"), (F.min("part") != F.max("part")).alias("mixed")
+    )
+    busy = stored(busy.where("asked and mixed").select("key", F.ceil(F.col("n") / BLOCK_ROWS).alias("pieces"), "n"), "near-busy-keys")
+    # Rare keys are handed to tasks together, about as many texts at a time as a block has.
+    bundles = (busy.where("pieces = 1").agg(F.sum("n")).first()[0] or 0) // BLOCK_ROWS + 1
+    keyed = chunk_keys(split, distance, "signature", "block", "part", "asks")
+    keyed = keyed.where(may_be_in(F.col("key"), busy.select("key"))).join(busy.drop("n"), "key")
+    keyed = keyed.withColumn("piece", F.pmod(F.xxhash64("id", F.lit(2)), "pieces"))
+    keyed = keyed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1)))
+    bundle = F.when(F.col("pieces") == 1, F.pmod("key", F.lit(bundles))).otherwise(F.col("key")).alias("bundle")
+
+    def meet(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("key", ignore_index=True)
+        key, ids, block, part, piece = (rows[c].to_numpy() for c in ("key", "id", "block", "part", "piece"))
+        signatures = np.frombuffer(b"".join(rows["signature"]), np.uint16).reshape(-1, VALUES)
+        asks, across = rows["asks"].to_numpy(bool), len(np.unique(piece)) > 1
+        starts, ends = np.searchsorted(key, key, "left"), np.searchsorted(key, key, "right")
+        found = set()
+        for i in np.flatnonzero(asks).tolist():
+            own = slice(starts[i], ends[i])
+            fits = part[own] != part[i]
+            if across:
+                fits &= piece[own] != piece[i]
+            others = starts[i] + np.flatnonzero(fits)
+            for j in others[(signatures[others] != signatures[i]).sum(axis=1) <= distance].tolist():
+                low, high = sorted((int(block[i]), int(block[j])))
+                found |= {(ids[i], low, high), (ids[j], low, high)}
+        return pd.DataFrame(list(found), columns=["id", "low", "high"])
+
+    pieces = [F.least("piece", "other").alias("first"), F.greatest("piece", "other").alias("last")]
+    groups = keyed.select("key", "id", "signature", "block", "part", "asks", "piece", bundle, *pieces).groupBy("bundle", "first", "last")
+    return groups.applyInPandas(meet, f"id {kind}, low long, high long").distinct()
+
+
 def family_links(members: DataFrame, similarity: float, distance: int) -> DataFrame:
     """Links (a, b) that connect exactly the texts connected by similarity.
 
@@ -191,8 +236,9 @@ def family_links(members: DataFrame, similarity: float, distance: int) -> DataFr
     parts = split.groupBy("family", "part").agg(F.count("*").alias("n"))
     main = stored(parts.groupBy("family").agg(F.max_by("part", F.struct("n", "part")).alias("main")), "near-main")
     split = split.join(main, "family").withColumn("asks", F.col("part") != F.col("main"))
-    spread = split.withColumn("block", F.explode(F.when(F.col("asks"), everywhere).otherwise(F.array("block"))))
-    between = spread.select("family", "block", "id", "signature", "shingles", "part", "asks").groupBy("family", "block")
+    split = stored(split.select("id", "family", "block", "signature", "part", "asks"), "near-split")
+    met = stored(meetings(split, distance), "near-meetings").join(split.select("id", "part", "asks"), "id")
+    between = met.join(members, "id").select("family", "low", "high", "id", "signature", "shingles", "part", "asks").groupBy("family", "low", "high")
     return within.union(between.applyInPandas(search_between, schema))
 
 
