@@ -1,10 +1,10 @@
 """Mix sources to target weights, in equal blocks of words.
 
 Each source gets a share of the corpus by its weight, but at most three times
-its own size. Its documents are dealt into shards of bounded size; blocks of
-equal word count go to the shards by the highest quotients (Sainte-Laguë), so
-every shard has an integer quota that it fills alone, from its documents in
-seeded order, passing over them again where the quota exceeds its size.
+its own size. Its documents are dealt into shards of bounded size. Every shard
+rounds its share to whole blocks of words and fills that quota alone, from its
+documents in seeded order, passing over them again where the quota exceeds its
+size.
 
 Only DataFrame functions are used.
 """
@@ -56,10 +56,8 @@ def source_targets(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> Data
 def block_quota(share: Column) -> Column:
     """The number of blocks for a shard that should get ``share`` words.
 
-    Highest quotients: a shard's claims to its first, second, third ... block
-    are its share over 1, 3, 5 ..., and every claim of half a block or more
-    wins. That is the apportionment with the least bias between large and
-    small, and each shard can work it out alone.
+    The share is rounded to the nearest number of blocks, which each shard can
+    work out alone. A share of less than half a block gets none.
     """
     return F.floor(share / BLOCK_WORDS + 0.5)
 
