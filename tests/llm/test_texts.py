@@ -9,7 +9,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tidyspark.llm import language, packing, piece_bpe, quality_rules, secrets, source_mix, trusted_model
 
@@ -187,12 +186,16 @@ def test_mix_meets_targets(spark):
         assert all(0 <= r["taken"] <= 3 * r["size"] and r["taken"] == again[r["doc_id"]] for r in own)
 
 
-def test_mixed_rows_hold_the_words_taken(make):
-    docs = make([f" one two\tthree {i}\n" * 4 for i in range(30)] + [None, ""]).union(make([(99, "a b c")], source=None))
+def test_mixed_rows_are_whole_documents(make):
+    """Also where a quota ends inside one: it is taken if that is nearer to the quota."""
+    docs = make([f" one two\tthree {i}\n" * (4 + i) for i in range(30)] + [None, ""]).union(make([(99, "a b c")], source=None))
     mixed = source_mix.mixed_documents(docs)
-    taken = source_mix.mix_sources(source_mix.document_sizes(docs)).agg(F.sum("taken")).first()[0]
+    sizes = source_mix.mix_sources(source_mix.document_sizes(docs)).collect()
+    assert any(r["taken"] % r["size"] for r in sizes if r["size"])
+    want = Counter({r["doc_id"]: int(r["taken"] / r["size"] + 0.5) for r in sizes if r["size"]})
+    rows = {r["doc_id"]: r for r in docs.collect()}
     assert mixed.columns == docs.columns
-    assert mixed.agg(F.sum(source_mix.word_count(F.col("text")))).first()[0] == taken
+    assert Counter(mixed.collect()) == Counter({rows[i]: n for i, n in want.items() if n})
     assert source_mix.mixed_documents(docs.limit(0)).count() == 0
 
 

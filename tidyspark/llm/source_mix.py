@@ -98,19 +98,17 @@ def document_sizes(docs: DataFrame) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, seed: int = 1) -> DataFrame:
-    """The mix as rows: each document once per full pass, plus its first words where a block ends inside it.
+    """The mix as rows: each document once per full pass, and once more where a quota ends in its second half.
 
-    Columns are those of ``docs``; all but text are carried unchanged.
+    Texts are always whole, and rows those of ``docs``, unchanged.
     """
     row = F.struct(*(f"`{c}`" for c in docs.columns)).alias("_row")
     sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), row), "mix-rows")
-    left = F.col("taken") - F.col("_pass") * F.col("size")
-    start = F.split(F.col("_row.text"), f"(?<={WHITE_SPACE})(?!{WHITE_SPACE})")  # words with the white space behind them
-    lead = F.when(F.regexp_like(F.col("_row.text"), F.lit(f"^{WHITE_SPACE}")), 1).otherwise(0)
-    text = F.when(left >= F.col("size"), F.col("_row.text")).otherwise(F.array_join(F.slice(start, 1, left.cast("int") + lead), ""))
+    copies = F.floor(F.col("taken") / F.greatest("size", F.lit(1)) + 0.5).cast("int")
     return (
         mix_sources(sized, seed)
-        .where(F.col("taken") > 0)
-        .withColumn("_pass", F.explode(F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")).cast("int") - 1)))
-        .select(*(text.alias(c) if c == "text" else F.col(f"_row.`{c}`") for c in docs.columns))
+        .withColumn("_copies", copies)
+        .where("_copies > 0")
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+        .select("_row.*")
     )
