@@ -7,15 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tidyspark.llm import (
-    exact_copies, language, near_copies, packing, piece_bpe, quality_rules, repeated_passages, secrets, source_mix, trusted_model,
+    exact_copies, language, near_copies, packing, piece_bpe, quality_rules, repeated_passages, secrets, sequences, source_mix,
+    trusted_model,
 )
 from tidyspark.llm.stored import documents
 
 PIECE_MODEL = "piece_bpe_32k.model"
+WORD_TOKENIZER = "word_bpe_49k.json"
+
+
+def tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def piece_model() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+    return tokenizer(PIECE_MODEL)
 
 
 def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +73,8 @@ def find_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as rows of 2,048 token ids, ready for training."""
     return packing.pack_documents(documents(spark, data_dir), piece_model())
+
+
+def pack_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in as few sequences of at most 4,096 token ids as possible."""
+    return sequences.piece_digests(sequences.pack_corpus(documents(spark, data_dir), tokenizer(WORD_TOKENIZER)))
