@@ -7,13 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tidyspark.llm import (
-    exact_copies, language, near_copies, packing, piece_bpe, quality_rules, repeated_passages, secrets, sequences, source_mix,
+    alignment, exact_copies, language, near_copies, packing, piece_bpe, quality_rules, repeated_passages, secrets, sequences, source_mix,
     trusted_model,
 )
 from tidyspark.llm.stored import documents
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def tokenizer(name: str) -> str:
@@ -78,3 +79,8 @@ def pack_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in as few sequences of at most 4,096 token ids as possible."""
     return sequences.piece_digests(sequences.pack_corpus(documents(spark, data_dir), tokenizer(WORD_TOKENIZER)))
+
+
+def align_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary correspond in every text."""
+    return alignment.alignment_digests(alignment.align_tokens(documents(spark, data_dir), tokenizer(BYTE_TOKENIZER), piece_model()))
