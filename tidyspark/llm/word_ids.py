@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable
+from itertools import islice
 
 import numpy as np
 from pyspark import SparkFiles
@@ -37,6 +38,14 @@ def spaced_words(text: str) -> list[str]:
     return [part[1:] for part in _WORD_START.split(text) if part]
 
 
+class Numbers(dict):
+    """Numbers words from 0 in the order in which they are first asked for."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
+
+
 class WordIds:
     """Encodes texts word by word and keeps the words it has met."""
 
@@ -45,7 +54,7 @@ class WordIds:
         self.clear()
 
     def clear(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known = Numbers()
         self.starts = np.zeros(1, np.int64)
         self.ids = np.empty(0, np.int32)
 
@@ -59,14 +68,14 @@ class WordIds:
             own = self.words(text)
             counts.append(len(own))
             words += own
-        new = list(set(words).difference(self.known))
+        before = len(self.known)
+        at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        new = list(islice(self.known, before, None))
         if new:
             found = self.encode_words(new)
             sizes = np.fromiter(map(len, found), np.int64, len(found))
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
             self.ids = np.r_[self.ids, np.fromiter((i for ids in found for i in ids), np.int32, int(sizes.sum()))]
             self.starts = np.r_[self.starts, self.starts[-1] + np.cumsum(sizes)]
-        at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
         lengths = self.starts[at + 1] - self.starts[at]
         ends = np.r_[0, np.cumsum(lengths)][np.r_[0, np.cumsum(counts, dtype=np.int64)]]
         return take_spans(self.ids, self.starts[at], lengths), np.diff(ends)
