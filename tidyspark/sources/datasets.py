@@ -9,6 +9,8 @@ delivered dialect is available for export.
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -77,6 +79,27 @@ def write_dataset(
     return path
 
 
+def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Let ``write`` fill a new folder beside ``path``, then put that in its place.
+
+    Until the new folder is complete readers find the old one, also if writing
+    fails. The old folder is kept under a hidden name, ``.replaced-...``, since
+    queries may still be reading it; remove it when they are done.
+    """
+    fs_path = spark._jvm.org.apache.hadoop.fs.Path
+    target = fs_path(path)
+    mark = f"{target.getName()}-{uuid.uuid4().hex[:12]}"
+    fresh = fs_path(target.getParent(), f".new-{mark}")
+    write(fresh.toString())
+    file_system = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    moves = [(fresh, target)]
+    if file_system.exists(target):
+        moves.insert(0, (target, fs_path(target.getParent(), f".replaced-{mark}")))
+    for source, goal in moves:
+        if not file_system.rename(source, goal):
+            raise OSError(f"cannot move {source.toString()} to {goal.toString()}")
+
+
 def load_dataset(
     spark: SparkSession,
     root: str,

@@ -27,6 +27,8 @@ regular expression inside the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -204,14 +206,20 @@ def parse_landing(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``record_no`` counts data records from 1.  Data records are not padded
     to the header width (see ``scan_csv``).
     """
-    records = parse_records(lines)
-    headers = records.where(F.col("record") == 1).select(
-        "file_id", split_fields(F.col("text"), empty_as_null=False).alias("header")
-    )
+    return headers_and_data(parse_fields(lines))
+
+
+def parse_fields(lines: DataFrame) -> DataFrame:
+    """All records with their fields, ``(file_id, record, fields)``, to be stored and then split into headers and data."""
+    return parse_records(lines).select("file_id", "record", split_fields(F.col("text"), empty_as_null=False).alias("fields"))
+
+
+def headers_and_data(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    headers = records.where(F.col("record") == 1).select("file_id", F.col("fields").alias("header"))
     data = records.where(F.col("record") > 1).select(
         "file_id",
         (F.col("record") - 1).cast("int").alias("record_no"),
-        split_fields(F.col("text")).alias("fields"),
+        F.transform("fields", lambda v: F.nullif(v, F.lit(""))).alias("fields"),
     )
     return headers, data
 
@@ -244,23 +252,28 @@ def scan_csv(files: DataFrame, headers: DataFrame, data: DataFrame) -> DataFrame
 NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
-def raw_records(files: DataFrame, headers: DataFrame, data: DataFrame, dataset: str) -> DataFrame:
+def raw_records(
+    files: DataFrame, headers: DataFrame, data: DataFrame, dataset: str, columns: Sequence[str] | None = None
+) -> DataFrame:
     """All data records of a dataset's files as one table, columns matched by normalized header.
 
     A dataset comes as ``<dataset>.csv`` or in parts, ``<dataset>-<number>.csv``.
     Text stays as delivered and empty cells are null.  Columns named by digits
     are years: their cells are numbers, or null if they are none.  A file
     without a column has null there.  ``delivery`` and ``source_file`` say where
-    a row came from.
+    a row came from.  With ``columns`` only these are returned, and with them
+    ``modified_at`` of the file and ``record_no``, which together give the order of delivery.
     """
     name = rf"^\Q{dataset}\E(-[0-9]+)?\.csv$"
+    place = [] if columns is None else ["modified_at"]
     selected = files.where(F.regexp_like("file_name", F.lit(name))).select(
-        "file_id", "delivery", F.col("file_name").alias("source_file")
+        "file_id", "delivery", F.col("file_name").alias("source_file"), *place
     )
     named = headers.join(selected.select("file_id"), "file_id").select("file_id", F.transform("header", lambda h: normalize_name_col(h)).alias("_names"))
     # Column names over all layouts: a handful, in order of their first place.
     places = named.select(F.posexplode("_names").alias("_place", "_name")).where(~is_unnamed_col(F.col("_name")) & (F.col("_name") != ""))
-    columns = [r["_name"] for r in places.groupBy("_name").agg(F.min("_place").alias("_place")).orderBy("_place", "_name").collect()]
+    if columns is None:
+        columns = [r["_name"] for r in places.groupBy("_name").agg(F.min("_place").alias("_place")).orderBy("_place", "_name").collect()]
 
     def cell(column: str) -> Column:
         text = F.get("fields", F.array_position("_names", column).cast("int") - 1)
@@ -268,7 +281,8 @@ def raw_records(files: DataFrame, headers: DataFrame, data: DataFrame, dataset:
             text = F.when(F.regexp_like(text, F.lit(NUMBER_PATTERN)), F.trim(text).try_cast("double"))
         return text.alias(column)
 
-    return data.join(named, "file_id").join(selected, "file_id").select("delivery", "source_file", *map(cell, columns))
+    place += ["record_no"] if place else []
+    return data.join(named, "file_id").join(selected, "file_id").select("delivery", "source_file", *place, *map(cell, columns))
 
 
 INT_PATTERN = r"^[+-]?[0-9]+$"
