@@ -193,7 +193,7 @@ def _assign_sessions(d: DataFrame) -> DataFrame:
 
 
 _WALK_SCHEMA = (
-    "request_id long, client string, route string, window_us long, rank int, over_quota boolean"
+    "request_id long, client string, route string, us long, window_us long, rank int, over_quota boolean"
 )
 
 
@@ -250,6 +250,7 @@ def _walk_windows(period_micros: int, quota: int):
                     "request_id": pdf["request_id"].to_numpy(),
                     "client": client,
                     "route": route,
+                    "us": us,
                     "window_us": opens,
                     "rank": ranks,
                     "over_quota": ranks > quota,
@@ -260,7 +261,7 @@ def _walk_windows(period_micros: int, quota: int):
 
 
 def limiter_windows(
-    log: DataFrame, quota: int = DEFAULT_QUOTA, period_micros: int = MICROS_PER_MINUTE
+    log: DataFrame, quota: int = DEFAULT_QUOTA, period_micros: int = MICROS_PER_MINUTE, with_ts: bool = False
 ) -> DataFrame:
     """Replay the live limiter: a window opens at a request and lasts ``period``.
 
@@ -270,7 +271,8 @@ def limiter_windows(
     a whole period, the log is cut into sessions at such pauses (found with
     per-period buckets, see above).  Sessions are hash-partitioned, sorted
     within partitions, and walked in order over Arrow batches
-    (``mapInPandas``), so many small sessions share one Python call.
+    (``mapInPandas``), so many small sessions share one Python call.  With
+    ``with_ts`` the result also tells each request's own time.
     """
     d = log.select("request_id", "client", "route", "ts")
     sessions = _assign_sessions(_session_starts(d, period_micros))
@@ -284,4 +286,5 @@ def limiter_windows(
     return walked.select(
         "request_id", "client", "route",
         F.timestamp_micros("window_us").alias("window_start"), "rank", "over_quota",
+        *([F.timestamp_micros("us").alias("ts")] if with_ts else []),
     )

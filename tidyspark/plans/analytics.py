@@ -4,14 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidyspark.operators import analytics
+from tidyspark.operators import analytics, mart
 from tidyspark.plans.cleaning import (
     CLEAN_COUNTRIES_SQL,
+    CLEAN_COUNTRY_SERIES_SQL,
     CLEAN_FOOTNOTES_SQL,
     CLEAN_INDICATOR_DATA_LENIENT_SQL,
     CLEAN_INDICATOR_DATA_SQL,
+    CLEAN_SERIES_SQL,
     cleaned,
 )
+from tidyspark.session import run_dir
+from tidyspark.sources.datasets import load_dataset, write_dataset
 
 
 def footnote_years_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +40,14 @@ def indicator_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.indicator_coverage(cleaned(spark, data_dir, "FINDEXData", indicator_how="all"))
 
 
+def build_indicator_mart(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every indicator value with its region, income group, topic, notes and footnotes, stored as dataset ``FINDEXMart``."""
+    names = ("FINDEXData", "FINDEXCountry", "FINDEXSeries", "FINDEXCountry-Series", "FINDEXFootNote")
+    root = root or run_dir(spark, "mart")
+    write_dataset(mart.build_indicator_mart(*(cleaned(spark, data_dir, name) for name in names)), root, "FINDEXMart")
+    return load_dataset(spark, root, "FINDEXMart")
+
+
 # ------------------------------------------------------------------------
 # The same queries in SQL (DuckDB dialect) over the raw tables, used to test the jobs.
 
@@ -76,3 +88,21 @@ FROM (SELECT country_code, year, indicator_code, count(value) AS n_values, count
       GROUP BY country_code, year, indicator_code)
 GROUP BY country_code, year
 """
+
+_SOLE = "CASE WHEN count(DISTINCT nullif({c}, 'N/A')) = 1 THEN min(nullif({c}, 'N/A')) END AS {c}"
+_TEXTS = "coalesce(list_sort(list(DISTINCT description) FILTER (WHERE upper(description) <> 'N/A')), []::VARCHAR[])"
+
+BUILD_INDICATOR_MART_SQL = f"""
+WITH d AS (SELECT *, upper(trim(country_code)) AS ck, upper(trim(indicator_code)) AS sk FROM ({CLEAN_INDICATOR_DATA_SQL})),
+c AS (SELECT upper(trim(country_code)) AS ck, {_SOLE.format(c="region")}, {_SOLE.format(c="income_group")}
+      FROM ({CLEAN_COUNTRIES_SQL}) GROUP BY ck HAVING ck <> 'N/A'),
+s AS (SELECT upper(trim(series_code)) AS sk, {_SOLE.format(c="topic")} FROM ({CLEAN_SERIES_SQL}) GROUP BY sk HAVING sk <> 'N/A'),
+n AS (SELECT upper(trim(countrycode)) AS ck, upper(trim(seriescode)) AS sk, {_TEXTS} AS notes
+      FROM ({CLEAN_COUNTRY_SERIES_SQL}) GROUP BY ck, sk HAVING ck <> 'N/A' AND sk <> 'N/A'),
+f AS (SELECT upper(trim(countrycode)) AS ck, upper(trim(seriescode)) AS sk, year, {_TEXTS} AS footnotes
+      FROM ({CLEAN_FOOTNOTES_SQL}) GROUP BY ck, sk, year HAVING ck <> 'N/A' AND sk <> 'N/A')
+SELECT country_name, country_code, indicator_name, indicator_code, d.year, value, region, income_group, topic,
+       coalesce(notes, []::VARCHAR[]) AS notes, coalesce(footnotes, []::VARCHAR[]) AS footnotes
+FROM d LEFT JOIN c ON d.ck = c.ck LEFT JOIN s ON d.sk = s.sk LEFT JOIN n ON d.ck = n.ck AND d.sk = n.sk
+LEFT JOIN f ON d.ck = f.ck AND d.sk = f.sk AND d.year = f.year
+"""
