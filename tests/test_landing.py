@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import csv
 import io
+import os
 import random
 from datetime import datetime
 
@@ -278,3 +279,46 @@ def test_raw_table_matches_columns_by_name(spark):
         "K07": ("FINDEXData.csv", None, None),
         "UGA": ("FINDEXData-00001.csv", 2.5, '5" pipe'),
     }
+
+
+def _served(spark, report, root):
+    rows = {r.dataset: tuple(r) for r in report.collect()}
+    stored = {name: sorted(map(str, load_dataset(spark, root, name).collect())) for name in rows}
+    assert all(len(stored[name]) == row[3] for name, row in rows.items())
+    return rows, stored
+
+
+def test_served_datasets_are_the_same_after_one_run_or_several(spark, scratch):
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    files, lines = (spark.read.parquet(f"{data}/landing_{t}.parquet") for t in ("files", "lines"))
+    once = _served(spark, jobs.refresh_served(spark, files, lines, f"{scratch}/once"), f"{scratch}/once")
+    times = [r[0] for r in files.select("modified_at").distinct().orderBy("modified_at").collect()]
+    cuts = [times[len(times) // 3], times[-1]]
+    for upto in (*cuts, cuts[-1]):  # the last run is repeated
+        report = jobs.refresh_served(spark, files.where(F.col("modified_at") <= F.lit(upto)), lines, f"{scratch}/steps")
+    assert _served(spark, report, f"{scratch}/steps") == once
+    by_file = {(r.delivery, r.file_name): r for r in jobs.clean_landing_zone(spark, files, lines, f"{scratch}/all").collect()}
+    order = sorted(landing.discover_files(files).join(files.select("file_id", "modified_at"), "file_id").collect(), key=lambda f: (f.modified_at, f.file_id))
+    expected = {}
+    for f in order:
+        result, name = by_file[f.delivery, f.file_name], f.file_name.removesuffix(".csv")
+        if result.status == "saved":
+            expected[name] = (name, f.delivery, f.modified_at, result.rows, 0)
+        elif name in expected:
+            expected[name] = (*expected[name][:4], expected[name][4] + 1)
+    assert once[0] == expected
+    for name, row in expected.items():
+        assert sorted(map(str, load_dataset(spark, f"{scratch}/all/{row[1]}", name).collect())) == once[1][name]
+
+
+def test_a_copy_that_fails_leaves_the_one_before_it_in_service(spark, zone, scratch, monkeypatch):
+    files, lines = zone
+    root = f"{scratch}/served"
+    jobs.refresh_served(spark, files, lines, root)
+    before = load_dataset(spark, root, "FINDEXCountry-Series").collect()
+    newer = files.where("file_id = 2").withColumns({"delivery": F.lit("d9"), "modified_at": F.lit(datetime(2026, 3, 1))})
+    with monkeypatch.context() as patch:
+        patch.setattr(jobs, "clean_table", lambda df, spec: df.select(F.raise_error(F.lit("broken")).alias("x")))
+        report = {r.dataset: r for r in jobs.refresh_served(spark, newer, lines, root).collect()}
+    assert load_dataset(spark, root, "FINDEXCountry-Series").collect() == before
+    assert (report["FINDEXCountry-Series"].delivery, report["FINDEXCountry-Series"].stale_runs) == ("d1", 1)
