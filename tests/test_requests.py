@@ -124,6 +124,22 @@ def test_limiter_windows_with_a_longer_period(spark, log, log_rows):
     assert got == brute_limiter(log_rows, 50, period)
 
 
+@pytest.mark.parametrize("period", [60_000_000, 7_000_000, 1_000_000])
+def test_limiter_windows_of_clients_that_never_pause(spark, period):
+    """Busy clients are walked in chunks of time by many tasks; made-up requests, mostly without a pause of a period."""
+    random.seed(period)
+    start, rows = datetime(2026, 1, 5, tzinfo=timezone.utc), []
+    for client in ("a", "b", "c"):
+        at = 0
+        for _ in range(1500 if client != "c" else 30):
+            at += random.choice([0, 1, 300_000, 900_000, 5_000_000, 20_000_000 if client == "a" else 70_000_000])
+            rows.append((len(rows), start + timedelta(microseconds=at), start, client, "/data/", 200))
+    log = spark.createDataFrame(rows + rows[:50], "request_id long, ts timestamp, logged_at timestamp, client string, route string, status int")
+    found = quota.limiter_windows(log, quota=5, period_micros=period, hot_rows=500)
+    got = {r.request_id: (r.w, r.rank, r.over_quota) for r in found.withColumn("w", F.unix_micros("window_start")).collect()}
+    assert got == brute_limiter(rows, 5, period) and found.count() == len(rows)
+
+
 @pytest.mark.parametrize("hot_rows", [10, 1_000_000])
 def test_rank_in_groups_equals_row_number(spark, hot_rows):
     df = spark.range(0, 3000).select(

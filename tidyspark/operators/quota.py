@@ -260,8 +260,93 @@ def _walk_windows(period_micros: int, quota: int):
     return walk
 
 
+#: Periods that one task walks for a client and route with very many requests.
+CHUNK_PERIODS = 10
+_CHUNK = ["client", "route", "_chunk"]
+
+
+def _window_map(period_micros: int):
+    """For a chunk of requests: which window is open at its end, given when the one open at its start ends.
+
+    A window that ends by ``upto[i]`` at the latest, and after ``upto[i - 1]``,
+    leads to one that opens at ``opens[i]`` and holds ``counts[i]`` requests of
+    the chunk.  Windows that begin apart soon meet, so few entries are left.
+    """
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        us = np.sort(pdf["_us"].to_numpy(np.int64))
+        n = len(us)
+        after = np.searchsorted(us, us + period_micros)  # where the next window opens
+        last = np.where(after < n, after, np.arange(n))
+        while (last[last] != last).any():
+            last = last[last]
+        start = pdf["_chunk"].iloc[0] * CHUNK_PERIODS * period_micros
+        firsts = np.arange(min(n, np.searchsorted(us, start + period_micros) + 1))
+        firsts = firsts[np.append(np.diff(last[firsts]) != 0, True)]
+        row = {c: [pdf[c].iloc[0]] for c in _CHUNK}
+        return pd.DataFrame(row | {"upto": [us[firsts]], "opens": [us[last[firsts]]], "counts": [n - last[firsts]]})
+
+    return run
+
+
+def _chain_chunks(period_micros: int):
+    """The window open at the start of each chunk of a client and route, from the maps of the chunks before it."""
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_chunk")
+        found, before, opened, count = [], None, 0, 0
+        for chunk, upto, opens, counts in zip(pdf["_chunk"], pdf["upto"], pdf["opens"], pdf["counts"]):
+            if before != chunk - 1 or opened + period_micros <= chunk * CHUNK_PERIODS * period_micros:
+                opened, count = np.iinfo(np.int64).min // 2, 0
+            found.append((opened, count))
+            i = int(np.searchsorted(upto, opened + period_micros))
+            opened, count = (int(opens[i]), int(counts[i])) if i < len(upto) else (opened, count)
+            before = chunk
+        return pdf[_CHUNK].assign(opened=[o for o, _ in found], count=[c for _, c in found])
+
+    return run
+
+
+def _walk_chunk(period_micros: int, quota: int):
+    def run(pdf: pd.DataFrame, entry: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["_us", "request_id"])
+        us = pdf["_us"].to_numpy(np.int64)
+        opens, ranks = np.empty(len(us), np.int64), np.empty(len(us), np.int32)
+        opened, count, at = int(entry["opened"].iloc[0]), int(entry["count"].iloc[0]), 0
+        while at < len(us):
+            end = int(np.searchsorted(us, opened + period_micros))
+            opens[at:end], ranks[at:end] = opened, count + np.arange(1, end - at + 1)
+            if end < len(us):
+                opened, count = us[end], 0
+            at = end
+        return pd.DataFrame(
+            {"request_id": pdf["request_id"], "client": pdf["client"], "route": pdf["route"], "us": us, "window_us": opens, "rank": ranks, "over_quota": ranks > quota}
+        )
+
+    return run
+
+
+def _hot_windows(log: DataFrame, quota: int, period_micros: int) -> DataFrame:
+    """Replay the limiter for clients with very many requests, a chunk of time per task.
+
+    Which window is open at the start of a chunk depends on all chunks before
+    it.  So each chunk first tells, for every way it may begin, how it ends;
+    these small maps are followed from chunk to chunk; then all chunks are
+    walked in parallel.
+    """
+    chunk = F.floor(F.unix_micros("ts") / F.lit(CHUNK_PERIODS * period_micros)).alias("_chunk")
+    rows = log.select("request_id", "client", "route", F.unix_micros("ts").alias("_us"), chunk).distinct()
+    keys = "client string, route string, _chunk long"
+    maps = rows.drop("request_id").groupBy(*_CHUNK).applyInPandas(
+        _window_map(period_micros), f"{keys}, upto array<long>, opens array<long>, counts array<long>"
+    )
+    entries = maps.groupBy("client", "route").applyInPandas(_chain_chunks(period_micros), f"{keys}, opened long, count long")
+    return rows.groupBy(*_CHUNK).cogroup(entries.groupBy(*_CHUNK)).applyInPandas(_walk_chunk(period_micros, quota), _WALK_SCHEMA)
+
+
 def limiter_windows(
-    log: DataFrame, quota: int = DEFAULT_QUOTA, period_micros: int = MICROS_PER_MINUTE, with_ts: bool = False
+    log: DataFrame, quota: int = DEFAULT_QUOTA, period_micros: int = MICROS_PER_MINUTE, with_ts: bool = False,
+    hot_rows: int = HOT_GROUP_ROWS,
 ) -> DataFrame:
     """Replay the live limiter: a window opens at a request and lasts ``period``.
 
@@ -273,8 +358,18 @@ def limiter_windows(
     within partitions, and walked in order over Arrow batches
     (``mapInPandas``), so many small sessions share one Python call.  With
     ``with_ts`` the result also tells each request's own time.
+
+    A client may never pause.  Clients and routes with more than about
+    ``hot_rows`` requests are therefore cut into chunks of time instead (see
+    ``_hot_windows``).
     """
     d = log.select("request_id", "client", "route", "ts")
+    hot = hot_groups(d, ["client", "route"], hot_rows)
+    heavy = None
+    if not hot.isEmpty():
+        hot = F.broadcast(hot)  # at most one key per ``hot_rows`` rows
+        heavy = _hot_windows(d.join(hot, ["client", "route"], "left_semi"), quota, period_micros)
+        d = d.join(hot, ["client", "route"], "left_anti")
     sessions = _assign_sessions(_session_starts(d, period_micros))
     keys = ["client", "route", "_session"]
     ordered = (
@@ -283,6 +378,8 @@ def limiter_windows(
         .sortWithinPartitions(*keys, "_us", "request_id")
     )
     walked = ordered.mapInPandas(_walk_windows(period_micros, quota), _WALK_SCHEMA)
+    if heavy is not None:
+        walked = walked.unionByName(heavy)
     return walked.select(
         "request_id", "client", "route",
         F.timestamp_micros("window_us").alias("window_start"), "rank", "over_quota",
