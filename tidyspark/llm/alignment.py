@@ -20,7 +20,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidyspark.llm.piece_bpe import encoder, share_model, take_spans
+from tidyspark.llm.piece_bpe import encoder, share_model
 from tidyspark.llm.stored import stored
 from tidyspark.llm.text import slices
 from tidyspark.llm.word_ids import word_encoder
@@ -166,10 +166,9 @@ def group_texts(a: Tokens, b: Tokens, i: np.ndarray, j: np.ndarray) -> tuple[pa.
     mark = np.full(len(ids), ord(","), np.uint8)
     ids[at_a], ids[at_b] = a.ids, b.ids
     mark[at_a[last_a]], mark[at_b[last_b]] = ord("|"), ord(";")
-    table, starts = decimal_texts(int(ids.max(initial=0)) + 1)
-    widths = np.diff(starts)[ids]
-    flat = take_spans(table, starts[ids], widths)
-    ends = np.r_[0, np.cumsum(widths)]
+    _, offsets, data = decimal_texts(int(ids.max(initial=0)) + 1).take(pa.array(ids)).buffers()
+    ends = np.frombuffer(offsets, np.int64)[: len(ids) + 1]
+    flat = np.frombuffer(data or b"", np.uint8)[: ends[-1]].copy()
     flat[ends[1:] - 1] = mark
     # The mark behind a text's last group goes.
     rows = ends[a.rows + b.rows]
@@ -183,15 +182,14 @@ def group_texts(a: Tokens, b: Tokens, i: np.ndarray, j: np.ndarray) -> tuple[pa.
     return texts, np.diff(groups)
 
 
-_decimals: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+_decimals: dict[int, pa.Array] = {}
 
 
-def decimal_texts(count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers below ``count`` as text with one more character each, in a row, and where each starts."""
+def decimal_texts(count: int) -> pa.Array:
+    """The numbers from 0 to at least ``count`` - 1 as text with one more character each."""
     size = 1 << count.bit_length()
     if size not in _decimals:
-        texts = [b"%d," % i for i in range(size)]
-        _decimals[size] = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+        _decimals[size] = pa.array([b"%d," % i for i in range(size)], pa.large_binary())
     return _decimals[size]
 
 

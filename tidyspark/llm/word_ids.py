@@ -8,14 +8,13 @@ from collections.abc import Callable
 from itertools import islice
 
 import numpy as np
+import pyarrow as pa
 from pyspark import SparkFiles
 
-from tidyspark.llm.piece_bpe import take_spans
-
 #: Distinct words and ids that a task keeps before it starts afresh.
 KEPT_WORDS, KEPT_IDS = 1_000_000, 16_000_000
 #: Characters that some regular expression engine takes for white space, and control characters.
-_BLANK = r"\s\x00-\x20\x7f-\xa0 ᠎ -‏ -  -⁯　﻿"
+_BLANK = r"\s\x00-\x20\x7f-\xa0\u1680\u180e\u2000-\u200f\u2028-\u202f\u205f-\u206f\u3000\ufeff"
 _ODD_SPACE = re.compile(f" (?:[{_BLANK}]|$)")
 _WORD_START = re.compile(f"(?= [^{_BLANK}])")
 
@@ -76,9 +75,9 @@ class WordIds:
             sizes = np.fromiter(map(len, found), np.int64, len(found))
             self.ids = np.r_[self.ids, np.fromiter((i for ids in found for i in ids), np.int32, int(sizes.sum()))]
             self.starts = np.r_[self.starts, self.starts[-1] + np.cumsum(sizes)]
-        lengths = self.starts[at + 1] - self.starts[at]
-        ends = np.r_[0, np.cumsum(lengths)][np.r_[0, np.cumsum(counts, dtype=np.int64)]]
-        return take_spans(self.ids, self.starts[at], lengths), np.diff(ends)
+        found = pa.LargeListArray.from_arrays(self.starts, self.ids).take(pa.array(at))
+        ends = found.offsets.to_numpy()[np.r_[0, np.cumsum(counts, dtype=np.int64)]]
+        return found.values.to_numpy(), np.diff(ends)
 
 
 _encoders: dict[tuple[str, bool], WordIds] = {}
