@@ -210,24 +210,24 @@ def test_ingest_landing_groups_files_by_header(spark, scratch):
             f.write(text)
     raw = ingest_landing(spark, scratch)
     got = sorted((r["Country Code"], r["Short Name"], r["Census Year"], r.source_file) for r in raw.collect())
-    assert got == [("KEN", "Kenya", None, "a.csv"), ("UGA", "Uganda", 2014, "b.csv")]
+    assert got == [("KEN", "Kenya", None, "a.csv"), ("UGA", "Uganda", "2014", "b.csv")]
     cleaned = clean_table(raw.drop("source_file"), None)
     assert set(cleaned.columns) == {"country_code", "short_name", "region", "census_year"}
 
 
-def test_ingest_landing_reads_mixed_types_as_text(spark, scratch):
+def test_ingest_landing_keeps_text_as_delivered(spark, scratch):
     from tidyspark.sources.csv import ingest_landing
 
     folder = scratch.removeprefix("file:")
     os.makedirs(folder, exist_ok=True)
     files = {
-        "a.csv": "Code,Census Year\nKEN,2009\n",
-        "b.csv": "Census Year,Code\nn/a,UGA\n",
+        "a.csv": "Code,Census Year,2014\n007,2009,12.5\n",
+        "b.csv": "Census Year,Code,2014\nn/a,UGA,..\n",
     }
     for name, text in files.items():
         with open(os.path.join(folder, name), "w") as f:
             f.write(text)
     raw = ingest_landing(spark, scratch)
     assert dict(raw.dtypes)["Census Year"] == "string"
-    got = sorted((r["Code"], r["Census Year"], r.source_file) for r in raw.collect())
-    assert got == [("KEN", "2009", "a.csv"), ("UGA", "n/a", "b.csv")]
+    got = sorted((r["Code"], r["Census Year"], r["2014"], r.source_file) for r in raw.collect())
+    assert got == [("007", "2009", 12.5, "a.csv"), ("UGA", "n/a", None, "b.csv")]

@@ -33,3 +33,11 @@ def lenient_int(c: Column) -> Column:
     """
     digits = F.regexp_extract(c.cast("string"), LENIENT_INT_PATTERN, 1)
     return digits.try_cast("int")
+
+
+NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
+def lenient_number(c: Column) -> Column:
+    """Text as DOUBLE if it is a decimal number, surrounding white space aside; else null."""
+    return F.when(F.regexp_like(c, F.lit(NUMBER_PATTERN)), F.trim(c).try_cast("double"))

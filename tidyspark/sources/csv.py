@@ -14,10 +14,14 @@ mode does.  Two dialects:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidyspark.functions.text import lenient_number
+
 DIALECTS = {
     "spark": {"header": "true"},
     "rfc4180": {
@@ -43,13 +47,7 @@ def read_delivered_csv(
     return reader.csv(path)
 
 
-def ingest_landing(
-    spark: SparkSession,
-    folder: str,
-    pattern: str = "*.csv",
-    dialect: str = "rfc4180",
-    infer_types: bool = True,
-) -> DataFrame:
+def ingest_landing(spark: SparkSession, folder: str, pattern: str = "*.csv", dialect: str = "rfc4180") -> DataFrame:
     """All delivered files of ``folder`` matching ``pattern`` as one raw table.
 
     Files are listed without recursion (``pattern`` is case-sensitive);
@@ -57,8 +55,8 @@ def ingest_landing(
     columns by position, so files are grouped by their header and each group
     is read with its own scan; the groups are combined by column name, with
     nulls where a group lacks a column.  ``source_file`` names each row's
-    file.  A column whose inferred type differs between groups is read as
-    text in all of them.
+    file.  Text stays as delivered, so the code ``007`` keeps its zeros in
+    every file; only columns named by digits, the years, are numbers.
     """
     listing = (
         spark.read.format("binaryFile")
@@ -68,29 +66,18 @@ def ingest_landing(
         .where("length > 0")
     )
     groups: dict[tuple[str, ...], list[str]] = {}
-    header_reader = spark.read.options(**DIALECTS[dialect])
-    # One row per file: the listing is metadata.  Without type inference a
-    # file's columns come from its first record only.
+    reader = spark.read.options(**DIALECTS[dialect])
+    # One row per file: the listing is metadata.  A file's columns come from its first record only.
     for row in listing.collect():
-        header = tuple(header_reader.csv(row.path).columns)
+        header = tuple(reader.csv(row.path).columns)
         groups.setdefault(header, []).append(row.path)
     if not groups:
         raise FileNotFoundError(f"no non-empty files matching {pattern!r} in {folder}")
-    reader = spark.read.options(**DIALECTS[dialect]).option("inferSchema", str(infer_types).lower())
+
+    def cell(column: str) -> Column:
+        text = F.col(f"`{column}`")
+        return (lenient_number(text) if column.isdigit() else text).alias(column)
+
     scans = [reader.csv(paths) for paths in groups.values()]
-    types: dict[str, set] = {}
-    for scan in scans:
-        for field in scan.schema.fields:
-            types.setdefault(field.name, set()).add(field.dataType.simpleString())
-    mixed = {name for name, kinds in types.items() if len(kinds) > 1}
-    combined = None
-    for scan in scans:
-        scan = scan.select(
-            *[
-                (F.col(f"`{c}`").cast("string") if c in mixed else F.col(f"`{c}`")).alias(c)
-                for c in scan.columns
-            ],
-            F.col("_metadata.file_name").alias("source_file"),
-        )
-        combined = scan if combined is None else combined.unionByName(scan, allowMissingColumns=True)
-    return combined
+    named = [scan.select(*map(cell, scan.columns), F.col("_metadata.file_name").alias("source_file")) for scan in scans]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)

@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyspark.functions.names import is_unnamed_col, normalize_name_col
+from tidyspark.functions.text import lenient_number
 
 CSV_SUFFIX = ".csv"
 BLOCK_LINES = 1 << 16
@@ -249,9 +250,6 @@ def scan_csv(files: DataFrame, headers: DataFrame, data: DataFrame) -> DataFrame
     )
 
 
-NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
-
-
 def raw_records(
     files: DataFrame, headers: DataFrame, data: DataFrame, dataset: str, columns: Sequence[str] | None = None
 ) -> DataFrame:
@@ -278,7 +276,7 @@ def raw_records(
     def cell(column: str) -> Column:
         text = F.get("fields", F.array_position("_names", column).cast("int") - 1)
         if column.isdigit():
-            text = F.when(F.regexp_like(text, F.lit(NUMBER_PATTERN)), F.trim(text).try_cast("double"))
+            text = lenient_number(text)
         return text.alias(column)
 
     place += ["record_no"] if place else []
