@@ -100,54 +100,52 @@ def test_trusted_model_prefers_text_like_the_trusted(make):
     clean = [" ".join(r.choice(["the", "water", "under", "bridge", "runs", "slowly"]) for _ in range(80)) + "." for _ in range(60)]
     docs = make([*clean, "QX%% ZZ## " * 50, None, ""])
     trusted = docs.where("doc_id <= 30")
-    found = {x["doc_id"]: x["kept"] for x in trusted_model.score_documents(docs, trusted).collect()}
+    found = {x["doc_id"]: x["kept"] for x in trusted_model.score_documents(docs, trusted, MODEL).collect()}
     assert not found.pop(61) and all(found.values())
-    assert all(x["kept"] for x in trusted_model.score_documents(docs, trusted.where("false")).collect())
+    assert all(x["kept"] for x in trusted_model.score_documents(docs, trusted.where("false"), MODEL).collect())
 
 
 @pytest.mark.parametrize("frequent", [0, 20, 1 << 21])
 def test_weights_add_up_to_smoothed_bigram_probabilities(make, monkeypatch, frequent):
+    sentencepiece = pytest.importorskip("sentencepiece")
     monkeypatch.setattr(trusted_model, "FREQUENT", frequent)
+    library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
+    encode = lambda text: library.encode(" ".join((text or "").lower().split()), add_bos=True, add_eos=True)
     r = random.Random(8)
     invent = lambda letters: [" ".join(r.choices(letters, range(1, len(letters) + 1), k=r.randint(1, 12))) for _ in range(60)]
-    trusted, others = invent("abcdefghij"), [*invent("efghijklm"), "", None]
+    trusted, others = invent("abcdefghij"), [*invent("efghijklM"), "x\n\ty", "", None]
 
     def discounts(counts):
         n = [0, *(max(1, sum(c == k for c in counts)) for k in range(1, 5))]
         y = n[1] / (n[1] + 2 * n[2])
         return [0, *(min(max(k - (k + 1) * y * n[k + 1] / n[k], 0.1), 0.9 * k) for k in (1, 2, 3))]
 
-    def learn(lines):
-        pairs, words, before = Counter(), set(), {}
-        for line in lines:
-            words.update(line)
-            pairs.update(zip(line, line[1:]))
-        for first, second in pairs:
-            before.setdefault(second, set()).add(first)
-        preceding = {w: len(before.get(w, "x")) for w in words}
-        high, low = discounts(pairs.values()), discounts(preceding.values())
-        unknown = sum(low[min(c, 3)] for c in preceding.values()) / sum(preceding.values()) / (len(words) + 1)
-
-        def probability(word, first=None):
-            own = unknown + (preceding[word] - low[min(preceding[word], 3)]) / sum(preceding.values()) if word in words else unknown
-            after = {b: n for (a, b), n in pairs.items() if a == first}
-            if not after:
-                return own
-            n = after.get(word, 0)
-            return (n - high[min(n, 3)] + sum(high[min(k, 3)] for k in after.values()) * own) / sum(after.values())
-
-        return words, probability
-
-    words, probability = learn([*text.split(), "END"] for text in trusted)
-    _, letter = learn([*word, "END"] for text in trusted for word in text.split())
-    for first in (None, "a", "j", "unseen"):
-        assert sum(probability(w, first) for w in [*words, "unseen"]) == pytest.approx(1)
-    counts = trusted_model.count_grams(make(trusted))
-    for row in trusted_model.add_weights(make(others), counts).collect():
-        line = [*(others[row["doc_id"] - 1] or "").split(), "END"]
-        want = sum(np.log(probability(b, a)) for a, b in zip([None, *line], line)) if len(line) > 1 else 0
-        want += sum(np.log(letter(b, a)) for w in line if w not in words for a, b in zip([None, *w], [*w, "END"]))
-        assert row["all"] == pytest.approx(want, abs=1e-4)
+    pairs, holders = Counter(), {}
+    for i, text in enumerate(trusted):
+        ids = encode(text)
+        pairs.update(zip(ids, ids[1:]))
+        for pair in zip(ids, ids[1:]):
+            holders.setdefault(pair, set()).add(i)
+    preceding = Counter(second for _, second in pairs)
+    high, low, total = discounts(pairs.values()), discounts(preceding.values()), len(pairs)
+    unseen = sum(low[min(c, 3)] for c in preceding.values()) / total / len(library)
+
+    def probability(second, first, forget=False):
+        own = unseen + (preceding[second] - low[min(preceding[second], 3)]) / total
+        after = {b: n for (a, b), n in pairs.items() if a == first}
+        if not after:
+            return own
+        n = 0 if forget and len(holders.get((first, second), ())) == 1 else after.get(second, 0)
+        return (n - high[min(n, 3)] + sum(high[min(k, 3)] for k in after.values()) * own) / sum(after.values())
+
+    assert sum(probability(i, encode("a")[1]) for i in range(len(library))) == pytest.approx(1)
+    counts = trusted_model.count_pairs(make(trusted), MODEL)
+    for row in trusted_model.add_weights(make(others), counts, MODEL).collect():
+        ids = encode(others[row["doc_id"] - 1])
+        steps = list(zip(ids, ids[1:])) if len(ids) > 2 else []
+        assert row["pieces"] == len(steps)
+        assert row["all"] == pytest.approx(sum(np.log(probability(b, a)) for a, b in steps), abs=1e-4)
+        assert row["others"] == pytest.approx(sum(np.log(probability(b, a, forget=True)) for a, b in steps), abs=1e-4)
 
 
 def test_trusted_model_reads_whole_words(make):
@@ -162,7 +160,7 @@ def test_trusted_model_reads_whole_words(make):
     mixed = "\n".join("".join(chr(r.randrange(0x5000, 0x9000)) for _ in range(40)) + "。" for _ in range(10))
     docs = make([*spaced, garbled], lang="en").union(make([(100 + i, t) for i, t in enumerate([*unspaced, mixed])], lang="ja"))
     trusted = docs.where("doc_id <= 40 or doc_id between 100 and 139")
-    found = {x["doc_id"]: x["kept"] for x in trusted_model.score_documents(docs, trusted).collect()}
+    found = {x["doc_id"]: x["kept"] for x in trusted_model.score_documents(docs, trusted, MODEL).collect()}
     assert {i for i, kept in found.items() if not kept} == {61, 160}
 
 
@@ -223,5 +221,5 @@ def test_empty_tables(make):
     docs = make([])
     assert piece_bpe.encode_documents(docs, MODEL).count() == packing.pack_documents(docs, MODEL).count() == 0
     assert language.identify_languages(docs).count() == quality_rules.judge_quality(docs).count() == 0
-    assert secrets.find_secrets(docs).count() == trusted_model.score_documents(docs, docs).count() == 0
+    assert secrets.find_secrets(docs).count() == trusted_model.score_documents(docs, docs, MODEL).count() == 0
     assert source_mix.mix_sources(source_mix.document_sizes(docs)).count() == 0

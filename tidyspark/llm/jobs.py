@@ -63,7 +63,7 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_against_trusted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perplexity of every text under a model of the documents labelled as good."""
     good = spark.read.parquet(f"{data_dir}/labels.parquet").where("quality = 1")
-    return trusted_model.score_documents(documents(spark, data_dir), good)
+    return trusted_model.score_documents(documents(spark, data_dir), good, piece_model())
 
 
 def find_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

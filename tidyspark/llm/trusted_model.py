@@ -1,17 +1,16 @@
 """Quality by perplexity under a language model of trusted text.
 
-The model is an interpolated word bigram model with modified Kneser-Ney
-smoothing, counted over all trusted documents. It is a table of n-grams that
-grows with the trusted text and never has to fit one machine. Its form makes
-scoring a join: the log-probability of a text is a constant per word plus one
-weight for every known word and pair in it. An unknown word adds that of its
-spelling instead, under a model of the same kind over the characters of trusted
-words, so that new words of a language are no surprise but garbled ones are.
-Texts are compared by length, not by words, since some languages have no spaces.
-N-grams that are frequent in trusted text, up to ``FREQUENT`` of them, are sent
-to the tasks that read the texts; only the others are joined by n-gram. A
-document is kept if its perplexity is within what nearly all trusted documents
-of its language show.
+The model is an interpolated bigram model with modified Kneser-Ney smoothing
+over SentencePiece ids, counted over all trusted documents. Pieces cover every
+character, so garbled words, and garbled text of languages without spaces, fall
+into many unlikely pieces, while new words of a language are made of usual ones.
+Texts are therefore compared by length, not by pieces.
+
+What the model knows of single pieces is as large as the vocabulary. Its pairs
+are a table that grows with the trusted text and never has to fit one machine:
+the most frequent ones, up to ``FREQUENT``, are sent to the tasks that read the
+texts; the others are joined. A document is kept if its perplexity is within
+what nearly all trusted documents of its language show.
 """
 
 from __future__ import annotations
@@ -24,97 +23,60 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyspark.llm.id_filter import BITS, may_be_in, slot_bits
+from tidyspark.llm.piece_bpe import Encoder, encoder, share_model
 from tidyspark.llm.stored import stored
-from tidyspark.llm.text import flat_bytes, hash_words, lower_ascii, slices, word_spans
+from tidyspark.llm.text import slices
 
-#: The most n-grams that every task holds, 17 bytes each, and the most characters and pairs of them; rarer pairs count as unknown.
-FREQUENT, SPELLINGS = 1 << 21, 1 << 21
+#: The most pairs that every task holds, 13 bytes each.
+FREQUENT = 1 << 21
 #: The quantile of trusted documents' perplexity, by language, up to which documents are kept, and the slack on it:
 #: nearly all good texts stay within it, garbled ones reach many times as much.
 QUANTILE, SLACK = 0.99, 1.5
-#: Short texts are drawn towards the average of trusted text by so many words of it.
-AVERAGE_WORDS = 20
+#: Short texts are drawn towards the average of trusted text by so many pieces of it.
+AVERAGE_PIECES = 25
 #: Bytes of text that a task works on at a time.
-PIECE = 1 << 20
-#: Stand behind the last word of a text and the last character of a word.
-END, WORD_END = np.uint64(1), np.uint64(2)
+SLICE = 1 << 20
+#: A pair is its first id shifted by so many bits, plus its second.
+SHIFT = 20
 
+#: Letters A-Z in lower case, and all digits alike.
+PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ123456789", b"abcdefghijklmnopqrstuvwxyz000000000")
 
-def plain_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all texts, with case ignored and all digits alike, and where each text starts."""
-    data, rows = flat_bytes(texts)
-    data = lower_ascii(data)
-    return np.where((data >= ord("0")) & (data <= ord("9")), np.uint8(ord("0")), data), rows
 
+def piece_pairs(coder: Encoder, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of neighbouring pieces, begin and end included, the row of each, and the length of each row in characters.
 
-def characters(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The characters of the given words, and the index of the first one of each word (one more entry than words)."""
-    edges = np.r_[0, np.cumsum(ends - starts)]
-    data = data[np.repeat(starts - edges[:-1], ends - starts) + np.arange(edges[-1])]
-    at = np.flatnonzero(data & 0xC0 != 0x80)
-    return ~hash_words(data, at, np.r_[at[1:], len(data)].astype(np.int64)), np.searchsorted(at, edges)
-
-
-def grams(units: np.ndarray, firsts: np.ndarray, end: np.uint64) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Words of all texts, or characters of all words, each sequence closed with ``end`` unless empty.
-
-    Returns the units and the sequence each is from; pairs of neighbours, and the index of each pair's first unit.
+    White space counts as one space. A text without words has no pairs and length 0.
     """
-    filled = np.diff(firsts) > 0
-    units = np.insert(units, firsts[1:][filled], end)
-    firsts = firsts + np.r_[0, np.cumsum(filled)]
-    row = np.repeat(np.arange(len(filled)), np.diff(firsts))
-    at = np.flatnonzero(row[1:] == row[:-1])
-    second = units[at + 1]
-    return units, row, units[at] ^ (second << np.uint64(1) | second >> np.uint64(63)), at
-
+    plain = [b" ".join((text or "").encode().translate(PLAIN).split()).decode() for text in texts.to_pylist()]
+    ids, sizes = coder.encode(plain)
+    row = np.repeat(np.arange(len(plain)), sizes)
+    length = np.array([len(text) for text in plain], np.int64)
+    at = np.flatnonzero((row[1:] == row[:-1]) & (length[row[1:]] > 0))
+    ids = ids.astype(np.int64)
+    return ids[at] << SHIFT | ids[at + 1], row[at], length
 
-def pair_gram() -> Column:
-    """The number that ``grams`` gives to the pair of first and second."""
-    return F.col("first").bitwiseXOR(F.shiftleft("second", 1).bitwiseOR(F.shiftrightunsigned("second", 63)))
-
-
-def count_grams(texts: DataFrame) -> DataFrame:
-    """Pairs of first and second, and single units with second null: n (occurrences) and texts (that hold it), over all of ``texts``.
-
-    Units are words, and the characters of words; the latter have 0 texts.
-    """
 
-    def tally(found: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        order = np.lexsort((row, found))
-        found, row = found[order], row[order]
-        new = np.r_[True, found[1:] != found[:-1]]
-        start = np.flatnonzero(new)
-        new_text = new | np.r_[True, row[1:] != row[:-1]]
-        return order[start], np.diff(np.r_[start, len(found)]), np.add.reduceat(new_text.astype(np.int64), start)
-
-    def tally_spelling(found: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        _, one, which = np.unique(found, return_index=True, return_inverse=True)
-        return one, np.bincount(which, times).astype(np.int64), np.zeros(len(one), np.int64)
+def count_pairs(texts: DataFrame, model_file: str) -> DataFrame:
+    """first, second, n (occurrences) and texts (that hold the pair) of all pairs of pieces in ``texts``."""
+    name = share_model(texts, model_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, size=PIECE):
-            data, rows = plain_bytes(batch.column("text"))
-            starts, ends, firsts = word_spans(data, rows)
-            if not len(starts):
+        coder = encoder(name)
+        for batch in slices(batches, size=SLICE):
+            pairs, row, _ = piece_pairs(coder, batch.column("text"))
+            if not len(pairs):
                 continue
-            words = hash_words(data, starts, ends)
-            _, one, times = np.unique(words, return_index=True, return_counts=True)
-            units, row, pairs, at = grams(words, firsts, END)
-            yield from rows_of(units, at, tally(units, row), tally(pairs, row[at]))
-            units, row, pairs, at = grams(*characters(data, starts[one], ends[one]), WORD_END)
-            yield from rows_of(units, at, tally_spelling(units, times[row]), tally_spelling(pairs, times[row[at]]))
-
-    def rows_of(units: np.ndarray, at: np.ndarray, single: tuple, double: tuple) -> Iterator[pa.RecordBatch]:
-        signed = lambda x: pa.array(x.view(np.int64))
-        one, n, held = single
-        yield pa.RecordBatch.from_arrays([signed(units[one]), pa.nulls(len(one), pa.int64()), pa.array(n), pa.array(held)], names)
-        one, n, held = double
-        yield pa.RecordBatch.from_arrays([signed(units[at[one]]), signed(units[at[one] + 1]), pa.array(n), pa.array(held)], names)
+            order = np.argsort(pairs, kind="stable")  # rows stay in order within a pair
+            pairs, row = pairs[order], row[order]
+            new = np.r_[True, pairs[1:] != pairs[:-1]]
+            start = np.flatnonzero(new)
+            held = np.add.reduceat((new | np.r_[True, row[1:] != row[:-1]]).astype(np.int64), start)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[start]), pa.array(np.diff(np.r_[start, len(pairs)])), pa.array(held)], ["pair", "n", "texts"])
 
-    names = ["first", "second", "n", "texts"]
-    counted = texts.select("text").mapInArrow(run, "first long, second long, n long, texts long")
-    return counted.groupBy("first", "second").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts"))
+    counted = texts.select("text").mapInArrow(run, "pair long, n long, texts long")
+    summed = counted.groupBy("pair").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts"))
+    return summed.select(F.shiftright("pair", SHIFT).alias("first"), (F.col("pair") % (1 << SHIFT)).alias("second"), "n", "texts")
 
 
 def discounts(counts: DataFrame, n: str) -> list[float]:
@@ -129,41 +91,39 @@ def discount(n: Column, off: list[float]) -> Column:
     return F.when(n == 1, off[0]).when(n == 2, off[1]).otherwise(off[2])
 
 
-def kneser_ney(counts: DataFrame) -> tuple[DataFrame, float]:
-    """The weight of each n-gram of ``counts``, and the log-probability of an unknown word.
+def kneser_ney(counts: DataFrame, vocabulary: int) -> tuple[np.ndarray, np.ndarray, DataFrame]:
+    """The smoothed model of ``counts``, in three parts that add up to log-probabilities.
 
-    A word's own probability rests on how many different words precede it (one
-    at least). What discounting frees after a word goes to all words by that
-    probability. Returns gram, weight, n, and alone: whether one text holds all
-    occurrences.
+    By piece: the log-probability of the piece itself, which rests on how many
+    different pieces precede it, and the logarithm of what discounting frees
+    after it, which goes to all pieces by that probability. By pair: what having
+    been seen adds, as pair, weight, n, and alone (whether one text holds all
+    occurrences).
     """
-    pairs, words = counts.where("second is not null"), counts.where("second is null").select(F.col("first").alias("gram"), "n", "texts")
-    off = discounts(pairs, "n")
-    after = pairs.groupBy(F.col("first").alias("gram")).agg(F.sum("n").alias("followed"), F.sum(discount(F.col("n"), off)).alias("freed"))
-    before = pairs.groupBy(F.col("second").alias("gram")).agg(F.count("*").alias("preceding"))
-    words = words.join(after, "gram", "left").join(before, "gram", "left").fillna({"preceding": 1})
-    words = stored(words, "trusted-words")
-    low = discounts(words, "preceding")
-    total, freed, size = words.agg(F.sum("preceding"), F.sum(discount(F.col("preceding"), low)), F.count("*")).first()
-    unknown = (freed or 1.0) / (total or 1) / (size + 1)
-    own = (F.col("preceding") - discount(F.col("preceding"), low)) / F.lit(total or 1) + F.lit(unknown)
-    words = words.withColumn("own", own)
-    alone = (F.col("texts") == 1).alias("alone")
-    single = words.select("gram", (F.log(F.col("own") / unknown) + F.coalesce(F.log(F.col("freed") / F.col("followed")), F.lit(0.0))).alias("weight"), "n", alone)
+    off = discounts(counts, "n")
+    after = stored(counts.groupBy("first").agg(F.sum("n").alias("followed"), F.sum(discount(F.col("n"), off)).alias("freed")), "pieces-followed")
+    before = stored(counts.groupBy("second").agg(F.count("*").alias("preceding")), "pieces-preceded")
+    low = discounts(before, "preceding")
+    total, rest = before.agg(F.sum("preceding"), F.sum(discount(F.col("preceding"), low))).first()
+    unseen = (rest or 1.0) / (total or 1) / vocabulary
+    before = before.select("second", ((F.col("preceding") - discount(F.col("preceding"), low)) / F.lit(total or 1) + F.lit(unseen)).alias("own"))
+
+    own, freed = np.full(vocabulary, np.log(unseen)), np.zeros(vocabulary)
+    for out, table in ((own, before.select("second", F.log("own"))), (freed, after.select("first", F.log(F.col("freed") / F.col("followed"))))):
+        ids, values = table.toArrow().columns
+        out[ids.to_numpy()] = values.to_numpy()
     gain = (F.col("n") - discount(F.col("n"), off)) / (F.col("freed") * F.col("own"))
-    double = (
-        pairs.join(words.select(F.col("gram").alias("first"), "freed"), "first")
-        .join(words.select(F.col("gram").alias("second"), "own"), "second")
-        .select(pair_gram().alias("gram"), F.log1p(gain).alias("weight"), "n", alone)
-    )
-    return single.union(double).withColumn("weight", F.col("weight").cast("float")), float(np.log(unknown))
+    # Both tables have at most one row for each piece of the vocabulary.
+    pairs = counts.join(F.broadcast(after), "first").join(F.broadcast(before), "second")
+    pair = F.shiftleft("first", SHIFT) + F.col("second")
+    return own, freed, pairs.select(pair.alias("pair"), F.log1p(gain).cast("float").alias("weight"), "n", (F.col("texts") == 1).alias("alone"))
 
 
-def frequent(model: DataFrame, most: int) -> Column:
-    """Whether an n-gram is among the most frequent ones, of which there are at most ``most``."""
+def frequent(pairs: DataFrame, most: int) -> Column:
+    """Whether a pair is among the most frequent ones, of which there are at most ``most``."""
     level = F.floor(F.log2("n") * 8)
     room, least = most, None
-    for row in sorted(model.groupBy(level.alias("level")).count().collect(), reverse=True):
+    for row in sorted(pairs.groupBy(level.alias("level")).count().collect(), reverse=True):
         room -= row["count"]
         if room < 0:
             break
@@ -171,105 +131,83 @@ def frequent(model: DataFrame, most: int) -> Column:
     return F.lit(False) if least is None else level >= least
 
 
-def sorted_table(model: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """N-grams in order, their weights, and whether one text alone holds them; these two end with an entry for unknown ones."""
-    table = model.select("gram", "weight", "alone").toArrow()
-    keys = table.column("gram").to_numpy()
+def sorted_table(pairs: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs in order, their weights, and whether one text alone holds them; these two end with an entry for unknown ones."""
+    table = pairs.select("pair", "weight", "alone").toArrow()
+    keys = table.column("pair").to_numpy()
     order = np.argsort(keys)
     return keys[order], np.r_[table.column("weight").to_numpy()[order], np.float32(0)], np.r_[table.column("alone").to_numpy()[order].astype(bool), False]
 
 
-def places(known: np.ndarray, found: np.ndarray) -> np.ndarray:
-    """Where each of ``found`` stands in ``known``, or the length of ``known``."""
-    place = np.searchsorted(known, found)
-    place[np.r_[known, 0][place] != found] = len(known)
-    return place
-
+def add_weights(docs: DataFrame, counts: DataFrame, model_file: str) -> DataFrame:
+    """doc_id, lang, pieces (end included), length (in characters), and log-probabilities under the model of ``counts``.
 
-def add_weights(docs: DataFrame, counts: DataFrame) -> DataFrame:
-    """doc_id, lang, words, length (characters of words, and one for each word), and log-probabilities under the model of ``counts``.
-
-    These are ``all``, and ``others`` as if n-grams that are in one trusted text alone were unknown.
+    These are ``all``, and ``others`` as if pairs that are in one trusted text alone had not been seen.
     """
-    weights, unknown = kneser_ney(counts.where("texts > 0"))
-    model = stored(weights, "gram-weights")
-    spelling, unknown_character = kneser_ney(counts.where("texts = 0"))
-    spelling = stored(spelling, "spelling-weights")
-    often = frequent(model, FREQUENT)
-    rare = model.where(~often).select("gram", "weight", "alone")
-    maybe = slot_bits(rare.select(F.pmod("gram", F.lit(BITS)).alias("slot")))
-    tables = sorted_table(model.where(often)), sorted_table(spelling.where(frequent(spelling, SPELLINGS)))[:2], maybe
-    shared = docs.sparkSession.sparkContext.broadcast(tables)
+    import sentencepiece
+
+    name = share_model(docs, model_file)
+    own, freed, weights = kneser_ney(counts, len(sentencepiece.SentencePieceProcessor(model_file=model_file)))
+    weights = stored(weights, "pair-weights")
+    often = frequent(weights, FREQUENT)
+    rare = weights.where(~often).select("pair", "weight", "alone")
+    maybe = slot_bits(rare.select(F.pmod("pair", F.lit(BITS)).alias("slot")))
+    shared = docs.sparkSession.sparkContext.broadcast((own, freed, *sorted_table(weights.where(often)), maybe))
     kind = docs.schema["doc_id"].dataType.simpleString()
 
-    def spell(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The log-probability of each word's characters."""
-        known, weights = shared.value[1]
-        units, row, pairs, at = grams(*characters(data, starts, ends), WORD_END)
-        found, rows = np.r_[units, pairs].view(np.int64), np.r_[row, row[at]]
-        return np.bincount(rows, weights[places(known, found)], len(starts)) + unknown_character * np.bincount(row, minlength=len(starts))
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (known, weights, alone), _, maybe = shared.value
-        for batch in slices(batches, size=PIECE):
+        coder = encoder(name)
+        own, freed, known, weights, alone, maybe = shared.value
+        for batch in slices(batches, size=SLICE):
             size = batch.num_rows
-            data, rows = plain_bytes(batch.column("text"))
-            starts, ends, firsts = word_spans(data, rows)
-            words, row, pairs, at = grams(hash_words(data, starts, ends), firsts, END)
-            found, rows = np.r_[words, pairs].view(np.int64), np.r_[row, row[at]]
-            place = places(known, found)
-            missing = place == len(known)
-            # The log-probability of a word's spelling, which counts where the word is unknown.
-            spelled = np.zeros(len(found))
-            real = np.flatnonzero(words != END)
-            asked = np.flatnonzero((missing | alone[place])[real])
-            spelled[real[asked]] = spell(data, starts[asked], ends[asked])
-            sums = [np.bincount(rows, np.where(gone, spelled, weights[place]), size) for gone in (missing, missing | alone[place])]
-            count = np.bincount(row, minlength=size)
-            ahead = np.r_[0, np.cumsum(data & 0xC0 != 0x80)]
-            length = np.bincount(row[real], ahead[ends] - ahead[starts], size).astype(np.int64) + count
-
-            slot = found % BITS
+            pairs, row, length = piece_pairs(coder, batch.column("text"))
+            place = np.searchsorted(known, pairs)
+            missing = np.r_[known, -1][place] != pairs
+            place[missing] = len(known)
+            single = own[pairs & (1 << SHIFT) - 1] + freed[pairs >> SHIFT]
+            sums = [np.bincount(row, single + gain, size) for gain in (weights[place], np.where(alone[place], 0, weights[place]))]
+
+            slot = pairs % BITS
             rest = np.flatnonzero(missing & (maybe[slot // 8] >> (slot % 8).astype(np.uint8) & 1 > 0))
-            rest = rest[np.argsort(rows[rest], kind="stable")]
-            offsets = pa.array(np.r_[0, np.cumsum(np.bincount(rows[rest], minlength=size))].astype(np.int32))
-            lists = [pa.ListArray.from_arrays(offsets, pa.array(x[rest])) for x in (found, spelled.astype(np.float32))]
-            columns = [batch.column("doc_id"), batch.column("lang"), *map(pa.array, (count, length, *(s + unknown * count for s in sums))), *lists]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang", "words", "length", "all", "others", "rest", "spelled"])
-
-    read = docs.select("doc_id", "text", F.col("lang").cast("string").alias("lang")).mapInArrow(
-        run, f"doc_id {kind}, lang string, words long, length long, all double, others double, rest array<long>, spelled array<float>"
+            offsets = pa.array(np.r_[0, np.cumsum(np.bincount(row[rest], minlength=size))].astype(np.int32))
+            asked = pa.ListArray.from_arrays(offsets, pa.array(pairs[rest]))
+            columns = [batch.column("doc_id"), batch.column("lang"), *map(pa.array, (np.bincount(row, minlength=size), length, *sums)), asked]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang", "pieces", "length", "all", "others", "rest"])
+
+    read = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")).mapInArrow(
+        run, f"doc_id {kind}, lang string, pieces long, length long, all double, others double, rest array<long>"
     )
     read = stored(read.withColumn("row", F.monotonically_increasing_id()), "frequent-weights")
-    asked = read.select("row", F.explode(F.arrays_zip("rest", "spelled")).alias("x")).select("row", F.col("x.rest").alias("gram"), "x.spelled")
-    gain = F.col("weight").cast("double") - F.col("spelled")
-    more = asked.join(rare, "gram").groupBy("row").agg(F.sum(gain).alias("more"), F.sum(F.when(~F.col("alone"), gain)).alias("more_others"))
+    asked = read.select("row", F.explode("rest").alias("pair"))
+    gain = F.col("weight").cast("double")
+    more = asked.join(rare, "pair").groupBy("row").agg(F.sum(gain).alias("more"), F.sum(F.when(~F.col("alone"), gain)).alias("more_others"))
     plus = lambda a, b: (F.col(a) + F.coalesce(F.col(b), F.lit(0.0))).alias(a)
-    return read.join(more, "row", "left").select("doc_id", "lang", "words", "length", plus("all", "more"), plus("others", "more_others"))
+    return read.join(more, "row", "left").select("doc_id", "lang", "pieces", "length", plus("all", "more"), plus("others", "more_others"))
 
 
-def score_documents(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
+def score_documents(docs: DataFrame, trusted_ids: DataFrame, model_file: str) -> DataFrame:
     """doc_id, lang, perplexity, most (the largest accepted for the language) and kept, for each row of ``docs``.
 
     ``trusted_ids`` (doc_id) names the trusted documents; the model counts all
-    of them. They are themselves judged without the n-grams that they alone
-    hold, as a new document would be. Perplexity is that of a stretch as long as
-    the average trusted word. A text without words, null included, has the
-    perplexity of average trusted text and is kept: there is nothing in it to
-    object to. A language without trusted documents, null included, is measured
-    by all of them together. Without any trusted text everything is kept.
+    of them. They are themselves judged without the pairs that they alone hold,
+    as a new document would be. ``model_file`` is a SentencePiece model.
+    Perplexity is that of a stretch as long as the average trusted piece. A text
+    without words, null included, has the perplexity of average trusted text and
+    is kept: there is nothing in it to object to. A language without trusted
+    documents, null included, is measured by all of them together. Without any
+    trusted text everything is kept.
     """
     ids = trusted_ids.select("doc_id").where("doc_id is not null").distinct()
-    texts = docs.select("doc_id", "text").where(may_be_in(F.col("doc_id"), ids))
-    counts = stored(count_grams(texts.join(ids, "doc_id", "left_semi")), "gram-counts")
-    summed = add_weights(docs, counts).join(ids.withColumn("trusted", F.lit(True)), "doc_id", "left")
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).where(may_be_in(F.col("doc_id"), ids))
+    counts = stored(count_pairs(texts.join(ids, "doc_id", "left_semi"), model_file), "pair-counts")
+    summed = add_weights(docs, counts, model_file).join(ids.withColumn("trusted", F.lit(True)), "doc_id", "left")
     log_p = F.when(F.col("trusted"), F.col("others")).otherwise(F.col("all"))
-    summed = stored(summed.select("doc_id", "lang", "words", "length", "trusted", log_p.alias("log_p")), "log-probabilities")
+    summed = stored(summed.select("doc_id", "lang", "pieces", "length", "trusted", log_p.alias("log_p")), "log-probabilities")
 
-    per_word = lambda column: F.sum(column) / F.nullif(F.sum("words"), F.lit(0))
-    average, length = summed.where("trusted").agg(per_word("log_p"), per_word("length")).first()
+    per_piece = lambda column: F.sum(column) / F.nullif(F.sum("pieces"), F.lit(0))
+    average, length = summed.where("trusted").agg(per_piece("log_p"), per_piece("length")).first()
     size = F.col("length") / F.lit(length or 1.0)
-    mean = (F.col("log_p") + AVERAGE_WORDS * F.lit(average or 0.0)) / (size + AVERAGE_WORDS)
+    mean = (F.col("log_p") + AVERAGE_PIECES * F.lit(average or 0.0)) / (size + AVERAGE_PIECES)
     scored = summed.select("doc_id", "lang", "trusted", F.exp(-mean).alias("perplexity"))
     limit = (F.percentile_approx("perplexity", QUANTILE, 10_000) * SLACK).alias("most")
     trusted = scored.where("trusted")
