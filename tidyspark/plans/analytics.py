@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidyspark.operators import analytics, mart
+from tidyspark.operators import analytics, mart, references
 from tidyspark.plans.cleaning import (
     CLEAN_COUNTRIES_SQL,
     CLEAN_COUNTRY_SERIES_SQL,
@@ -48,6 +48,20 @@ def build_indicator_mart(spark: SparkSession, data_dir: str, root: str | None =
     return load_dataset(spark, root, "FINDEXMart")
 
 
+def audit_code_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country and series codes in the data, notes and footnotes that a join with the cleaned lists would lose."""
+    columns = {
+        "FINDEXData": {"country_code": "countries", "indicator_code": "series"},
+        "FINDEXCountry-Series": {"countrycode": "countries", "seriescode": "series"},
+        "FINDEXFootNote": {"countrycode": "countries", "seriescode": "series"},
+    }
+    lists = {
+        "countries": cleaned(spark, data_dir, "FINDEXCountry").select("country_code"),
+        "series": cleaned(spark, data_dir, "FINDEXSeries").select("series_code"),
+    }
+    return references.unlisted_codes([references.used_codes(cleaned(spark, data_dir, name), name, c) for name, c in columns.items()], lists)
+
+
 # ------------------------------------------------------------------------
 # The same queries in SQL (DuckDB dialect) over the raw tables, used to test the jobs.
 
@@ -106,3 +120,22 @@ SELECT country_name, country_code, indicator_name, indicator_code, d.year, value
 FROM d LEFT JOIN c ON d.ck = c.ck LEFT JOIN s ON d.sk = s.sk LEFT JOIN n ON d.ck = n.ck AND d.sk = n.sk
 LEFT JOIN f ON d.ck = f.ck AND d.sk = f.sk AND d.year = f.year
 """
+
+AUDIT_CODE_REFERENCES_SQL = f"""
+WITH d AS ({CLEAN_INDICATOR_DATA_SQL}), n AS ({CLEAN_COUNTRY_SERIES_SQL}), f AS ({CLEAN_FOOTNOTES_SQL}),
+countries AS (SELECT country_code AS code FROM ({CLEAN_COUNTRIES_SQL})),
+series AS (SELECT series_code AS code FROM ({CLEAN_SERIES_SQL})),
+by_country AS (
+    SELECT 'FINDEXData' AS dataset, 'country_code' AS "column", country_code AS code FROM d
+    UNION ALL SELECT 'FINDEXCountry-Series', 'countrycode', countrycode FROM n
+    UNION ALL SELECT 'FINDEXFootNote', 'countrycode', countrycode FROM f),
+by_series AS (
+    SELECT 'FINDEXData' AS dataset, 'indicator_code' AS "column", indicator_code AS code FROM d
+    UNION ALL SELECT 'FINDEXCountry-Series', 'seriescode', seriescode FROM n
+    UNION ALL SELECT 'FINDEXFootNote', 'seriescode', seriescode FROM f)
+SELECT dataset, "column", code, count(*) AS rows, upper(trim(code)) IN (SELECT upper(trim(code)) FROM countries) AS near_match
+FROM by_country WHERE code <> 'N/A' AND code NOT IN (SELECT code FROM countries) GROUP BY ALL
+UNION ALL
+SELECT dataset, "column", code, count(*), upper(trim(code)) IN (SELECT upper(trim(code)) FROM series)
+FROM by_series WHERE code <> 'N/A' AND code NOT IN (SELECT code FROM series) GROUP BY ALL
+"""
