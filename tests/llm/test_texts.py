@@ -180,10 +180,26 @@ def test_mix_meets_targets(spark):
     for s in sizes:
         own = [r for r in mixed.collect() if r["source"] == s]
         assert own[0]["target"] == pytest.approx(want[s])
-        assert sum(r["taken"] for r in own) == pytest.approx(want[s], rel=0.02, abs=3)
+        assert sum(r["taken"] for r in own) == pytest.approx(want[s], abs=0.51)
         assert all(0 <= r["taken"] <= 3 * r["size"] and r["taken"] == again[r["doc_id"]] for r in own)
 
 
+def test_blocks_go_to_shards_by_highest_quotient(spark):
+    sizes = {0: [6400, 6100, 5900, 7003, 6555], 1: [3, 2], 2: [900] * 7}
+    targets = {0: 20_000.4, 1: 10.0, 2: 2_048.0}
+    rows = [(s, i, n, sum(own), targets[s]) for s, own in sizes.items() for i, n in enumerate(own)]
+    shards = spark.createDataFrame(rows, "source_no int, shard long, words long, source_size long, target double")
+    found = {(r["source_no"], r["shard"]): r["quota"] for r in source_mix.shard_quotas(shards).collect()}
+    for s, own in sizes.items():
+        blocks = [0] * len(own)
+        first = lambda: max(range(len(own)), key=lambda i: (own[i] / (2 * blocks[i] + 1), -i))
+        for _ in range(int(targets[s]) // 32):
+            blocks[first()] += 1
+        want = [32 * b for b in blocks]
+        want[first()] += round(targets[s]) % 32
+        assert [found[s, i] for i in range(len(own))] == want
+
+
 def test_mixed_rows_are_whole_documents(make):
     """Also where a quota ends inside one: it is taken if that is nearer to the quota."""
     docs = make([f" one two\tthree {i}\n" * (4 + i) for i in range(30)] + [None, ""]).union(make([(99, "a b c")], source=None))

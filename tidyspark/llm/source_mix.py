@@ -1,10 +1,10 @@
 """Mix sources to target weights, in equal blocks of words.
 
 Each source gets a share of the corpus by its weight, but at most three times
-its own size. Its documents are dealt into shards of bounded size. Every shard
-rounds its share to whole blocks of words and fills that quota alone, from its
-documents in seeded order, passing over them again where the quota exceeds its
-size.
+its own size. Its documents are dealt into shards of bounded size, and the
+blocks of the source go to its shards by highest quotient (Sainte-Laguë). Every
+shard then fills its quota alone, from its documents in seeded order, passing
+over them again where the quota exceeds its size.
 
 Only DataFrame functions are used.
 """
@@ -31,7 +31,7 @@ def word_count(text: Column) -> Column:
 
 
 def source_targets(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
-    """One row per source: source_size, source_rows and its target in words.
+    """One row per source: its number, source_size, source_rows and its target in words.
 
     ``weights`` repeat over the sources in code-point order, null last. What a
     source cannot use beyond ``MOST_PASSES`` times its size goes to the others
@@ -49,17 +49,35 @@ def source_targets(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> Data
         .withColumn("most", (MOST_PASSES * F.col("source_size")).cast("double"))
         .withColumn("left", F.sum("source_size").over(everything) - F.sum("most").over(filling) + F.col("most"))
         .withColumn("level", F.max(F.col("left") / F.sum("weight").over(rest)).over(everything))
-        .select("source", "source_size", "source_rows", F.least("most", F.col("level") * F.col("weight")).alias("target"))
+        .withColumn("source_no", place)
+        .select("source", "source_no", "source_size", "source_rows", F.least("most", F.col("level") * F.col("weight")).alias("target"))
     )
 
 
-def block_quota(share: Column) -> Column:
-    """The number of blocks for a shard that should get ``share`` words.
+def shard_quotas(shards: DataFrame) -> DataFrame:
+    """source_no, shard, words (its size) and quota, in words, of each shard.
 
-    The share is rounded to the nearest number of blocks, which each shard can
-    work out alone. A share of less than half a block gets none.
+    ``shards`` has source_no, shard, words, and its source's source_size and
+    target. A shard has its share in whole blocks for sure, but for the last;
+    it competes for up to four more by its share over k + 1/2, where k is the
+    number of blocks it has. What is left of a target below a block goes to the
+    next in line. So a source's quotas add up to its target, rounded to words.
+    One row per shard, some 2,000 documents, is all that a source gathers.
     """
-    return F.floor(share / BLOCK_WORDS + 0.5)
+    goal = F.round("target").cast("long")
+    share = F.col("words") * F.col("target") / F.greatest("source_size", F.lit(1)) / BLOCK_WORDS
+    sure = F.greatest(F.floor(share) - 1, F.lit(0))
+    source = W.partitionBy("source_no")
+    open_blocks = F.floor(F.col("goal") / BLOCK_WORDS) - F.col("given")
+    won = F.when(F.col("rank") <= open_blocks, BLOCK_WORDS).when(F.col("rank") == open_blocks + 1, F.col("goal") % BLOCK_WORDS).otherwise(0)
+    return (
+        shards.select("source_no", "shard", "words", goal.alias("goal"), share.alias("share"), sure.alias("sure"))
+        .withColumn("given", F.sum("sure").over(source))
+        .withColumn("k", F.explode(F.sequence(F.col("sure"), F.col("sure") + 3)))
+        .withColumn("rank", F.row_number().over(source.orderBy(F.desc(F.col("share") / (F.col("k") + 0.5)), "shard", "k")))
+        .groupBy("source_no", "shard")
+        .agg(F.first("words").alias("words"), (F.first("sure") * BLOCK_WORDS + F.sum(won)).alias("quota"))
+    )
 
 
 def mix_sources(sized: DataFrame, seed: int = 1) -> DataFrame:
@@ -75,20 +93,24 @@ def mix_sources(sized: DataFrame, seed: int = 1) -> DataFrame:
     order = F.xxhash64(F.col("doc_id"), F.lit(seed))
     dealt = (
         sized.alias("l").join(targets.alias("r"), F.col("l.source").eqNullSafe(F.col("r.source")))
-        .select("l.*", "source_size", "target", order.alias("_order"), F.pmod(order, F.ceil(F.col("source_rows") / SHARD_ROWS)).alias("_shard"))
+        .select(
+            "l.*", "source_size", "target", order.alias("_order"), F.col("source_no").alias("_source"),
+            F.pmod(order, F.ceil(F.col("source_rows") / SHARD_ROWS)).alias("_shard"),
+        )
     )
-    shard = W.partitionBy("source", "_shard")
-    end = F.sum("size").over(shard.orderBy("_order", "doc_id", "size").rowsBetween(W.unboundedPreceding, 0))
-    share = F.col("_all") * F.col("target") / F.greatest("source_size", F.lit(1))
-    words = F.least(block_quota(share) * BLOCK_WORDS, MOST_PASSES * F.col("_all"))
+    shards = dealt.groupBy(F.col("_source").alias("source_no"), F.col("_shard").alias("shard"), "source_size", "target").agg(F.sum("size").alias("words"))
+    quotas = stored(shard_quotas(shards), "mix-quotas").toDF("_source", "_shard", "_all", "_quota")
+    in_order = W.partitionBy("_source", "_shard").orderBy("_order", "doc_id", "size")
+    words = F.least("_quota", MOST_PASSES * F.col("_all"))
     passes = F.floor(F.col("_words") / F.greatest("_all", F.lit(1)))
     rest = F.col("_words") - passes * F.col("_all")
     taken = passes * F.col("size") + F.greatest(F.lit(0), F.least("size", rest - F.col("_end") + F.col("size")))
     return (
-        dealt.withColumns({"_all": F.sum("size").over(shard), "_end": end})
+        dealt.join(quotas, ["_source", "_shard"])
+        .withColumn("_end", F.sum("size").over(in_order.rowsBetween(W.unboundedPreceding, 0)))
         .withColumn("_words", words)
         .withColumn("taken", taken.cast("long"))
-        .drop("_all", "_end", "_words", "_order", "_shard")
+        .drop("_source", "_shard", "_all", "_quota", "_end", "_words", "_order")
     )
 
 
