@@ -7,6 +7,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidyspark.llm.stored import stored
+
 #: One bit for each hash value: 16 MB at most, whatever the number of ids.
 BITS, BLOCK = 1 << 27, 1 << 15
 
@@ -36,3 +38,14 @@ def may_be_in(key: Column, ids: DataFrame) -> Column:
         return pd.Series((shared.value[at // 8] >> (at % 8) & 1).astype(bool))
 
     return key.isNotNull() & look_up(slot(key))
+
+
+def rows_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose doc_id is in ``ids`` (doc_id).
+
+    The filter finds them where they stand. Only ids are joined, to tell which
+    rows it lets through by mistake; while these are few, no text is shuffled.
+    """
+    maybe = may_be_in(F.col("doc_id"), ids)
+    mistaken = stored(docs.select("doc_id").where(maybe).join(ids, "doc_id", "left_anti").distinct(), "mistaken-ids")
+    return docs.where(maybe).join(mistaken, "doc_id", "left_anti")

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidyspark.llm.id_filter import BITS, may_be_in, slot_bits
+from tidyspark.llm.id_filter import BITS, rows_in, slot_bits
 from tidyspark.llm.piece_bpe import Encoder, encoder, share_model
 from tidyspark.llm.stored import stored
 from tidyspark.llm.text import slices
@@ -198,8 +198,8 @@ def score_documents(docs: DataFrame, trusted_ids: DataFrame, model_file: str) ->
     trusted text everything is kept.
     """
     ids = trusted_ids.select("doc_id").where("doc_id is not null").distinct()
-    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).where(may_be_in(F.col("doc_id"), ids))
-    counts = stored(count_pairs(texts.join(ids, "doc_id", "left_semi"), model_file), "pair-counts")
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    counts = stored(count_pairs(rows_in(texts, ids), model_file), "pair-counts")
     summed = add_weights(docs, counts, model_file).join(ids.withColumn("trusted", F.lit(True)), "doc_id", "left")
     log_p = F.when(F.col("trusted"), F.col("others")).otherwise(F.col("all"))
     summed = stored(summed.select("doc_id", "lang", "pieces", "length", "trusted", log_p.alias("log_p")), "log-probabilities")
