@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -223,6 +224,16 @@ def test_secrets_of_known_formats(make):
     assert found == {1: [("assign", 2, 21)], 2: [], 3: [("access", 0, 17)], 4: [("hex", 2, 34)], 5: [], 6: [], 7: [], 8: []}
 
 
+def test_secret_report_counts_and_lists_spans(make):
+    # The credential is made up for the test.
+    row = secrets.secret_report(secrets.find_secrets(make(["x secret=abcdefgh1 " + "0123456789abcdef" * 2]))).first()
+    spans = "assign:2:18,hex:19:51"
+    assert row.asDict() == {
+        "doc_id": 1, "n_assign": 1, "n_access": 0, "n_hex": 1, "base_sha256": hashlib.sha256(spans.encode()).hexdigest(), "spans": spans, "n_format": 0,
+    }
+    assert list(row.asDict())[-1] == "n_format"
+
+
 def test_learned_format_finds_unlabelled_credentials(make):
     r = random.Random(7)
     code = lambda: "".join(r.choice("0123456789abcdefGHXYZklm") for _ in range(28))  # made up for the test

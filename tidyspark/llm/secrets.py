@@ -216,7 +216,7 @@ def secret_report(found: DataFrame) -> DataFrame:
     written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     of = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
     return found.select(
-        "doc_id", *(of(k).alias(f"n_{k}") for k in KINDS),
+        "doc_id", *(of(k).alias(f"n_{k}") for k in KINDS[:3]),
         F.sha2(written(F.filter("spans", lambda s: s["kind"] != "format")).cast("binary"), 256).alias("base_sha256"),
-        written(F.col("spans")).alias("spans"),
+        written(F.col("spans")).alias("spans"), of("format").alias("n_format"),
     )
