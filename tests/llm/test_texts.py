@@ -244,6 +244,18 @@ def test_learned_format_finds_unlabelled_credentials(make):
     assert [s["kind"] for s in found[161]] == ["format"] and not found[162]
 
 
+def test_short_credentials_without_label_are_found(make):
+    r = random.Random(3)
+    code = lambda: "".join(r.choice("0123456789abcdefGHXYZklm") for _ in range(16))  # made up for the test
+    words = lambda: " ".join("".join(r.choices("aeinorstu", k=r.randint(2, 12))) for _ in range(40))
+    texts = [f"{words()} token = {code()} {words()}" for _ in range(80)]
+    bare = [f"see {code()} there" for _ in range(20)]
+    clean = [f"{words()} covid19 internationalisation 4987015707987599 2024-01-31 {words()}" for _ in range(20)]
+    found = {x["doc_id"]: [s["kind"] for s in x["spans"]] for x in secrets.find_secrets(make(texts + bare + clean)).collect()}
+    assert sum(found[i] == ["format"] for i in range(81, 101)) >= 18
+    assert not any(found[i] for i in range(101, 121))
+
+
 def test_empty_tables(make):
     docs = make([])
     assert piece_bpe.encode_documents(docs, MODEL).count() == packing.pack_documents(docs, MODEL).count() == 0

@@ -26,14 +26,20 @@ KINDS = ("assign", "access", "hex", "format")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
-#: What the automata judge: unbroken tokens of the characters that credentials use, with at least one digit.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}(?![A-Za-z0-9+/_=-])")
-ORDINARY = re.compile(r"[A-Za-z0-9+/_.=-]{4,}")
+#: What the automata judge: unbroken tokens of the characters that credentials use, other than plain numbers.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{8,}(?![A-Za-z0-9+/_=-])")
+ORDINARY = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{4,}")
+#: Tokens that go from letters to digits twice may be unlabelled credentials, so they do not show what is ordinary.
+UNCLEAR = re.compile(r"[A-Za-z][0-9]+[A-Za-z]+[0-9]")
 
 #: Examples per kind that an automaton is learned from: those with the smallest hashes of all that occur.
 EXAMPLES = 2_000
 #: Score per character, in nats, from which a token is a finding.
 LEAST_SCORE = 0.7
+#: Score of the whole token, in nats, that it needs as well: a short one may fit a format by chance.
+LEAST_TOTAL = 10.0
+#: Tokens of this length are scored under every format, shorter ones where an example was as short.
+LONG = 20
 #: Automata are learned from so many characters of an example; scoring reads whole tokens.
 SYMBOLS = 64
 
@@ -166,7 +172,7 @@ def examples(docs: DataFrame) -> dict[str, dict[str, int]]:
                 spans = known_spans(text)
                 found.update((kind, value_of(kind, text[a:b])[:SYMBOLS]) for kind, a, b in spans)
                 token = ORDINARY.search(text, len(text) // 2)
-                if token and not CANDIDATE.search(token[0]) and not any(a < token.end() and token.start() < b for _, a, b in spans):
+                if token and not UNCLEAR.search(token[0]) and not any(a < token.end() and token.start() < b for _, a, b in spans):
                     found["ordinary", token[0][:SYMBOLS]] += 1
             yield pd.DataFrame([(*k, n) for k, n in found.items()], columns=["kind", "value", "n"])
 
@@ -179,10 +185,20 @@ def examples(docs: DataFrame) -> dict[str, dict[str, int]]:
     return out
 
 
-def learn_formats(found: dict[str, dict[str, int]]) -> tuple[list[Automaton], Automaton]:
-    """An automaton for each kind with examples, and the one of ordinary tokens."""
+def learn_formats(found: dict[str, dict[str, int]]) -> tuple[list[tuple[int, Automaton]], Automaton]:
+    """For each kind with examples the least length that it explains and its automaton, and the automaton of ordinary tokens."""
     once = lambda values: dict.fromkeys(values, 1)
-    return [Automaton.learn(once(v)) for k, v in found.items() if k != "ordinary" and v], Automaton.learn(once(found["ordinary"]) or {"a": 1})
+    formats = [(min(LONG, *map(len, v)), Automaton.learn(once(v))) for k, v in found.items() if k != "ordinary" and v]
+    return formats, Automaton.learn(once(found["ordinary"]) or {"a": 1})
+
+
+def fits_format(token: str, formats: list[tuple[int, Automaton]], ordinary: Automaton) -> bool:
+    """Whether some format explains ``token`` clearly better than ordinary text does."""
+    likelihoods = [f.log_likelihood(token) for least, f in formats if len(token) >= least]
+    if not likelihoods:
+        return False
+    score = max(likelihoods) - ordinary.log_likelihood(token)
+    return score >= LEAST_SCORE and score * len(token) >= LEAST_TOTAL
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -196,15 +212,12 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     formats, ordinary = learn_formats(examples(texts))
     kind = docs.schema["doc_id"].dataType.simpleString()
 
-    def likely(token: str) -> bool:
-        return max((f.log_likelihood(token) for f in formats), default=-math.inf) - ordinary.log_likelihood(token) >= LEAST_SCORE
-
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             spans = []
             for text in batch["text"]:
                 known = known_spans(text)
-                more = [("format", *m.span()) for m in apart(CANDIDATE.finditer(text), known) if likely(m[0])]
+                more = [("format", *m.span()) for m in apart(CANDIDATE.finditer(text), known) if fits_format(m[0], formats, ordinary)]
                 spans.append([{"kind": k, "start": a, "end": b} for k, a, b in sorted(known + more, key=lambda s: (s[1], KINDS.index(s[0])))])
             yield pd.DataFrame({"doc_id": batch["doc_id"], "spans": spans})
 
