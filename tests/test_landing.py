@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidyspark.plans import landing as jobs
-from tidyspark.sources import landing
+from tidyspark.sources import landing, storage
 from tidyspark.sources.datasets import load_dataset
 
 FILES = {
@@ -66,6 +66,17 @@ def zone(spark):
     return files, lines
 
 
+@pytest.fixture()
+def folder(scratch):
+    """The same files on storage, one folder per delivery."""
+    for delivery, name, text in FILES.values():
+        path = os.path.join(scratch.removeprefix("file:"), delivery, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", newline="") as f:
+            f.write(text)
+    return scratch
+
+
 def python_records(text):
     return list(csv.reader(io.StringIO(text, newline="")))
 
@@ -322,3 +333,39 @@ def test_a_copy_that_fails_leaves_the_one_before_it_in_service(spark, zone, scra
         report = {r.dataset: r for r in jobs.refresh_served(spark, newer, lines, root).collect()}
     assert load_dataset(spark, root, "FINDEXCountry-Series").collect() == before
     assert (report["FINDEXCountry-Series"].delivery, report["FINDEXCountry-Series"].stale_runs) == ("d1", 1)
+
+
+@pytest.fixture()
+def small_splits(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "400")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def test_files_on_storage_equal_the_tables(spark, zone, folder):
+    by_name = lambda files: sorted((r.delivery, r.file_name, r.size_bytes) for r in files.collect())
+    assert by_name(storage.delivered_files(spark, folder)) == by_name(zone[0])
+
+
+@pytest.mark.parametrize("sent", [0, 1_000_000])
+def test_one_file_is_numbered_and_parsed_across_splits(spark, scratch, small_splits, monkeypatch, sent):
+    monkeypatch.setattr(storage, "SENT_SPLITS", sent)
+    r = random.Random(5)
+    cell = lambda: r.choice(["a", "", '"q, ""r"""', '"two\nlines"', '"\n\n\n"', "x" * 150])
+    text = "\ufeffh1,h2,h3\r\n" + "".join(f"{i},{cell()},{cell()}\r\n" for i in range(90))
+    os.makedirs(os.path.join(scratch.removeprefix("file:"), "d 1"))
+    with open(os.path.join(scratch.removeprefix("file:"), "d 1", "a+b c.csv"), "w", newline="", encoding="utf-8") as f:
+        f.write(text)
+    lines = storage.delivered_lines(spark, scratch)
+    got = {x.line_no: x.line for x in lines.collect()}
+    assert got == dict(enumerate(text.removeprefix("\ufeff").split("\n")[:-1], 1))
+    records = {x.record_no: [v or "" for v in x.fields] for x in jobs.scan_delivered_files(spark, scratch).where("delivery = 'd 1' and file_name = 'a+b c.csv'").collect()}
+    assert records == dict(enumerate(python_records(text)[1:], 1))
+
+
+def test_clean_delivered_files_equals_clean_landing_zone(spark, zone, folder, scratch):
+    report = lambda df: sorted(map(repr, df.collect()))
+    from_tables = jobs.clean_landing_zone(spark, *zone, f"{scratch}-tables")
+    assert report(jobs.clean_delivered_files(spark, folder, f"{scratch}-files")) == report(from_tables)

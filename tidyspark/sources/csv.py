@@ -8,19 +8,20 @@ mode does.  Two dialects:
 * ``"spark"``: Spark's defaults (backslash escapes, no quoted newlines).
   Files split across tasks, so large files read in parallel.
 * ``"rfc4180"``: ``""`` escapes a quote and a quoted value may hold line
-  breaks.  Spark then reads each file in one task, so prefer the
-  line-table parser in ``tidyspark.sources.landing`` for very large files.
+  breaks.  Spark then reads each file in one task; ``ingest_landing`` and
+  ``tidyspark.sources.storage`` split large files.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidyspark.functions.text import lenient_number
+from tidyspark.session import run_dir
+from tidyspark.sources.landing import headers_and_data, parse_fields
+from tidyspark.sources.storage import delivered_files, delivered_lines
 
 DIALECTS = {
     "spark": {"header": "true"},
@@ -47,37 +48,29 @@ def read_delivered_csv(
     return reader.csv(path)
 
 
-def ingest_landing(spark: SparkSession, folder: str, pattern: str = "*.csv", dialect: str = "rfc4180") -> DataFrame:
+def ingest_landing(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
     """All delivered files of ``folder`` matching ``pattern`` as one raw table.
 
-    Files are listed without recursion (``pattern`` is case-sensitive);
-    zero-byte files hold nothing and are skipped.  A single CSV scan binds
-    columns by position, so files are grouped by their header and each group
-    is read with its own scan; the groups are combined by column name, with
-    nulls where a group lacks a column.  ``source_file`` names each row's
-    file.  Text stays as delivered, so the code ``007`` keeps its zeros in
-    every file; only columns named by digits, the years, are numbers.
+    Subfolders are left out (``pattern`` is case-sensitive), and zero-byte files
+    hold nothing.  Columns are matched by header, with nulls where a file lacks
+    one; a blank header is named ``_c<index>``, and of equal headers in one file
+    the first counts.  ``source_file`` names each row's file.  Text stays as
+    delivered, so the code ``007`` keeps its zeros in every file; only columns
+    named by digits, the years, are numbers.  A large file is read by many tasks.
     """
-    listing = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", pattern)
-        .load(folder)
-        .select("path", "length")
-        .where("length > 0")
-    )
-    groups: dict[tuple[str, ...], list[str]] = {}
-    reader = spark.read.options(**DIALECTS[dialect])
-    # One row per file: the listing is metadata.  A file's columns come from its first record only.
-    for row in listing.collect():
-        header = tuple(reader.csv(row.path).columns)
-        groups.setdefault(header, []).append(row.path)
-    if not groups:
+    files = delivered_files(spark, folder).where("delivery = ''").select("file_id", F.col("file_name").alias("source_file"))
+    path = run_dir(spark, "delivered-records")
+    parse_fields(delivered_lines(spark, folder, pattern).join(files, "file_id", "left_semi")).write.parquet(path)
+    headers, data = headers_and_data(spark.read.parquet(path))
+    named = headers.select("file_id", F.transform("header", lambda h, i: F.when(h == "", F.concat(F.lit("_c"), i)).otherwise(h)).alias("_names"))
+    # Column names over all layouts: a handful, in order of their first place.
+    places = named.select(F.posexplode("_names").alias("_place", "_name")).groupBy("_name").agg(F.min("_place").alias("_place"))
+    columns = [r["_name"] for r in places.orderBy("_place", "_name").collect()]
+    if not columns:
         raise FileNotFoundError(f"no non-empty files matching {pattern!r} in {folder}")
 
     def cell(column: str) -> Column:
-        text = F.col(f"`{column}`")
+        text = F.get("fields", F.array_position("_names", F.lit(column)).cast("int") - 1)
         return (lenient_number(text) if column.isdigit() else text).alias(column)
 
-    scans = [reader.csv(paths) for paths in groups.values()]
-    named = [scan.select(*map(cell, scan.columns), F.col("_metadata.file_name").alias("source_file")) for scan in scans]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
+    return data.join(named, "file_id").join(files, "file_id").select(*map(cell, columns), "source_file")

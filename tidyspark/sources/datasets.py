@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -46,6 +46,15 @@ def _path_stem(path: str) -> str:
     return _SCHEME.sub("", path).strip("/")
 
 
+def relative_path(spark: SparkSession, path: Column, root: str) -> Column:
+    """The part of a listed ``path`` below ``root``."""
+    # Listed paths are qualified by their file system, so the root must be too.
+    folder = spark._jvm.org.apache.hadoop.fs.Path(root)
+    qualified = folder.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(folder).toString()
+    stem = F.regexp_replace(F.regexp_replace(path, _SCHEME.pattern, ""), "^/+", "")
+    return F.substr(stem, F.lit(len(_path_stem(qualified)) + 2))
+
+
 def dataset_path(root: str, name: str) -> str:
     """Folder of dataset ``name``; names holding path or glob characters are rejected."""
     if not name or _UNSAFE.search(name) or name in (".", ".."):
@@ -147,13 +156,8 @@ def list_datasets(spark: SparkSession, root: str) -> DataFrame:
         )
     except AnalysisException as e:
         raise FileNotFoundError(f"cannot list datasets under {root}") from e
-    # Listed paths are qualified by their file system, so the root must be too.
-    path = spark._jvm.org.apache.hadoop.fs.Path(root)
-    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    stem = _path_stem(file_system.makeQualified(path).toString())
-    pattern = r"^\Q" + stem + r"\E/" + PREFIX + r"([^/]+)/"
-    path_stem = F.regexp_replace(F.regexp_replace("path", _SCHEME.pattern, ""), "^/+", "")
-    with_name = files.select(F.regexp_extract(path_stem, pattern, 1).alias("dataset"), "length")
+    name = F.regexp_extract(relative_path(spark, F.col("path"), root), f"^{PREFIX}([^/]+)/", 1)
+    with_name = files.select(name.alias("dataset"), "length")
     return (
         with_name.where(F.col("dataset") != "")
         .groupBy("dataset")
