@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tidyspark.operators import browse, summary
+from tidyspark.operators import browse, paged, summary
 from tidyspark.operators.ordering import asc_last, with_global_position
 from tidyspark.plans.serving import FOOTNOTE_TIE_BREAK, INDICATOR_TIE_BREAK
+from tidyspark.session import run_dir
 
 LONG = "country_name string, country_code string, indicator_name string, indicator_code string, year int, value double"
 ROWS = [
@@ -28,7 +29,7 @@ def data(spark):
     return spark.createDataFrame(ROWS, LONG)
 
 
-@pytest.mark.parametrize(
+PAGES = pytest.mark.parametrize(
     "start,end,cursor,limit,records,next_cursor",
     [
         (2014, None, 0, 5, ["KEN/2014", "UGA/2014", "xkx/2014", "KEN/2017", "UGA/2017"], 5),
@@ -39,6 +40,9 @@ def data(spark):
         (None, None, 50, 10, [], None),
     ],
 )
+
+
+@PAGES
 def test_query_page_cases(data, start, end, cursor, limit, records, next_cursor):
     page = browse.query_page(data, "FINDEXData", INDICATOR_TIE_BREAK, start, end, cursor, limit).collect()
     assert len(page) == 1
@@ -146,7 +150,39 @@ def test_preview_is_repeatable(spark):
     assert got == [(1, "a", "w"), (2, "a", "z"), (3, "b", "y")]
 
 
-def test_page_from_partitioned_store_equals_page(spark, sf001):
+@pytest.fixture(scope="module")
+def store(spark):
+    """The rows and one without a year, two to a folder."""
+    path = run_dir(spark, "paged")
+    rows = spark.createDataFrame([*ROWS, ("Togo", "TGO", "Account", "acc.t", None, 1.0)], LONG)
+    assert not paged.is_paged(spark, path)
+    paged.write_paged(rows, path, INDICATOR_TIE_BREAK, range_rows=2)
+    assert paged.is_paged(spark, path)
+    return rows, path
+
+
+@PAGES
+def test_page_from_store_equals_page(spark, store, start, end, cursor, limit, records, next_cursor):
+    rows, path = store
+    want = browse.query_page(rows, "FINDEXData", INDICATOR_TIE_BREAK, start, end, cursor, limit).collect()
+    assert paged.read_page(spark, path, "FINDEXData", start, end, cursor, limit).collect() == want
+
+
+def test_deep_page_reads_only_its_folders(spark, store):
+    window = paged.page_window(spark, store[1], None, None, cursor=8, limit=2)
+    assert [r.year for r in window.orderBy("_position").collect()] == [2017, None]
+    plan = window._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(_range" in plan and "Sort" not in plan and "Exchange" not in plan
+
+
+def test_store_without_rows_has_empty_pages(spark, data):
+    path = run_dir(spark, "paged")
+    paged.write_paged(data.limit(0), path, INDICATOR_TIE_BREAK)
+    page = paged.read_page(spark, path, "FINDEXData").first()
+    assert (page.records, page.next_cursor) == ([], None)
+
+
+def test_query_page_stored_equals_page(spark, sf001):
     from tidyspark.plans import serving
 
     stored = serving.query_page_stored(spark, sf001).collect()[0]

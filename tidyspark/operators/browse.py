@@ -104,11 +104,15 @@ def query_page(
     if sentinel is not None:
         df = sentinels_to_null(df, (sentinel,))
     df = filter_year_range(df, start, end)
-    columns = list(df.columns)
     order = year_order(tie_break)
     window = df.orderBy(*order).offset(cursor).limit(limit + 1)
-    numbered = number_rows(window, order, 1, "_pos")
-    rows = numbered.agg(
+    return as_page(number_rows(window, order, 1, "_pos"), dataset, cursor, limit)
+
+
+def as_page(window: DataFrame, dataset: str, cursor: int, limit: int) -> DataFrame:
+    """The page row of up to ``limit + 1`` rows ordered by ``_pos``; the last only tells that more follow."""
+    columns = [c for c in window.columns if c != "_pos"]
+    rows = window.agg(
         F.sort_array(F.collect_list(F.struct("_pos", *[q(c) for c in columns]))).alias("_rows"),
         F.count("*").alias("_n"),
     )

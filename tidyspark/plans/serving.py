@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidyspark.functions.nulls import sentinels_to_null
 from tidyspark.functions.records import to_json_records as render_records
-from tidyspark.operators import browse, summary
+from tidyspark.operators import browse, paged, summary
 from tidyspark.plans.cleaning import (
     CLEAN_COUNTRIES_SQL,
     CLEAN_COUNTRY_SERIES_SQL,
@@ -70,19 +70,15 @@ def query_page(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def query_page_stored(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """The page of ``query_page``, served from the stored dataset.
+    """The page of ``query_page``, served from the dataset stored in page order.
 
-    The cleaned indicator data is stored once, partitioned by year; each
-    page then reads the store, so the year bounds prune whole partitions and
-    only the page's top-k rows leave each task.
+    A store that ``root`` already holds is served as it is; without one, the
+    cleaned indicator data is sorted and stored first.
     """
-    root = root or run_dir(spark, "served")
-    cleaned_df = _indicator(spark, data_dir)
-    datasets.write_dataset(cleaned_df, root, "FINDEXData", partition_by=["year"])
-    stored = datasets.load_dataset(spark, root, "FINDEXData").select(*cleaned_df.columns)
-    return browse.query_page(
-        stored, "FINDEXData", INDICATOR_TIE_BREAK, start=2014, cursor=0, limit=5
-    )
+    path = f"{root or run_dir(spark, 'served')}/paged-FINDEXData"
+    if not paged.is_paged(spark, path):
+        paged.write_paged(_indicator(spark, data_dir), path, INDICATOR_TIE_BREAK)
+    return paged.read_page(spark, path, "FINDEXData", start=2014, cursor=0, limit=5)
 
 
 def query_page_footnotes(spark: SparkSession, data_dir: str) -> DataFrame:
