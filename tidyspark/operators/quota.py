@@ -12,6 +12,8 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -145,117 +147,61 @@ def quota_enforcement_gaps(log: DataFrame, quota: int = DEFAULT_QUOTA) -> DataFr
     return gaps.where((F.col("flagged_served") > 0) | (F.col("refused_unflagged") > 0))
 
 
-def _session_starts(d: DataFrame, gap_micros: int) -> DataFrame:
-    """Mark requests that follow no request of their client and route within ``gap_micros``.
-
-    Time is cut into buckets of ``gap_micros``; only the same and the
-    previous bucket can hold a request that close, so the look-back is
-    partitioned by (client, route, bucket) and never needs a whole client's
-    history in one task.
-    """
-    keys = ["client", "route"]
-    bucket = (floor_micros(F.col("ts"), gap_micros) / F.lit(gap_micros)).cast("long")
-    d = d.withColumn("_us", F.unix_micros("ts")).withColumn("_m", bucket)
-    # One shuffle by (client, route, bucket); de-duplication, both look-backs
-    # and the per-bucket aggregates below run inside it.
-    d = d.repartition(*keys, "_m").distinct()
-    in_bucket = Window.partitionBy(*keys, "_m").orderBy("_us", "request_id")
-    d = d.withColumn("_prev", F.lag("_us").over(in_bucket))
-    last = d.groupBy(*keys, "_m").agg(F.max("_us").alias("_last"))
-    last = last.select(*keys, (F.col("_m") + 1).alias("_m"), "_last")
-    d = d.join(last, [*keys, "_m"], "left")
-    prev = F.coalesce(F.col("_prev"), F.col("_last"))
-    return d.withColumn(
-        "_start", prev.isNull() | (F.col("_us") - prev >= F.lit(gap_micros))
-    ).drop("_prev", "_last")
-
-
-def _assign_sessions(d: DataFrame) -> DataFrame:
-    """Give every request the time of the latest session start at or before it.
-
-    Two levels: the running maximum inside each (client, route, bucket),
-    and for buckets that begin mid-session the maximum carried from earlier
-    buckets (one row per bucket, so small).
-    """
-    keys = ["client", "route"]
-    start_us = F.when(F.col("_start"), F.col("_us"))
-    running = Window.partitionBy(*keys, "_m").orderBy("_us", "request_id").rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    d = d.withColumn("_in_minute", F.max(start_us).over(running))
-    per_minute = d.groupBy(*keys, "_m").agg(F.max(start_us).alias("_minute_start"))
-    earlier = Window.partitionBy(*keys).orderBy("_m").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_minute.select(*keys, "_m", F.max("_minute_start").over(earlier).alias("_carry"))
-    d = d.join(carry, [*keys, "_m"])
-    return d.withColumn("_session", F.coalesce("_in_minute", "_carry")).drop(
-        "_in_minute", "_carry", "_start", "_m"
-    )
-
-
 _WALK_SCHEMA = (
     "request_id long, client string, route string, us long, window_us long, rank int, over_quota boolean"
 )
 
 
-def _walk_windows(period_micros: int, quota: int):
-    """Per partition, walk sorted sessions and open a window at each request past the last one's end.
+def _changes(values: pa.Array) -> np.ndarray:
+    """Whether each value but the first differs from the one before it; nulls are alike."""
+    value, before = values.slice(1), values.slice(0, len(values) - 1)
+    differs = pc.coalesce(pc.not_equal(value, before), pc.xor(pc.is_null(value), pc.is_null(before)))
+    return differs.to_numpy(zero_copy_only=False)
+
 
-    Rows arrive sorted by (client, route, session, time, id) in Arrow
-    batches.  Sessions shorter than one period are a single window and are
-    numbered with array operations; longer ones (and a session continuing
-    from the previous batch) are walked window by window with binary
-    search.  The open window is carried across batch boundaries.
+def _walk_windows(period_micros: int, quota: int):
+    """Per partition, drop copies and open a window at each request past the last one's end.
+
+    Rows arrive sorted by (client, route, time, id) in Arrow batches.  They are
+    cut into sessions at pauses of a whole period, which no window spans.
+    Sessions shorter than one period are a single window and are numbered with
+    array operations; longer ones are walked window by window with binary
+    search.  The last request of a batch is put before the next one, which
+    continues its window.
     """
 
     def walk(batches):
-        carry_key, carry_open, carry_rank = None, 0, 0
-        for pdf in batches:
-            n = len(pdf)
-            if n == 0:
+        last, last_open, last_rank = None, 0, 0
+        for batch in batches:
+            if batch.num_rows == 0:
                 continue
-            us = pdf["_us"].to_numpy(dtype=np.int64)
-            client = pdf["client"].to_numpy()
-            route = pdf["route"].to_numpy()
-            session = pdf["_session"].to_numpy(dtype=np.int64)
-            new = np.ones(n, dtype=bool)
-            new[1:] = (client[1:] != client[:-1]) | (route[1:] != route[:-1]) | (session[1:] != session[:-1])
+            carried = last is not None
+            if carried:
+                batch = pa.Table.from_batches([last, batch]).combine_chunks().to_batches()[0]
+            us = batch.column("_us").to_numpy()
+            new_key = _changes(batch.column("client")) | _changes(batch.column("route"))
+            keep = np.r_[True, new_key | (np.diff(us) > 0) | _changes(batch.column("request_id"))]
+            batch, us, new_key = batch.filter(pa.array(keep)), us[keep], new_key[keep[1:]]
+            n = len(us)
+            new = np.r_[True, new_key | (np.diff(us) >= period_micros)]
             starts = np.flatnonzero(new)
             ends = np.append(starts[1:], n)
-            sid = np.cumsum(new) - 1
-            first = starts[sid]
-            opens = us[first].copy()
-            ranks = (np.arange(n) - first + 1).astype(np.int32)
-            long_sessions = np.flatnonzero(us[ends - 1] - us[starts] >= period_micros)
-            todo = set(long_sessions.tolist())
-            if (client[0], route[0], session[0]) == carry_key:
-                todo.add(0)
-            for k in sorted(todo):
-                a, b = int(starts[k]), int(ends[k])
-                i = a
-                if k == 0 and (client[0], route[0], session[0]) == carry_key and us[a] < carry_open + period_micros:
-                    j = a + int(np.searchsorted(us[a:b], carry_open + period_micros, side="left"))
-                    opens[a:j] = carry_open
-                    ranks[a:j] = carry_rank + np.arange(1, j - a + 1)
-                    i = j
-                while i < b:
-                    o = us[i]
-                    j = i + int(np.searchsorted(us[i:b], o + period_micros, side="left"))
-                    opens[i:j] = o
-                    ranks[i:j] = np.arange(1, j - i + 1)
-                    i = j
-            carry_key = (client[-1], route[-1], session[-1])
-            carry_open, carry_rank = int(opens[-1]), int(ranks[-1])
-            yield pd.DataFrame(
-                {
-                    "request_id": pdf["request_id"].to_numpy(),
-                    "client": client,
-                    "route": route,
-                    "us": us,
-                    "window_us": opens,
-                    "rank": ranks,
-                    "over_quota": ranks > quota,
-                }
-            )
+            first = np.repeat(starts, ends - starts)
+            opens, ranks = us[first], (np.arange(n) - first + 1).astype(np.int32)
+            several = us[ends - 1] - us[starts] >= period_micros
+            several[0] |= carried
+            for a, b in zip(starts[several].tolist(), ends[several].tolist()):
+                opened, count = (last_open, last_rank - 1) if carried and a == 0 else (us[a], 0)
+                while a < b:
+                    end = a + int(np.searchsorted(us[a:b], opened + period_micros))
+                    opens[a:end], ranks[a:end] = opened, count + np.arange(1, end - a + 1)
+                    if end < b:
+                        opened, count = us[end], 0
+                    a = end
+            last, last_open, last_rank = batch.slice(n - 1), int(opens[-1]), int(ranks[-1])
+            columns = [*(batch.column(c) for c in ("request_id", "client", "route", "_us")), *map(pa.array, (opens, ranks, ranks > quota))]
+            names = ["request_id", "client", "route", "us", "window_us", "rank", "over_quota"]
+            yield pa.RecordBatch.from_arrays(columns, names).slice(int(carried))
 
     return walk
 
@@ -352,16 +298,13 @@ def limiter_windows(
 
     Per client and route, in order of ``ts`` then ``request_id``, the first
     request opens a window ``[open, open + period)``; the first request at
-    or after its end opens the next.  Since a window never spans a pause of
-    a whole period, the log is cut into sessions at such pauses (found with
-    per-period buckets, see above).  Sessions are hash-partitioned, sorted
-    within partitions, and walked in order over Arrow batches
-    (``mapInPandas``), so many small sessions share one Python call.  With
-    ``with_ts`` the result also tells each request's own time.
-
-    A client may never pause.  Clients and routes with more than about
-    ``hot_rows`` requests are therefore cut into chunks of time instead (see
-    ``_hot_windows``).
+    or after its end opens the next.  The log is hash-partitioned by client and
+    route once, sorted within partitions, and walked in order over Arrow
+    batches, so many small clients share one Python call.  With ``with_ts`` the
+    result also tells each request's own time.
+
+    Clients and routes with more than about ``hot_rows`` requests are cut into
+    chunks of time instead (see ``_hot_windows``).
     """
     d = log.select("request_id", "client", "route", "ts")
     hot = hot_groups(d, ["client", "route"], hot_rows)
@@ -370,14 +313,14 @@ def limiter_windows(
         hot = F.broadcast(hot)  # at most one key per ``hot_rows`` rows
         heavy = _hot_windows(d.join(hot, ["client", "route"], "left_semi"), quota, period_micros)
         d = d.join(hot, ["client", "route"], "left_anti")
-    sessions = _assign_sessions(_session_starts(d, period_micros))
-    keys = ["client", "route", "_session"]
+    keys = ["client", "route"]
     ordered = (
-        sessions.select("request_id", "client", "route", "_us", "_session")
+        d.dropna(subset=[*keys, "ts"])
+        .select("request_id", *keys, F.unix_micros("ts").alias("_us"))
         .repartition(*keys)
         .sortWithinPartitions(*keys, "_us", "request_id")
     )
-    walked = ordered.mapInPandas(_walk_windows(period_micros, quota), _WALK_SCHEMA)
+    walked = ordered.mapInArrow(_walk_windows(period_micros, quota), _WALK_SCHEMA)
     if heavy is not None:
         walked = walked.unionByName(heavy)
     return walked.select(
