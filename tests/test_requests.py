@@ -67,6 +67,12 @@ def test_dedupe(log, log_rows):
     assert requests.dedupe_requests(log).count() == len(unique(log_rows))
 
 
+def test_dedupe_spreads_a_larger_log_over_more_tasks(log, log_rows, monkeypatch):
+    monkeypatch.setattr(requests, "ROWS_PER_TASK", 20)
+    distinct = requests.dedupe_requests(log)
+    assert distinct.rdd.getNumPartitions() >= len(log_rows) / 20 and distinct.count() == len(unique(log_rows))
+
+
 @pytest.mark.parametrize("hot_rows", [5, 1_000_000])
 def test_quota_audit_matches_row_number(log, log_rows, hot_rows):
     groups = defaultdict(list)
