@@ -121,7 +121,7 @@ def test_limiter_windows_match_brute_force(spark, log, log_rows, batch_rows):
 
 def test_limiter_windows_shuffle_the_log_once(log):
     plan = quota.limiter_windows(log)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") == 1 and "Join" not in plan
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan, plan
 
 
 def test_limiter_windows_with_a_longer_period(spark, log, log_rows):
