@@ -267,6 +267,21 @@ def test_zone_without_records_is_reported(spark, scratch):
     assert report == {"other.csv": "saved", "FINDEXSeries.csv": "skipped"}
 
 
+def test_files_of_one_layout_are_cleaned_together(spark, scratch, monkeypatch):
+    when = datetime(2026, 1, 5)
+    files = spark.createDataFrame(
+        [(i, f"d{i}", "other.csv", 9, when) for i in range(1, 6)], "file_id long, delivery string, file_name string, size_bytes long, modified_at timestamp"
+    )
+    text = [(i, n, line) for i in range(1, 6) for n, line in enumerate(["a,b", *[f"{i},x"] * i], 1)]
+    lines = spark.createDataFrame(text, "file_id long, line_no long, line string")
+    alone = []
+    monkeypatch.setattr(jobs, "_clean_one", lambda *args: alone.append(args))
+    report = {r.delivery: (r.status, r.rows) for r in jobs.clean_landing_zone(spark, files, lines, scratch).collect()}
+    assert report == {f"d{i}": ("saved", i) for i in range(1, 6)} and not alone
+    for i in range(1, 6):
+        assert [tuple(r) for r in spark.read.parquet(f"{scratch}/d{i}/cleaned-other").collect()] == [(i, "x")] * i
+
+
 def test_large_integers_are_stored_exactly_and_blank_headers_collide(spark, scratch):
     from tidyspark.plans.landing import clean_landing_zone
 
