@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tidyspark.llm import configurations, sequences
-from tidyspark.llm.word_ids import plain_words, spaced_words
+from tidyspark.llm.word_ids import WordIds, plain_words, single_spaced_words, spaced_words
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 TEXTS = [
@@ -92,3 +92,18 @@ def test_words_join_to_the_text():
     for text in ("a  b", " lead", "tail ", "a \n b\n c", "\t", "", "a b"):
         assert " " + " ".join(spaced_words(text)) == f" {text}"
         assert " ".join(plain_words(text)) == text.replace("\n", " ")
+        assert " " + " ".join(single_spaced_words(text)) == f" {text}"
+
+
+def test_word_table_drops_words_that_do_not_recur():
+    def encode(words):
+        seen.extend(words)
+        return np.concatenate([np.frombuffer(w.encode(), np.uint8) for w in words]).astype(np.int32), np.array([len(w) for w in words])
+
+    seen, table = [], WordIds(encode, kept=100)
+    for i in range(0, 2000, 20):
+        words = ["often", *(f"once{k}" for k in range(i, i + 20)), "often"]
+        [(ids, sizes)] = table.look_up(words, [1, 21])
+        assert bytes(ids.astype(np.uint8)).decode() == "".join(words) and sizes.tolist() == [5, len("".join(words)) - 5]
+        assert len(table.known) <= 100 + 21
+    assert seen.count("often") == 1 and len(seen) == 2001

@@ -20,11 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyspark.llm.text import slices
+from tidyspark.llm.word_ids import WordIds, cut
 
 SPACE = "▁"
 NO_PAIR = np.int32(2**31 - 1)
-#: Distinct words and ids that a task keeps before it starts afresh.
-KEPT_WORDS, KEPT_IDS = 1_000_000, 16_000_000
+#: Distinct words that a task holds before it drops those that did not recur.
+KEPT_WORDS = 250_000
 #: New words encoded at a time; their arrays then fit a processor's cache.
 STEP = 8_000
 
@@ -185,26 +186,27 @@ def merge_words(t: PieceTables, words: list[str], one_by_one: bool = False) -> t
     return ids[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(words))
 
 
+def piece_words(text: str) -> list[str]:
+    """The text cut at spaces; of several in a row, all but the first belong to the word behind them."""
+    text = text.replace(SPACE, " ")
+    if not text:
+        return []
+    return re.findall(" ( *[^ ]*)", f" {text}") if "  " in text or text[:1] == " " else text.split(" ")
+
+
 class Encoder:
-    """Encodes and decodes texts in batches and keeps the words it has met."""
+    """Encodes and decodes texts in batches and keeps words that recur."""
 
     def __init__(self, tables: PieceTables):
         self.t = tables
-        self.clear()
+        self.table = WordIds(self.encode_words, kept=KEPT_WORDS)
         run, _ = merge_words(tables, [SPACE * 64])
         #: Long runs of spaces start with this piece over and over.
         self.space_piece = int(run[0])
         self.space_width = int(np.diff(tables.text_ends)[self.space_piece])
 
-    def clear(self) -> None:
-        self.known: dict[str, int] = {}
-        self.starts = np.zeros(1 << 16, np.int64)
-        self.lengths = np.zeros(1 << 16, np.int64)
-        self.ids = np.zeros(1 << 18, np.int32)
-        self.used = 0
-
-    def learn(self, words: list[str]) -> None:
-        """Encode new words; each lacks the space before it."""
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in a row, and how many each has; each word lacks the space before it."""
         lead = np.zeros(len(words), np.int64)
         whole = list(words)
         for i, w in enumerate(words):
@@ -217,36 +219,12 @@ class Encoder:
         if lead.any():
             flat = np.insert(flat, np.repeat(np.cumsum(sizes) - sizes, lead), self.space_piece)
             sizes = sizes + lead
-        first, total = len(self.known), len(self.known) + len(words)
-        while len(self.starts) < total:
-            self.starts, self.lengths = (np.r_[x, np.zeros_like(x)] for x in (self.starts, self.lengths))
-        if self.used + len(flat) > len(self.ids):
-            self.ids = np.r_[self.ids[: self.used], np.zeros(self.used + 2 * len(flat), np.int32)]
-        self.starts[first:total] = self.used + np.cumsum(sizes) - sizes
-        self.lengths[first:total] = sizes
-        self.ids[self.used : self.used + len(flat)] = flat
-        self.used += len(flat)
-        self.known.update(zip(words, range(first, total)))
+        return flat, sizes
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, with begin and end ids, and how many each text has."""
-        if len(self.known) > KEPT_WORDS or self.used > KEPT_IDS:
-            self.clear()
-        words: list[str] = []
-        counts = []
-        for text in texts:
-            text = text.replace(SPACE, " ")
-            own = (re.findall(" ( *[^ ]*)", f" {text}") if "  " in text or text[:1] == " " else text.split(" ")) if text else []
-            counts.append(len(own))
-            words += own
-        new = list(set(words).difference(self.known))
-        if new:
-            self.learn(new)
-        at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-        lengths = self.lengths[at]
-        body = take_spans(self.ids, self.starts[at], lengths)
-        ends = np.r_[0, np.cumsum(lengths)][np.r_[0, np.cumsum(counts)].astype(np.int64)]
-        sizes = np.diff(ends) + 2
+        body, sizes = self.table.look_up(*cut(texts, piece_words))[0]
+        sizes = sizes + 2
         out = np.empty(len(body) + 2 * len(texts), np.uint32)
         inner = np.ones(len(out), bool)
         stops = np.cumsum(sizes)
