@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tidyspark.llm import alignment
@@ -77,3 +78,16 @@ def test_repeated_rows_and_empty_table(make):
     assert one == two and one.count_sum == 2 * one.n_links and len(one.groups_sha256) == 64
     assert (three.doc_id, three.n_a, three.count_sum, three.groups_sha256) == (None, 0, 0, "")
     assert alignment.align_tokens(docs.limit(0), FILE_A, FILE_B).count() == 0
+
+
+def test_reads_each_text_once(spark, make):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        read.add(1)
+        return text
+
+    docs = make(["one two", "three  four", "five"]).withColumn("text", counted("text"))
+    assert alignment.align_tokens(docs, FILE_A, FILE_B).count() == 3
+    assert read.value == 3

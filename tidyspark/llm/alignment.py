@@ -20,13 +20,17 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidyspark.llm.piece_bpe import encoder, share_model
+from tidyspark.llm.piece_bpe import encoder, piece_words, share_model
 from tidyspark.llm.stored import stored
 from tidyspark.llm.text import slices
-from tidyspark.llm.word_ids import word_encoder
+from tidyspark.llm.word_ids import WordIds, cut, single_spaced_words, word_encoder
 
 #: Bytes of a stretch of text that is walked as one.
 STRETCH = 2048
+#: Bytes of text, or of ids, that a task works on at a time.
+SLICE = 1 << 20
+#: Distinct words that a task holds before it drops those that did not recur.
+KEPT_WORDS = 500_000
 #: Pairs of ids whose counts are sent to all tasks, the most frequent ones; the others are joined.
 SENT_PAIRS = 1 << 20
 #: Different pairs that a task counts before it hands them on.
@@ -70,33 +74,48 @@ def walk(a: Tokens, b: Tokens, stretch: int = STRETCH) -> tuple[np.ndarray, np.n
 
 
 class Pair:
-    """Two tokenizers over batches of texts."""
+    """Two tokenizers over batches of texts. They share a table of words, so each text is cut and looked up once."""
 
     def __init__(self, name_a: str, name_b: str):
         self.a, self.b = word_encoder(name_a, spaced=True), encoder(name_b)
-        self.widths_a = token_widths(SparkFiles.get(name_a))
-        self.widths_b = np.diff(self.b.t.text_ends)
-
-    def tokens(self, texts: pa.Array) -> tuple[Tokens, Tokens]:
-        """The tokens of each text with a space in front; none for empty texts and those that a tokenizer changes."""
-        strings = [x or "" for x in texts.to_pylist()]
-        ids_a, n_a = self.a.encode(strings)
-        ids_b, n_b = self.b.encode(strings)
-        inner = np.ones(len(ids_b), bool)
-        stops = np.cumsum(n_b)
-        inner[stops - n_b] = inner[stops - 1] = False  # begin and end ids
-        ids_b, n_b = ids_b[inner].astype(np.int32), n_b - 2
+        self.widths = token_widths(SparkFiles.get(name_a)), np.diff(self.b.t.text_ends)
+        self.table = WordIds(self.a.encode_words, self.encode_pieces, kept=KEPT_WORDS)
+
+    def encode_pieces(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """A part of a text that holds several spaces in a row may be several words here."""
+        return WordIds(self.b.encode_words).look_up(*cut(words, piece_words))[0]
+
+    def encode(self, texts: pa.Array) -> list[pa.Array]:
+        """The ids of each text with a space in front, by tokenizer; none for empty texts and those that a tokenizer changes."""
+        found = self.table.look_up(*cut([x or "" for x in texts.to_pylist()], single_spaced_words))
         size = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-        out = []
         whole = size > 0
-        for ids, n, widths in ((ids_a, n_a, self.widths_a), (ids_b, n_b, self.widths_b)):
-            ends = np.r_[0, np.cumsum(widths[ids])]
-            rows = np.r_[0, np.cumsum(n)]
-            whole &= ends[rows[1:]] - ends[rows[:-1]] == size + 1
-        for ids, n, widths in ((ids_a, n_a, self.widths_a), (ids_b, n_b, self.widths_b)):
-            ids, n = ids[np.repeat(whole, n)], np.where(whole, n, 0)
-            out.append(Tokens(ids, np.cumsum(widths[ids]), np.r_[0, np.cumsum(n)]))
-        return out[0], out[1]
+        for (ids, n), widths in zip(found, self.widths):
+            ends = np.r_[0, np.cumsum(widths[ids])][np.r_[0, np.cumsum(n)]]
+            whole &= np.diff(ends) == size + 1
+        out = []
+        for (ids, n), widths in zip(found, self.widths):
+            packed = ids[np.repeat(whole, n)].astype(id_type(widths))
+            ends = np.r_[0, np.cumsum(np.where(whole, n, 0))] * packed.itemsize
+            out.append(pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(packed)]))
+        return out
+
+    def tokens(self, batch: pa.RecordBatch) -> list[Tokens]:
+        """The tokens in columns ``a`` and ``b``, as ``encode`` made them."""
+        out = []
+        for column, widths in zip(("a", "b"), self.widths):
+            packed = batch.column(column).cast(pa.large_binary())
+            _, offsets, data = packed.buffers()
+            ends = np.frombuffer(offsets, np.int64)[packed.offset : packed.offset + len(packed) + 1]
+            kind = id_type(widths)
+            ids = np.frombuffer(data or b"", np.uint8)[ends[0] : ends[-1]].view(kind).astype(np.int32)
+            out.append(Tokens(ids, np.cumsum(widths[ids]), (ends - ends[0]) // kind.itemsize))
+        return out
+
+
+def id_type(widths: np.ndarray) -> np.dtype:
+    """The smallest type that holds every id of a vocabulary."""
+    return np.min_scalar_type(len(widths))
 
 
 def token_widths(tokenizer_file: str) -> np.ndarray:
@@ -119,14 +138,26 @@ def tokenizer_pair(names: tuple[str, str]) -> Pair:
     return _pairs[names]
 
 
-def count_links(docs: DataFrame, names: tuple[str, str]) -> DataFrame:
+def encode_texts(docs: DataFrame, names: tuple[str, str]) -> DataFrame:
+    """doc_id and the ids of both tokenizers, a and b, for each row of ``docs``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pair = tokenizer_pair(names)
+        for batch in slices(batches, size=SLICE):
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *pair.encode(batch.column("text"))], ["doc_id", "a", "b"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(run, f"doc_id {kind}, a binary, b binary")
+
+
+def count_links(encoded: DataFrame, names: tuple[str, str]) -> DataFrame:
     """How many links of the whole corpus join each pair of ids, as (pair, n); a pair is the first id * 2**32 + the second."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = tokenizer_pair(names)
         keys, counts = np.empty(0, np.int64), np.empty(0, np.int64)
-        for batch in slices(batches):
-            a, b = pair.tokens(batch.column("text"))
+        for batch in slices(batches, "a", SLICE):
+            a, b = pair.tokens(batch)
             i, j = walk(a, b)
             new, n = np.unique(a.ids[i].astype(np.int64) << 32 | b.ids[j], return_counts=True)
             both, at = np.unique(np.r_[keys, new], return_inverse=True)
@@ -136,7 +167,7 @@ def count_links(docs: DataFrame, names: tuple[str, str]) -> DataFrame:
                 keys, counts = np.empty(0, np.int64), np.empty(0, np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["pair", "n"])
 
-    return docs.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    return encoded.select("a", "b").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
 
 
 def frequent_pairs(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, int]:
@@ -207,7 +238,8 @@ def align_tokens(docs: DataFrame, file_a: str, file_b: str) -> DataFrame:
     Repeated rows give repeated results; other columns are ignored.
     """
     names = share_model(docs, file_a), share_model(docs, file_b)
-    counts = stored(count_links(docs, names), "pair-counts")
+    encoded = stored(encode_texts(docs, names), "token-ids")
+    counts = stored(count_links(encoded, names), "pair-counts")
     second = F.col("pair").bitwiseAND(2**32 - 1)
     best = counts.groupBy(second.alias("b")).agg(F.max("n").alias("best"))
     best_rows = best.collect()  # at most one row per id of the vocabulary
@@ -221,8 +253,8 @@ def align_tokens(docs: DataFrame, file_a: str, file_b: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = tokenizer_pair(names)
         pairs, pair_counts, best_of = sent.value
-        for batch in slices(batches, size=2 << 20):
-            a, b = both.tokens(batch.column("text"))
+        for batch in slices(batches, "a", SLICE):
+            a, b = both.tokens(batch)
             i, j = walk(a, b)
             groups, n_groups = group_texts(a, b, i, j)
             keys = a.ids[i].astype(np.int64) << 32 | b.ids[j]
@@ -242,8 +274,7 @@ def align_tokens(docs: DataFrame, file_a: str, file_b: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns.values()], list(columns))
 
     numbers = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long"
-    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.monotonically_increasing_id().alias("row"))
-    aligned = texts.mapInArrow(run, f"doc_id {kind}, row long, {numbers}, groups string, rare array<long>")
+    aligned = encoded.withColumn("row", F.monotonically_increasing_id()).mapInArrow(run, f"doc_id {kind}, row long, {numbers}, groups string, rare array<long>")
     if counts.where(F.col("n") < least).isEmpty():
         return aligned.drop("row", "rare")
     return add_rare_links(aligned, counts.where(F.col("n") < least), best)
