@@ -17,7 +17,8 @@ def slot_bits(slots: DataFrame) -> np.ndarray:
     """``BITS`` bits as bytes, lowest first, set for the values of the column ``slot``."""
     found = slots.groupBy(F.floor(F.col("slot") / BLOCK).alias("block"))
     bits = np.zeros(BITS // 8, np.uint8)
-    for block, part in found.agg(F.bitmap_construct_agg(F.col("slot") % BLOCK).alias("bits")).toLocalIterator():
+    # Fetched partition by partition, a job each, so a few MB at a time.
+    for block, part in found.agg(F.bitmap_construct_agg(F.col("slot") % BLOCK).alias("bits")).coalesce(4).toLocalIterator():
         bits[block * BLOCK // 8 : (block + 1) * BLOCK // 8] = np.frombuffer(part, np.uint8)
     return bits
 

@@ -132,23 +132,48 @@ def families(signed: DataFrame, distance: int) -> DataFrame:
     return connected_components(links).withColumnRenamed("component", "family")
 
 
+def by_value(signatures: pd.Series) -> np.ndarray:
+    """Signatures as an array with a row for each of their values, in which one is quickly compared with many."""
+    return np.ascontiguousarray(np.frombuffer(b"".join(signatures), np.uint16).reshape(-1, VALUES).T)
+
+
+def distances(values: np.ndarray, i: int, start: int = 0, end: int | None = None) -> np.ndarray:
+    """In how many values signature ``i`` differs from each of those from ``start`` to ``end``."""
+    return (values[:, start:end] != values[:, i : i + 1]).sum(axis=0, dtype=np.uint8)
+
+
 class Members:
-    """The texts of one task's part of a family, ready to be compared."""
+    """The texts of one task's part of a family, ready to be compared.
+
+    Shingles are numbered, so that a text's are marked once and then counted in
+    all texts near it together.
+    """
 
     def __init__(self, rows: pd.DataFrame, similarity: float, distance: int):
         self.ids = rows["id"].tolist()
-        self.sets = [np.frombuffer(x, np.uint64) for x in rows["shingles"]]
-        self.sizes = np.array([len(x) for x in self.sets])
-        self.signatures = np.frombuffer(b"".join(rows["signature"]), np.uint16).reshape(-1, VALUES)
+        self.sizes = np.array([len(x) // 8 for x in rows["shingles"]])
+        distinct, numbers = np.unique(np.frombuffer(b"".join(rows["shingles"]), np.uint64), return_inverse=True)
+        self.sets = np.split(numbers.astype(np.int32), np.cumsum(self.sizes)[:-1])
+        self.marked = np.zeros(len(distinct), bool)
+        self.signatures = by_value(rows["signature"])
         self.percent, self.distance = round(100 * similarity), distance
 
+    def common(self, i: int, others: np.ndarray) -> np.ndarray:
+        """How many shingles of text ``i`` each of ``others`` has."""
+        self.marked[self.sets[i]] = True
+        found = np.cumsum(self.marked[np.concatenate([self.sets[j] for j in others.tolist()])])
+        self.marked[self.sets[i]] = False
+        return np.diff(np.concatenate([[0], found])[np.cumsum(self.sizes[others])], prepend=0)
+
     def linked(self, i: int, others: np.ndarray) -> np.ndarray:
         """Those of ``others`` as similar to text ``i`` as sought: near by signature, then by whole sets."""
         a, b = self.sizes[i], self.sizes[others]
         fits = 100 * np.minimum(a, b) >= self.percent * np.maximum(a, b)
-        near = others[fits & ((self.signatures[others] != self.signatures[i]).sum(axis=1) <= self.distance)]
-        common = [len(np.intersect1d(self.sets[i], self.sets[j], assume_unique=True)) for j in near.tolist()]
-        return near[[100 * n >= self.percent * (a + self.sizes[j] - n) for n, j in zip(common, near.tolist())]] if len(near) else near
+        near = others[fits & (distances(self.signatures, i)[others] <= self.distance)]
+        if not len(near):
+            return near
+        common = self.common(i, near)
+        return near[100 * common >= self.percent * (a + self.sizes[near] - common)]
 
 
 def meetings(split: DataFrame, distance: int) -> DataFrame:
@@ -174,20 +199,20 @@ def meetings(split: DataFrame, distance: int) -> DataFrame:
     def meet(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("key", ignore_index=True)
         key, ids, block, part, piece = (rows[c].to_numpy() for c in ("key", "id", "block", "part", "piece"))
-        signatures = np.frombuffer(b"".join(rows["signature"]), np.uint16).reshape(-1, VALUES)
-        asks, across = rows["asks"].to_numpy(bool), len(np.unique(piece)) > 1
+        signatures, asks, across = by_value(rows["signature"]), rows["asks"].to_numpy(bool), len(np.unique(piece)) > 1
         starts, ends = np.searchsorted(key, key, "left"), np.searchsorted(key, key, "right")
-        found = set()
+        blocks, at = np.unique(block, return_inverse=True)
+        met = np.zeros((len(rows), len(blocks)), bool)
         for i in np.flatnonzero(asks).tolist():
             own = slice(starts[i], ends[i])
-            fits = part[own] != part[i]
+            fits = (part[own] != part[i]) & (distances(signatures, i, starts[i], ends[i]) <= distance)
             if across:
                 fits &= piece[own] != piece[i]
             others = starts[i] + np.flatnonzero(fits)
-            for j in others[(signatures[others] != signatures[i]).sum(axis=1) <= distance].tolist():
-                low, high = sorted((int(block[i]), int(block[j])))
-                found |= {(ids[i], low, high), (ids[j], low, high)}
-        return pd.DataFrame(list(found), columns=["id", "low", "high"])
+            met[others, at[i]] = met[i, at[others]] = True
+        row, other = np.nonzero(met)
+        pairs = {"id": ids[row], "low": np.minimum(block[row], blocks[other]), "high": np.maximum(block[row], blocks[other])}
+        return pd.DataFrame(pairs).drop_duplicates()
 
     pieces = [F.least("piece", "other").alias("first"), F.greatest("piece", "other").alias("last")]
     groups = keyed.select("key", "id", "signature", "block", "part", "asks", "piece", bundle, *pieces).groupBy("bundle", "first", "last")
