@@ -74,3 +74,32 @@ def test_list_datasets(spark, scratch):
     assert got == {"A": (2, True), "cleaned-B": (1, True)}
     with pytest.raises(FileNotFoundError):
         datasets.list_datasets(spark, os.path.join(root, "nowhere"))
+
+
+def test_large_csv_file_is_read_by_many_tasks(spark, scratch):
+    """Also with quotes and commas in values; line breaks in values still come back whole."""
+    df = spark.range(20_000).selectExpr("concat('a \"b\", ', id) AS name", "CAST(id AS int) AS year", "id / 7 AS value")
+    datasets.export_dataset_csv(df, scratch, "Large")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        back = datasets.load_dataset(spark, scratch, "Large", format="csv", schema=df.schema)
+        assert back.rdd.getNumPartitions() > 4
+        assert multiset(back) == multiset(df)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_single_file_is_written_from_compressed_columns(spark, scratch, monkeypatch):
+    """The one writer task reads stored columns, not every row from a shuffle."""
+    kind = type(spark.range(1))
+    plans, coalesce = [], kind.coalesce
+
+    def noted(df, tasks):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return coalesce(df, tasks)
+
+    monkeypatch.setattr(kind, "coalesce", noted)
+    df = spark.createDataFrame(TRICKY, SCHEMA).repartition(4)
+    datasets.export_dataset_csv(df, scratch, "Single")
+    assert len(plans) == 1 and "parquet" in plans[0] and "Exchange" not in plans[0]
