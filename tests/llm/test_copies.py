@@ -5,8 +5,11 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 from collections import defaultdict
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
@@ -104,6 +107,24 @@ def test_shared_boilerplate_makes_no_large_group(make, monkeypatch):
     assert max(sizes) < 100
 
 
+def test_many_near_texts_are_compared_together():
+    """Much faster than set by set, with the same links."""
+    r = np.random.default_rng(6)
+    sets = [np.unique(np.concatenate([np.arange(130), r.integers(200, 10**6, r.integers(1, 30))])).astype(np.uint64) for _ in range(2_000)]
+    alike = np.zeros(near_copies.VALUES, np.uint16).tobytes()
+    rows = pd.DataFrame({"id": range(len(sets)), "shingles": [x.tobytes() for x in sets], "signature": alike})
+    members, others = near_copies.Members(rows, 0.85, 20), np.arange(1, len(sets))
+    start = time.process_time()
+    found = [members.linked(0, others).tolist() for _ in range(5)]
+    together = (time.process_time() - start) / 5
+    start = time.process_time()
+    common = [len(np.intersect1d(sets[0], x, assume_unique=True)) for x in sets[1:]]
+    one_by_one = time.process_time() - start
+    want = [i for i, n in enumerate(common, 1) if 100 * n >= 85 * (len(sets[0]) + len(sets[i]) - n)]
+    assert 0 < len(want) < len(others) and found == [want] * 5
+    assert together < one_by_one / 3
+
+
 def test_signatures_within_the_distance_share_a_key():
     r = random.Random(4)
     distance = near_copies.distance_for(0.8)
