build_indicator_mart: shuffle the values once for notes and footnotes

Symptom: build_indicator_mart shuffled every indicator value twice, first by country and series for the notes, then by country, series and year for the footnotes, with the notes attached.
Evidence: on 0.02 GB it wrote and read 119 MB of shuffle; the two shuffles of the values made up 101 MB of it. Joining the country and series lists last would still have left 100 MB.
Fix: Notes and footnotes are gathered together by country and series and joined once; each value then takes the notes, and the footnotes of its year. No table is sent to all tasks that was not before.
Effect: at 1 GB of input CPU 440 -> 366 s, shuffle 1.28 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.34 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 254 -> 256 MB; at 6 GB of input CPU 1334 -> 1119 s, shuffle 7.59 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 2.43 -> 2.10 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 306 -> 289 MB; with hot keys, at 1 GB of input CPU 424 -> 376 s, shuffle 1.11 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.32 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 254 -> 256 MB.

@@ -19,9 +19,9 @@ def sole_value(column: str) -> Column:
     return F.when(F.min(value) == F.max(value), F.min(value)).alias(column)
 
 
-def texts(column: str, name: str) -> Column:
-    """The distinct texts of a group in order, without the sentinel in any case."""
-    return F.array_sort(F.collect_set(F.when(F.upper(column) != SENTINEL, F.col(column)))).alias(name)
+def texts(column: str, name: str, by: str) -> Column:
+    """The distinct texts of a group behind their value of ``by``, in this order, without the sentinel in any case."""
+    return F.array_sort(F.collect_set(F.when(F.upper(column) != SENTINEL, F.struct(by, column)))).alias(name)
 
 
 def build_indicator_mart(
@@ -31,22 +31,23 @@ def build_indicator_mart(
 
     All other datasets are first reduced to one row per normalized code, so
     the joins keep every row of ``values`` exactly once. Lists are empty, not
-    null, where nothing matches.
+    null, where nothing matches. Notes and footnotes come from one join by
+    country and series, so that ``values`` is shuffled once for both.
     """
+    # Notes get no year here; a footnote without one belongs to no value.
+    remarks = footnotes.dropna(subset=["year"]).unionByName(notes.select("countrycode", "seriescode", "description"), allowMissingColumns=True)
     sides = [
         (countries.groupBy(code_key("country_code").alias("_country")).agg(sole_value("region"), sole_value("income_group")), ["_country"]),
         (series.groupBy(code_key("series_code").alias("_series")).agg(sole_value("topic")), ["_series"]),
-        (notes.groupBy(code_key("countrycode").alias("_country"), code_key("seriescode").alias("_series")).agg(texts("description", "notes")), ["_country", "_series"]),
-        (
-            footnotes.groupBy(code_key("countrycode").alias("_country"), code_key("seriescode").alias("_series"), "year").agg(texts("description", "footnotes")),
-            ["_country", "_series", "year"],
-        ),
+        (remarks.groupBy(code_key("countrycode").alias("_country"), code_key("seriescode").alias("_series")).agg(texts("description", "_remarks", by="year")), ["_country", "_series"]),
     ]
     joined = values.withColumns({"_country": code_key("country_code"), "_series": code_key("indicator_code")})
     for side, keys in sides:
         joined = joined.join(side.dropna(subset=keys), keys, "left")
+    of_any_year = F.filter("_remarks", lambda r: r["year"].isNull())["description"]
+    of_year = F.filter("_remarks", lambda r: r["year"] == F.col("year"))["description"]
     empty = F.array().cast("array<string>")
     return joined.select(
         *values.columns, "region", "income_group", "topic",
-        F.coalesce("notes", empty).alias("notes"), F.coalesce("footnotes", empty).alias("footnotes"),
+        F.coalesce(of_any_year, empty).alias("notes"), F.coalesce(of_year, empty).alias("footnotes"),
     )
